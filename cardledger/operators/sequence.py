@@ -35,32 +35,33 @@ def sequence_neighbours(df: DataFrame, part: str, ts: str, tiebreak: str,
     for suffix in lag_cols.values():
         new_cols += [f"prev_{suffix}", f"prev2_{suffix}"]
     seconds = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '{_EPOCH:%Y-%m-%d %H:%M:%S}', {ts})")
-    d = df.withColumn("_chunk", F.floor(seconds / F.lit(int(chunk_seconds))))
+    d = df.select("*", F.floor(seconds / F.lit(int(chunk_seconds))).alias("_chunk"))
     in_chunk = Window.partitionBy(part, "_chunk").orderBy(ts, tiebreak)
     whole_chunk = Window.partitionBy(part, "_chunk")
-    d = d.withColumn("_rn", F.row_number().over(in_chunk)).withColumn(
-        "_cnt", F.count(F.lit(1)).over(whole_chunk))
-    for src, name in lead_cols.items():
-        d = d.withColumn(name, F.lead(src).over(in_chunk))
+    exprs = [F.row_number().over(in_chunk).alias("_rn"),
+             F.count(F.lit(1)).over(whole_chunk).alias("_cnt")]
+    exprs += [F.lead(src).over(in_chunk).alias(name) for src, name in lead_cols.items()]
     for src, suffix in lag_cols.items():
-        d = d.withColumn(f"prev_{suffix}", F.lag(src, 1).over(in_chunk))
-        d = d.withColumn(f"prev2_{suffix}", F.lag(src, 2).over(in_chunk))
+        exprs += [F.lag(src, 1).over(in_chunk).alias(f"prev_{suffix}"),
+                  F.lag(src, 2).over(in_chunk).alias(f"prev2_{suffix}")]
+    d = d.select("*", *exprs)
 
     rn, cnt = F.col("_rn"), F.col("_cnt")
-    interior = d.where((rn > 2) & (rn < cnt))
+    cols = out_cols + new_cols
+    interior = d.where((rn > 2) & (rn < cnt)).select(*cols)
     # First two and last two rows of every chunk, in card order: the previous two and
     # the next row of any chunk-edge row are among them.
     edges = d.where((rn <= 2) | (rn >= cnt - 1))
     by_card = Window.partitionBy(part).orderBy(ts, tiebreak)
-    for src, name in lead_cols.items():
-        edges = edges.withColumn(name, F.when(rn == cnt, F.lead(src).over(by_card)).otherwise(F.col(name)))
+    fixed = {name: F.when(rn == cnt, F.lead(src).over(by_card)).otherwise(F.col(name))
+             for src, name in lead_cols.items()}
     for src, suffix in lag_cols.items():
         p1, p2 = f"prev_{suffix}", f"prev2_{suffix}"
-        edges = edges.withColumn(p1, F.when(rn <= 2, F.lag(src, 1).over(by_card)).otherwise(F.col(p1)))
-        edges = edges.withColumn(p2, F.when(rn <= 2, F.lag(src, 2).over(by_card)).otherwise(F.col(p2)))
-    edges = edges.where((rn <= 2) | (rn == cnt))
-    cols = out_cols + new_cols
-    return interior.select(*cols).unionByName(edges.select(*cols))
+        fixed[p1] = F.when(rn <= 2, F.lag(src, 1).over(by_card)).otherwise(F.col(p1))
+        fixed[p2] = F.when(rn <= 2, F.lag(src, 2).over(by_card)).otherwise(F.col(p2))
+    edges = edges.select(*out_cols, *[fixed[c].alias(c) for c in new_cols], "_rn", "_cnt")
+    edges = edges.where((rn <= 2) | (rn == cnt)).select(*cols)
+    return interior.unionByName(edges)
 
 
 def plain_neighbours(df: DataFrame, part: str, ts: str, tiebreak: str,

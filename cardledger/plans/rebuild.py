@@ -51,6 +51,7 @@ class SpanRebuild:
             first_day, last_day = first_day or lo, last_day or hi
         self.first_day, self.last_day = first_day, last_day
         self.n_runs = (last_day - first_day).days + 1
+        self._histories: dict[tuple[str, bool], DataFrame] = {}
 
     # ----------------------------------------------------------------- inputs
     @cached_property
@@ -67,18 +68,31 @@ class SpanRebuild:
         return (day - self.first_day).days + 1
 
     # --------------------------------------------------------------- histories
+    def _memo(self, key: tuple[str, bool], build) -> DataFrame:
+        # Histories are dimension-sized and read by several steps: keep them cached.
+        if key not in self._histories:
+            self._histories[key] = build().cache()
+        return self._histories[key]
+
+    def release(self) -> None:
+        """Drop the cached histories."""
+        for df in self._histories.values():
+            df.unpersist()
+        self._histories.clear()
+
     def dimension_history(self, dim: Dimension) -> DataFrame:
         log = {"cards": self.tables.cards, "accounts": self.tables.accounts,
                "clients": self.tables.clients}[dim.source]
-        return rebuild_dimension_history(log, dim, self.first_day, self.last_day)
+        return self._memo((dim.source, True), lambda: rebuild_dimension_history(
+            log, dim, self.first_day, self.last_day))
 
     @cached_property
     def terminal_snapshots(self) -> DataFrame:
         return terminal_snapshots(self.tables.terminals)
 
     def terminal_history(self, track_changes: bool = True) -> DataFrame:
-        return rebuild_terminal_history(self.terminal_snapshots, self.first_day, self.last_day,
-                                        track_changes)
+        return self._memo(("terminals", track_changes), lambda: rebuild_terminal_history(
+            self.terminal_snapshots, self.first_day, self.last_day, track_changes))
 
     def history(self, source: str) -> DataFrame:
         if source == "terminals":

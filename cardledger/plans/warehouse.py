@@ -39,6 +39,8 @@ from cardledger.plans.inputs import DropTables
 from cardledger.plans.queries import compare_report_dates
 from cardledger import schemas
 
+REPORT_DATES = schemas.struct(("event_date", schemas.D), ("as_of", schemas.D))
+REPORT_ROWS = schemas.with_fields(schemas.REP_FRAUD, ("as_of", schemas.D), ("event_date", schemas.D))
 HISTORY_TABLES = {"cards": "dim_cards", "accounts": "dim_accounts", "clients": "dim_clients",
                   "terminals": "dim_terminals"}
 MARK_SOURCES = ("cards", "accounts", "clients", "blacklist", "transactions")
@@ -120,16 +122,21 @@ class Warehouse:
             w = w.partitionBy(partition_by)
         w.parquet(self.path(*parts))
 
-    def _read(self, *parts: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(*parts))
+    def _read(self, *parts: str, schema=None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(*parts))
+
+    def _write_read(self, df: DataFrame, *parts: str) -> DataFrame:
+        """Write a table and read it back with the known schema (no inference job)."""
+        self._write(df, *parts)
+        return self._read(*parts, schema=df.schema)
 
     def _read_days(self, table: str, days: list[dt.date], schema) -> DataFrame:
         """Union of ``business_date=D`` folders, with the partition column."""
         if not days:
             return self.spark.createDataFrame([], schema)
         paths = [self.path(table, f"business_date={d.isoformat()}") for d in days]
-        df = self.spark.read.option("basePath", self.path(table)).parquet(*paths)
-        return df.withColumn("business_date", F.col("business_date").cast("date"))
+        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*paths)
 
     # --------------------------------------------------------------- committed state
     def committed_days(self) -> list[dt.date]:
@@ -141,14 +148,15 @@ class Warehouse:
         return days[-1] if days else None
 
     def marks(self, as_of: dt.date) -> dict[str, dt.datetime | None]:
-        rows = self._read("watermarks", f"as_of={as_of.isoformat()}").collect()
+        rows = self.marks_table(as_of).collect()
         return {r["source"]: r["last_update_dt"] for r in rows}
 
     def marks_table(self, as_of: dt.date) -> DataFrame:
-        return self._read("watermarks", f"as_of={as_of.isoformat()}")
+        return self._read("watermarks", f"as_of={as_of.isoformat()}", schema=schemas.WATERMARKS)
 
     def history(self, source: str, as_of: dt.date) -> DataFrame:
-        return self._read(HISTORY_TABLES[source], f"as_of={as_of.isoformat()}")
+        table = HISTORY_TABLES[source]
+        return self._read(table, f"as_of={as_of.isoformat()}", schema=_hist_schema(table))
 
     def fact_days(self, table: str = "fact_transactions") -> list[dt.date]:
         return self._days(table, "business_date")
@@ -205,8 +213,9 @@ class Warehouse:
         bl = rebuild.blacklist_loads.where(F.col("business_date") <= date_literal(through))
         bl.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "business_date").parquet(self.path("fact_passport_blacklist"))
-        for source, table in HISTORY_TABLES.items():
-            self._write(rebuild.history_after(source, through), table, f"as_of={label.isoformat()}")
+        in_parallel(*[lambda s=source, t=table: self._write(rebuild.history_after(s, through), t,
+                                                             f"as_of={label.isoformat()}")
+                      for source, table in HISTORY_TABLES.items()])
         report = rebuild.report_as_loaded(through, report_dt)
         self._write_report(report, label)
         self._write_marks(label, rebuild.marks_after(through))
@@ -224,20 +233,14 @@ class Warehouse:
     def stage(self, inputs: NightInputs, day: dt.date) -> NightInputs:
         """Replace the night's staging tables and read them back (frozen inputs)."""
         tag = f"as_of={day.isoformat()}"
-        self._write(inputs.lines, "staging", "transactions", tag)
-        lines = self._read("staging", "transactions", tag)
-        terms = bl = None
-        if inputs.terminals is not None:
-            self._write(inputs.terminals, "staging", "terminals", tag)
-            terms = self._read("staging", "terminals", tag)
-        if inputs.blacklist is not None:
-            self._write(inputs.blacklist, "staging", "blacklist", tag)
-            bl = self._read("staging", "blacklist", tag)
-        sources = {}
-        for name, df in inputs.sources.items():
-            self._write(df, "staging", name, tag)
-            sources[name] = self._read("staging", name, tag)
-        return NightInputs(lines, terms, bl, sources)
+        named = {"transactions": inputs.lines, "terminals": inputs.terminals,
+                 "blacklist": inputs.blacklist, **inputs.sources}
+        present = [(n, df) for n, df in named.items() if df is not None]
+        read = in_parallel(*[lambda n=n, df=df: self._write_read(df, "staging", n, tag)
+                             for n, df in present])
+        got = dict(zip([n for n, _ in present], read))
+        return NightInputs(got["transactions"], got.get("terminals"), got.get("blacklist"),
+                           {n: got[n] for n in inputs.sources})
 
     def load_transaction_facts(self, staged: NightInputs, day: dt.date) -> DataFrame:
         """Write the fact partition of ``day`` (replacing a rerun's) and the quarantine."""
@@ -245,9 +248,10 @@ class Warehouse:
         parsed = parse_transaction_lines(staged.lines)
         earlier = self.facts(before=day).select("trans_id")
         new = first_deliveries(parsed).join(earlier, "trans_id", "left_anti")
-        self._write(new.select(*[c for c in FACT_COLUMNS if c != "business_date"]),
-                    "fact_transactions", tag)
-        self._write(validate_transactions(staged.lines), "quarantine", tag)
+        in_parallel(
+            lambda: self._write(new.select(*[c for c in FACT_COLUMNS if c != "business_date"]),
+                                "fact_transactions", tag),
+            lambda: self._write(validate_transactions(staged.lines), "quarantine", tag))
         return self._read_days("fact_transactions", [day], schemas.FACT_TRANSACTIONS)
 
     def load_blacklist_facts(self, staged: NightInputs, day: dt.date,
@@ -268,13 +272,14 @@ class Warehouse:
                          allow_empty_snapshot: bool = False) -> dict[str, dt.datetime | None]:
         """Write the four histories after night ``day``; return the dimension marks."""
         tag = f"as_of={day.isoformat()}"
-        out: dict[str, dt.datetime | None] = {}
+        maxima = None
+        writes = []
         for d in DIMENSIONS:
             hist, stg = apply_dimension_changes(self.history(d.source, prev), staged.sources[d.source],
                                                 d, day, marks.get(d.source))
-            self._write(hist, HISTORY_TABLES[d.source], tag)
-            new = stg.agg(F.max(CHANGE_DT)).first()[0]
-            out[d.source] = _advance(marks.get(d.source), new)
+            writes.append(lambda hist=hist, d=d: self._write(hist, HISTORY_TABLES[d.source], tag))
+            m = stg.agg(F.max(CHANGE_DT).alias("m")).select(F.lit(d.source).alias("source"), "m")
+            maxima = m if maxima is None else maxima.unionByName(m)
         snapshot = None
         if staged.terminals is not None:
             from cardledger.operators.history import TERMINAL_ATTRS
@@ -286,8 +291,9 @@ class Warehouse:
                 raise ValueError(f"the terminal file of {day} lists no terminal")
         hist = apply_terminal_snapshot(self.history("terminals", prev), snapshot, day,
                                        track_terminal_changes)
-        self._write(hist, "dim_terminals", tag)
-        return out
+        writes.append(lambda: self._write(hist, "dim_terminals", tag))
+        found = in_parallel(lambda: {r["source"]: r["m"] for r in maxima.collect()}, *writes)[0]
+        return {d.source: _advance(marks.get(d.source), found.get(d.source)) for d in DIMENSIONS}
 
     def daily_load(self, inputs: NightInputs, day: dt.date) -> DataFrame:
         """The whole night: stage, facts, histories with deletions, then marks.
@@ -297,14 +303,17 @@ class Warehouse:
         prev = self._previous_night(day)
         marks = self.marks(prev)
         staged = self.stage(inputs, day)
-        facts = self.load_transaction_facts(staged, day)
-        loaded_bl = self.load_blacklist_facts(staged, day, marks.get("blacklist"))
-        new = self.update_histories(staged, day, prev, marks)
-        bl_max = loaded_bl.agg(F.max("entry_dt")).first()[0]
-        tx_max = facts.agg(F.max("trans_date")).first()[0]
-        new["blacklist"] = _advance(marks.get("blacklist"),
-                                    None if bl_max is None else midnight(bl_max))
-        new["transactions"] = _advance(marks.get("transactions"), tx_max)
+        facts, loaded_bl, new = in_parallel(
+            lambda: self.load_transaction_facts(staged, day),
+            lambda: self.load_blacklist_facts(staged, day, marks.get("blacklist")),
+            lambda: self.update_histories(staged, day, prev, marks))
+        file_max = facts.agg(F.max("trans_date").alias("m")).select(
+            F.lit("transactions").alias("source"), "m").unionByName(
+            loaded_bl.agg(F.max(F.to_timestamp_ntz(F.col("entry_dt"))).alias("m")).select(
+                F.lit("blacklist").alias("source"), "m"))
+        found = {r["source"]: r["m"] for r in file_max.collect()}
+        for source in ("blacklist", "transactions"):
+            new[source] = _advance(marks.get(source), found.get(source))
         self._write_marks(day, new)
         return self.marks_table(day)
 
@@ -313,29 +322,27 @@ class Warehouse:
                       dates: list[dt.date] | None = None) -> None:
         tag = f"as_of={night.isoformat()}"
         with_date = rows.withColumn("event_date", F.to_date("event_dt"))
-        self._write(with_date, "rep_fraud", tag, partition_by="event_date")
         if dates is None:
             listed = with_date.select("event_date").distinct()
         else:
             listed = self.spark.createDataFrame([(d,) for d in dates], "event_date date")
-        self._write(listed.coalesce(1), "rep_fraud_dates", tag)
+        in_parallel(lambda: self._write(with_date, "rep_fraud", tag, partition_by="event_date"),
+                    lambda: self._write(listed.coalesce(1), "rep_fraud_dates", tag))
 
     def current_report(self, before: dt.date | None = None) -> DataFrame:
         """The report as it stands: per date, the rows of the latest night listing it."""
         nights = [d for d in self._days("rep_fraud_dates", "as_of") if before is None or d < before]
         if not nights:
             return self.spark.createDataFrame([], schemas.REP_FRAUD)
-        lists = self.spark.read.option("basePath", self.path("rep_fraud_dates")).parquet(
+        lists = self.spark.read.schema(REPORT_DATES).option(
+            "basePath", self.path("rep_fraud_dates")).parquet(
             *[self.path("rep_fraud_dates", f"as_of={d.isoformat()}") for d in nights])
-        latest = lists.withColumn("as_of", F.col("as_of").cast("date")).groupBy("event_date").agg(
-            F.max("as_of").alias("as_of"))
+        latest = lists.groupBy("event_date").agg(F.max("as_of").alias("as_of"))
         written = [d for d in self._days("rep_fraud", "as_of") if d in nights]
         if not written:
             return self.spark.createDataFrame([], schemas.REP_FRAUD)
-        rows = self.spark.read.option("basePath", self.path("rep_fraud")).parquet(
+        rows = self.spark.read.schema(REPORT_ROWS).option("basePath", self.path("rep_fraud")).parquet(
             *[self.path("rep_fraud", f"as_of={d.isoformat()}") for d in written])
-        rows = rows.withColumn("as_of", F.col("as_of").cast("date")).withColumn(
-            "event_date", F.col("event_date").cast("date"))
         # One row per (date, night) pair: bounded by the calendar, safe to broadcast.
         return rows.join(F.broadcast(latest), ["event_date", "as_of"]).select(
             *schemas.REP_FRAUD.fieldNames())
@@ -438,8 +445,9 @@ class Warehouse:
         out_dates = sorted(fixed | set(changed))
         lits = [date_literal(d) for d in out_dates]
         self._write_report(fresh.where(F.to_date("event_dt").isin(*lits)), day, out_dates)
-        return self._read("rep_fraud", f"as_of={day.isoformat()}").select(
-            *schemas.REP_FRAUD.fieldNames())
+        return self._read("rep_fraud", f"as_of={day.isoformat()}",
+                          schema=schemas.with_fields(schemas.REP_FRAUD, ("event_date", schemas.D))
+                          ).select(*schemas.REP_FRAUD.fieldNames())
 
     def daily_run(self, inputs: NightInputs, day: dt.date, report_dt: dt.date) -> DataFrame:
         """The nightly entry point: load (committed first), then report."""
@@ -458,6 +466,22 @@ class Warehouse:
         return self.spark.createDataFrame(counts, "target string, row_count bigint")
 
 
+def in_parallel(*tasks):
+    """Run independent Spark actions concurrently (one job each); results in order.
+
+    The nightly job writes many small tables that do not depend on each other;
+    submitting them together keeps the cluster busy instead of paying each job's
+    scheduling and commit latency in turn.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(8, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def _advance(old: dt.datetime | None, new: dt.datetime | None) -> dt.datetime | None:
     """A mark never moves back, and an empty batch leaves it unchanged."""
     if new is None:
