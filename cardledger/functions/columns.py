@@ -18,8 +18,8 @@ FILE_MARK_START = dt.datetime(1900, 1, 1)
 
 # Amount text is a number once blanks are removed and a decimal comma is read as a point.
 _AMOUNT_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?$"
-# File names carry their business day as YYYYMMDD before the extension.
-_FILE_DAY_PATTERN = r"([0-9]{8})[.][A-Za-z0-9]+$"
+# File names carry their business day as the first YYYYMMDD group.
+_FILE_DAY_PATTERN = r"([0-9]{8})"
 
 
 def _c(col: Column | str) -> Column:
@@ -74,8 +74,12 @@ def amount_is_blank(col: Column | str) -> Column:
 
 
 def business_date_of_file(col: Column | str = "file_name") -> Column:
-    """Business day written in a drop's file name (``transactions_20250301.csv``)."""
-    return F.to_date(F.regexp_extract(_c(col), _FILE_DAY_PATTERN, 1), "yyyyMMdd")
+    """Business day written in a drop's file name (``transactions_20250301.csv``).
+
+    NULL when the name carries no valid day.
+    """
+    digits = F.regexp_extract(_c(col), _FILE_DAY_PATTERN, 1)
+    return F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date")
 
 
 def full_name(last: Column | str, first: Column | str, patronymic: Column | str) -> Column:

@@ -12,7 +12,7 @@ day after it.
 from __future__ import annotations
 
 OPEN_END_SQL = "TIMESTAMP '5999-12-01 00:00:00'"
-_FILE_DAY = "CAST(strptime(regexp_extract({col}, '([0-9]{{8}})[.][A-Za-z0-9]+$', 1), '%Y%m%d') AS DATE)"
+_FILE_DAY = "CAST(strptime(regexp_extract({col}, '([0-9]{{8}})', 1), '%Y%m%d') AS DATE)"
 
 
 def file_day(col: str = "file_name") -> str:
@@ -363,7 +363,7 @@ LATERAL (
   UNION ALL SELECT 'accounts', (SELECT mark FROM acct_marks m WHERE m.r = c.r)
   UNION ALL SELECT 'clients', (SELECT mark FROM cl_marks m WHERE m.r = c.r)
   UNION ALL SELECT 'blacklist', coalesce((SELECT CAST(max(entry_dt) AS TIMESTAMP) FROM blacklist_drop
-        WHERE CAST(strptime(regexp_extract(file_name, '([0-9]{8})[.][A-Za-z0-9]+$', 1), '%Y%m%d') AS DATE)
+        WHERE CAST(strptime(regexp_extract(file_name, '([0-9]{8})', 1), '%Y%m%d') AS DATE)
               <= c.business_date), TIMESTAMP '1900-01-01 00:00:00')
   UNION ALL SELECT 'transactions', coalesce((SELECT max(trans_date) FROM lines
         WHERE business_date <= c.business_date), TIMESTAMP '1900-01-01 00:00:00')

@@ -116,6 +116,29 @@ class Warehouse:
                     out.append(dt.date.fromisoformat(name.split("=", 1)[1]))
         return sorted(out)
 
+    def _mark_partitions(self, table: str, prefix: str, first: dt.date, last: dt.date) -> None:
+        """Mark every day folder of a partitioned write as committed (and create empty days).
+
+        A night writes its own day folder with its own commit marker; a partitioned
+        write marks only the table root, and leaves no folder for a day without rows.
+        """
+        empty_schema = {"fact_transactions": schemas.FACT_TRANSACTIONS,
+                        "fact_passport_blacklist": schemas.FACT_BLACKLIST}[table]
+        fs, _ = self._fs(self.path(table))
+        day = first
+        while day <= last:
+            folder = self.path(table, f"{prefix}={day.isoformat()}")
+            _, p = self._fs(folder)
+            if not fs.exists(p):
+                cols = [f for f in empty_schema.fieldNames() if f != "business_date"]
+                self._write(self.spark.createDataFrame([], empty_schema).select(*cols), table,
+                            f"{prefix}={day.isoformat()}")
+            else:
+                _, marker = self._fs(folder + "/_SUCCESS")
+                if not fs.exists(marker):
+                    fs.create(marker).close()
+            day += dt.timedelta(days=1)
+
     def _write(self, df: DataFrame, *parts: str, partition_by: str | None = None) -> None:
         w = df.write.mode("overwrite")
         if partition_by:
@@ -183,11 +206,16 @@ class Warehouse:
         Writes the card, account and holder histories and the marks (terminals start
         empty and first arrive with a terminal file). Returns the marks.
         """
-        label = bootstrap_label(first_day)
         logs = {"cards": tables.cards, "accounts": tables.accounts, "clients": tables.clients}
+        states = {d.source: source_state(logs[d.source], d, midnight(first_day)) for d in DIMENSIONS}
+        return self.bootstrap_states(states, first_day)
+
+    def bootstrap_states(self, states: dict[str, DataFrame], first_day: dt.date) -> DataFrame:
+        """Bootstrap from the operational tables as read at ``first_day`` 00:00."""
+        label = bootstrap_label(first_day)
         marks: dict[str, dt.datetime | None] = {}
         for d in DIMENSIONS:
-            state = source_state(logs[d.source], d, midnight(first_day))
+            state = states[d.source]
             empty = self.spark.createDataFrame([], _hist_schema(HISTORY_TABLES[d.source]))
             hist, staged = apply_dimension_changes(empty, state, d, label, None)
             self._write(hist, HISTORY_TABLES[d.source], f"as_of={label.isoformat()}")
@@ -207,12 +235,12 @@ class Warehouse:
         """
         label = through
         facts = rebuild.facts.where(F.col("business_date") <= date_literal(through))
-        facts.select(*FACT_COLUMNS).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("business_date").parquet(
-            self.path("fact_transactions"))
         bl = rebuild.blacklist_loads.where(F.col("business_date") <= date_literal(through))
-        bl.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "business_date").parquet(self.path("fact_passport_blacklist"))
+        for table, df in (("fact_transactions", facts.select(*FACT_COLUMNS)),
+                          ("fact_passport_blacklist", bl)):
+            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "business_date").parquet(self.path(table))
+            self._mark_partitions(table, "business_date", rebuild.first_day, through)
         in_parallel(*[lambda s=source, t=table: self._write(rebuild.history_after(s, through), t,
                                                              f"as_of={label.isoformat()}")
                       for source, table in HISTORY_TABLES.items()])
@@ -454,6 +482,35 @@ class Warehouse:
         self.daily_load(inputs, day)
         return self.daily_report(day, report_dt)
 
+    # ------------------------------------------------------------ consumed files
+    def record_consumed(self, rows: DataFrame, batch_id: int) -> None:
+        """Files a stream batch consumed, with the lines read (replaced on replay)."""
+        self._write(rows.coalesce(1), "consumed_files", f"batch={batch_id}")
+
+    def consumed_files(self) -> DataFrame:
+        from cardledger.streaming.file_stream import CONSUMED
+
+        batches = self._days_raw("consumed_files", "batch")
+        if not batches:
+            return self.spark.createDataFrame([], CONSUMED)
+        return self.spark.read.schema(CONSUMED).parquet(
+            *[self.path("consumed_files", f"batch={b}") for b in batches])
+
+    def consumed_paths(self, day: dt.date) -> dict[str, list[str]]:
+        rows = self.consumed_files().where(F.col("business_date") == date_literal(day)).collect()
+        out: dict[str, list[str]] = {}
+        for r in rows:
+            out.setdefault(r["kind"], []).append(r["path"])
+        return out
+
+    def _days_raw(self, table: str, prefix: str) -> list[str]:
+        fs, p = self._fs(self.path(table))
+        if not fs.exists(p):
+            return []
+        return sorted(st.getPath().getName().split("=", 1)[1] for st in fs.listStatus(p)
+                      if st.isDirectory() and st.getPath().getName().startswith(prefix + "=")
+                      and self._committed(self.path(table, st.getPath().getName())))
+
     def row_counts(self) -> DataFrame:
         """Rows per warehouse table as it stands (latest night's history and marks)."""
         last = self.last_committed()
