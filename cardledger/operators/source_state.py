@@ -72,13 +72,35 @@ def images(log: DataFrame, dim: Dimension) -> DataFrame:
     return log.select(*cols).withColumn(CHANGE_DT, change_time())
 
 
-def source_state(log: DataFrame, dim: Dimension, instant: dt.datetime) -> DataFrame:
-    """Rows present in the source at ``instant``: key, attributes, create/update times."""
+def changed_before(instant: dt.datetime) -> Column:
+    """``change_time < instant`` written so that Parquet and JDBC sources can push it down."""
+    t = ts_literal(instant)
+    return (F.col("update_dt") < t) | (F.col("update_dt").isNull() & (F.col("create_dt") < t))
+
+
+def changed_after(mark: dt.datetime, inclusive: bool = False) -> Column:
+    """``change_time > mark`` (or ``>=``) in the pushable form."""
+    m = ts_literal(mark)
+    if inclusive:
+        return (F.col("update_dt") >= m) | (F.col("update_dt").isNull() & (F.col("create_dt") >= m))
+    return (F.col("update_dt") > m) | (F.col("update_dt").isNull() & (F.col("create_dt") > m))
+
+
+def source_state(log: DataFrame, dim: Dimension, instant: dt.datetime,
+                 since: Column | None = None) -> DataFrame:
+    """Rows present in the source at ``instant``: key, attributes, create/update times.
+
+    ``since`` optionally keeps only images changed after a mark; it is applied before
+    the latest image is chosen (exact: a key whose latest image is older than the
+    mark is not wanted), so it reaches the scan.
+    """
     t = ts_literal(instant)
     w = Window.partitionBy(dim.key).orderBy(F.col(CHANGE_DT).desc(), *image_order(dim))
+    scoped = log.where(changed_before(instant))
+    if since is not None:
+        scoped = scoped.where(since)
     latest = (
-        images(log, dim)
-        .where(F.col(CHANGE_DT) < t)
+        images(scoped, dim)
         .withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)
     )
@@ -97,12 +119,9 @@ def extract_changes(log: DataFrame, dim: Dimension, day: dt.date, mark: dt.datet
 
     The comparison is strict unless ``inclusive``; a NULL mark selects every row.
     """
-    state = source_state(log, dim, end_of_day(day))
     if mark is None:
-        return state
-    m = ts_literal(mark)
-    cond = (F.col(CHANGE_DT) >= m) if inclusive else (F.col(CHANGE_DT) > m)
-    return state.where(cond)
+        return source_state(log, dim, end_of_day(day))
+    return source_state(log, dim, end_of_day(day), since=changed_after(mark, inclusive))
 
 
 def live_keys(log: DataFrame, dim: Dimension, day: dt.date) -> DataFrame:

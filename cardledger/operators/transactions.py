@@ -40,14 +40,14 @@ def parse_transaction_lines(raw: DataFrame) -> DataFrame:
 def first_deliveries(lines: DataFrame) -> DataFrame:
     """One row per ``trans_id``: its line in the earliest file (names sort by day).
 
-    Lines with the same id and file are copies, so the least (file, values) tuple is
-    the earliest delivery. The aggregate combines map-side before the shuffle.
+    Lines with the same id and file are copies, so each column's value at the least
+    file name is that of the earliest delivery. One aggregate expression per column
+    lets Catalyst drop the columns a query does not use before the shuffle.
     """
     rest = [c for c in lines.columns if c not in ("trans_id", "file_name")]
-    return (
-        lines.groupBy("trans_id")
-        .agg(F.min(F.struct("file_name", *rest)).alias("_f"))
-        .select("trans_id", "_f.*")
+    return lines.groupBy("trans_id").agg(
+        F.min("file_name").alias("file_name"),
+        *[F.min_by(c, "file_name").alias(c) for c in rest],
     )
 
 
