@@ -136,20 +136,25 @@ def classify(neighboured: DataFrame) -> DataFrame:
     return neighboured.withColumn("event_type", event_type()).where(F.col("event_type").isNotNull())
 
 
-def report_rows(labelled: DataFrame, report_dt: dt.date) -> DataFrame:
-    """Report columns: event time, passport, full name, phone, label, report date."""
+def report_rows(labelled: DataFrame, report_dt: dt.date, keys: bool = False) -> DataFrame:
+    """Report columns: event time, passport, full name, phone, label, report date.
+
+    With ``keys`` the transaction id and card number follow, so stored rows can be
+    matched with recomputed ones.
+    """
     fio = F.when(F.col("client_id").isNotNull(),
                  full_name("last_name", "first_name", "patronymic"))
+    extra = [F.col("trans_id"), F.col("card_num")] if keys else []
     return labelled.select(
         F.col("trans_date").alias("event_dt"), F.col("passport_num").alias("passport"),
         fio.alias("fio"), F.col("phone"), F.col("event_type"),
-        date_literal(report_dt).alias("report_dt"),
+        date_literal(report_dt).alias("report_dt"), *extra,
     )
 
 
 def fraud_report(enriched: DataFrame, report_dt: dt.date,
-                 chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    return report_rows(classify(with_neighbours(enriched, chunk_seconds)), report_dt)
+                 chunk_seconds: int = DEFAULT_CHUNK_SECONDS, keys: bool = False) -> DataFrame:
+    return report_rows(classify(with_neighbours(enriched, chunk_seconds)), report_dt, keys)
 
 
 def sentinel_expiry_flags(enriched: DataFrame) -> DataFrame:

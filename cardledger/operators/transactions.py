@@ -7,7 +7,7 @@ it. Deduplication is one aggregation by ``trans_id`` with map-side combining.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions import amount_is_blank, blank_to_null, business_date_of_file, parse_amount
@@ -40,15 +40,14 @@ def parse_transaction_lines(raw: DataFrame) -> DataFrame:
 def first_deliveries(lines: DataFrame) -> DataFrame:
     """One row per ``trans_id``: its line in the earliest file (names sort by day).
 
-    Lines with the same id and file are copies, so each column's value at the least
-    file name is that of the earliest delivery. One aggregate expression per column
-    lets Catalyst drop the columns a query does not use before the shuffle.
+    Lines with the same id and file are copies, so the first line by file name is
+    the earliest delivery. Spark plans ``row_number() = 1`` with a partial group
+    limit before the shuffle (a map-side combine), and only the columns a query uses
+    travel.
     """
-    rest = [c for c in lines.columns if c not in ("trans_id", "file_name")]
-    return lines.groupBy("trans_id").agg(
-        F.min("file_name").alias("file_name"),
-        *[F.min_by(c, "file_name").alias(c) for c in rest],
-    )
+    w = Window.partitionBy("trans_id").orderBy("file_name")
+    return (lines.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1)
+            .drop("_first"))
 
 
 def transaction_facts(lines: DataFrame) -> DataFrame:

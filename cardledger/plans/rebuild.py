@@ -254,6 +254,6 @@ class SpanRebuild:
     def report(self, report_dt: dt.date) -> DataFrame:
         return fraud.fraud_report(self.enriched(), report_dt)
 
-    def report_as_loaded(self, day: dt.date, report_dt: dt.date) -> DataFrame:
-        return fraud.fraud_report(self.enriched_as_loaded(day), report_dt)
+    def report_as_loaded(self, day: dt.date, report_dt: dt.date, keys: bool = False) -> DataFrame:
+        return fraud.fraud_report(self.enriched_as_loaded(day), report_dt, keys=keys)
 

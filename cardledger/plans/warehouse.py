@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.functions import FILE_MARK_START, date_literal
+from cardledger.functions import FILE_MARK_START, date_literal, ts_literal
 from cardledger.operators import fraud
 from cardledger.operators.history import (
     RUN_DATE, TERMINAL_KEY, apply_dimension_changes, apply_terminal_snapshot, bootstrap_label,
@@ -40,7 +40,8 @@ from cardledger.plans.queries import compare_report_dates
 from cardledger import schemas
 
 REPORT_DATES = schemas.struct(("event_date", schemas.D), ("as_of", schemas.D))
-REPORT_ROWS = schemas.with_fields(schemas.REP_FRAUD, ("as_of", schemas.D), ("event_date", schemas.D))
+STORED_REPORT = schemas.with_fields(schemas.REP_FRAUD, ("trans_id", schemas.S), ("card_num", schemas.S))
+REPORT_ROWS = schemas.with_fields(STORED_REPORT, ("as_of", schemas.D), ("event_date", schemas.D))
 HISTORY_TABLES = {"cards": "dim_cards", "accounts": "dim_accounts", "clients": "dim_clients",
                   "terminals": "dim_terminals"}
 MARK_SOURCES = ("cards", "accounts", "clients", "blacklist", "transactions")
@@ -244,7 +245,7 @@ class Warehouse:
         in_parallel(*[lambda s=source, t=table: self._write(rebuild.history_after(s, through), t,
                                                              f"as_of={label.isoformat()}")
                       for source, table in HISTORY_TABLES.items()])
-        report = rebuild.report_as_loaded(through, report_dt)
+        report = rebuild.report_as_loaded(through, report_dt, keys=True)
         self._write_report(report, label)
         self._write_marks(label, rebuild.marks_after(through))
 
@@ -348,8 +349,10 @@ class Warehouse:
     # ----------------------------------------------------------------- the report
     def _write_report(self, rows: DataFrame, night: dt.date,
                       dates: list[dt.date] | None = None) -> None:
+        """Write report rows (with ``trans_id`` and ``card_num``) of the dates a night owns."""
         tag = f"as_of={night.isoformat()}"
-        with_date = rows.withColumn("event_date", F.to_date("event_dt"))
+        with_date = rows.select(*STORED_REPORT.fieldNames()).withColumn(
+            "event_date", F.to_date("event_dt"))
         if dates is None:
             listed = with_date.select("event_date").distinct()
         else:
@@ -357,23 +360,28 @@ class Warehouse:
         in_parallel(lambda: self._write(with_date, "rep_fraud", tag, partition_by="event_date"),
                     lambda: self._write(listed.coalesce(1), "rep_fraud_dates", tag))
 
-    def current_report(self, before: dt.date | None = None) -> DataFrame:
-        """The report as it stands: per date, the rows of the latest night listing it."""
+    def report_rows(self, before: dt.date | None = None) -> DataFrame:
+        """Stored report rows as they stand, with ``trans_id`` and ``card_num``.
+
+        Per date, the rows of the latest night that listed the date (before ``before``).
+        """
         nights = [d for d in self._days("rep_fraud_dates", "as_of") if before is None or d < before]
-        if not nights:
-            return self.spark.createDataFrame([], schemas.REP_FRAUD)
+        written = [d for d in self._days("rep_fraud", "as_of") if d in nights]
+        if not written:
+            return self.spark.createDataFrame([], STORED_REPORT)
         lists = self.spark.read.schema(REPORT_DATES).option(
             "basePath", self.path("rep_fraud_dates")).parquet(
             *[self.path("rep_fraud_dates", f"as_of={d.isoformat()}") for d in nights])
         latest = lists.groupBy("event_date").agg(F.max("as_of").alias("as_of"))
-        written = [d for d in self._days("rep_fraud", "as_of") if d in nights]
-        if not written:
-            return self.spark.createDataFrame([], schemas.REP_FRAUD)
         rows = self.spark.read.schema(REPORT_ROWS).option("basePath", self.path("rep_fraud")).parquet(
             *[self.path("rep_fraud", f"as_of={d.isoformat()}") for d in written])
         # One row per (date, night) pair: bounded by the calendar, safe to broadcast.
         return rows.join(F.broadcast(latest), ["event_date", "as_of"]).select(
-            *schemas.REP_FRAUD.fieldNames())
+            *STORED_REPORT.fieldNames())
+
+    def current_report(self, before: dt.date | None = None) -> DataFrame:
+        """The report as it stands, in its published columns."""
+        return self.report_rows(before).select(*schemas.REP_FRAUD.fieldNames())
 
     def _changed_card_keys(self, day: dt.date) -> tuple[DataFrame, DataFrame]:
         """Card and terminal keys whose in-force data night ``day`` changed, from when.
@@ -408,73 +416,84 @@ class Warehouse:
         terms = changes("terminals", TERMINAL_KEY).select(F.col("k").alias("term_key"), "start")
         return all_cards, terms
 
-    def report_candidate_dates(self, day: dt.date, new_facts: DataFrame,
-                               facts: DataFrame) -> list[dt.date]:
-        """A superset of the event dates whose report rows night ``day`` can change."""
+    def affected_cards(self, day: dt.date, new_facts: DataFrame, facts: DataFrame) -> DataFrame:
+        """Cards whose report rows night ``day`` may change, and from which time.
+
+        A report row depends only on its own card's transactions, holder data and
+        terminal cities. So the rows that can change are those of cards with new
+        transactions (from an hour before the first, whose predecessor's city rule
+        sees it), of cards whose card, account or holder data changed or was first
+        seen (from the change, or from the start), of cards that used a changed
+        terminal (from an hour before), and of holders with a new blacklist entry.
+        Columns: card_key, from_ts.
+        """
         ts = F.col("trans_date")
-        hour, twenty = F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 20 MINUTES")
-        timed = new_facts.where(ts.isNotNull())
-        dates = timed.select(F.to_date(ts).alias("d")).unionByName(
-            timed.select(F.to_date(ts - hour).alias("d"))).unionByName(
-            timed.select(F.to_date(ts + twenty).alias("d")))
+        hour = F.expr("INTERVAL 1 HOUR")
+        floor = ts_literal(FILE_MARK_START)
+        timed = new_facts.where(ts.isNotNull() & F.col("card_num").isNotNull())
+        by_new = timed.groupBy(F.col("card_num").alias("card_key")).agg(
+            (F.min(ts) - hour).alias("from_ts"))
         card_keys, term_keys = self._changed_card_keys(day)
-        f = facts.where(ts.isNotNull()).select("card_num", "terminal", "trans_date")
-        after = F.col("start").isNull() | (ts >= F.col("start"))
-        by_card = f.join(card_keys, (F.col("card_num") == F.col("card_key")) & after).select(
-            F.to_date(ts).alias("d"))
-        by_term = f.join(term_keys, (F.col("terminal") == F.col("term_key")) & after)
-        dates = dates.unionByName(by_card).unionByName(by_term.select(F.to_date(ts).alias("d")))
-        dates = dates.unionByName(by_term.select(F.to_date(ts - hour).alias("d")))
-        found = {r["d"] for r in dates.distinct().collect() if r["d"] is not None}
-        return sorted(found | {day - dt.timedelta(days=1), day})
-
-    def report_for_dates(self, day: dt.date, dates: list[dt.date], report_dt: dt.date,
-                         facts: DataFrame | None = None) -> DataFrame:
-        """Report rows of ``dates`` over everything loaded up to night ``day``.
-
-        Only the transactions of those dates and their rule context (twenty minutes
-        before, an hour after) are read; the result equals the full report there.
+        by_card = card_keys.select("card_key", F.coalesce("start", floor).alias("from_ts"))
+        used = facts.where(ts.isNotNull() & F.col("card_num").isNotNull()).select(
+            "card_num", "terminal", "trans_date")
+        by_term = used.join(term_keys, (F.col("terminal") == F.col("term_key"))
+                            & (F.col("start").isNull() | (ts >= F.col("start")))).groupBy(
+            F.col("card_num").alias("card_key")).agg((F.min(ts) - hour).alias("from_ts"))
+        return by_new.unionByName(by_card).unionByName(by_term).groupBy("card_key").agg(
+            F.min("from_ts").alias("from_ts"))
+
+    def affected_rows(self, day: dt.date, affected: DataFrame, facts: DataFrame,
+                      report_dt: dt.date) -> DataFrame:
+        """Report rows of the affected cards' transactions from their ``from_ts``.
+
+        Transactions from twenty minutes earlier are read as rule context; the rows
+        themselves equal those of a full report.
         """
-        facts = facts if facts is not None else self.facts(through=day)
         ts = F.col("trans_date")
-        lits = [date_literal(d) for d in dates]
-        window = (F.to_date(ts).isin(*lits) | F.to_date(ts + F.expr("INTERVAL 20 MINUTES")).isin(*lits)
-                  | F.to_date(ts - F.expr("INTERVAL 1 HOUR")).isin(*lits))
-        tx = facts.where(ts.isNotNull() & window)
+        context = F.expr("INTERVAL 20 MINUTES")
+        scoped = facts.join(affected, (F.col("card_num") == F.col("card_key"))
+                            & (ts >= F.col("from_ts") - context)).select(*facts.columns)
         profile = fraud.card_profile(self.history("cards", day), self.history("accounts", day),
                                      self.history("clients", day))
         bl = fraud.blacklist_first_entries(self.blacklist_facts(day))
-        enriched = fraud.enrich_transactions(tx, profile, self.history("terminals", day), bl)
-        rows = fraud.fraud_report(enriched, report_dt)
-        return rows.where(F.to_date("event_dt").isin(*lits))
+        enriched = fraud.enrich_transactions(scoped.where(ts.isNotNull()), profile,
+                                             self.history("terminals", day), bl)
+        rows = fraud.fraud_report(enriched, report_dt, keys=True)
+        return _within(rows, affected)
 
     def daily_report(self, day: dt.date, report_dt: dt.date) -> DataFrame:
         """Replace the report dates night ``day`` changes; return their rows.
 
-        Dates D-1 and D are always rewritten; an earlier date is rewritten when its
-        rows differ from the stored ones (late or redelivered transactions, keys first
-        seen after their transactions, backdated blacklist entries). Each rewritten
-        date is replaced as a whole, also when it becomes empty.
+        Only the affected cards' rows are recomputed (``affected_cards``) and compared
+        with the stored ones. Dates D-1 and D are always rewritten, and so is every
+        earlier date where a row changed (late or redelivered transactions, keys first
+        seen after their transactions, backdated blacklist entries). A rewritten date
+        is replaced as a whole, also when it becomes empty: its unaffected stored rows
+        plus its recomputed rows.
         """
         if day not in self.committed_days():
             raise RuntimeError(f"night {day} has no committed load")
         facts = self.facts(through=day)
         new_facts = self._read_days("fact_transactions", [day], schemas.FACT_TRANSACTIONS)
-        candidates = self.report_candidate_dates(day, new_facts, facts)
-        fresh = self.report_for_dates(day, candidates, report_dt, facts)
-        fixed = {day - dt.timedelta(days=1), day}
-        older = [d for d in candidates if d not in fixed]
-        changed: list[dt.date] = []
-        if older:
-            lits = [date_literal(d) for d in older]
-            stored = self.current_report(before=day).where(F.to_date("event_dt").isin(*lits))
-            diff = compare_report_dates(stored, fresh.where(F.to_date("event_dt").isin(*lits)))
-            changed = [r["event_date"] for r in diff.select("event_date").collect()]
-        out_dates = sorted(fixed | set(changed))
+        affected = self._write_read(self.affected_cards(day, new_facts, facts),
+                                    "staging", "affected_cards", f"as_of={day.isoformat()}")
+        fresh = self.affected_rows(day, affected, facts, report_dt)
+        stored = self.report_rows(before=day)
+        old = _within(stored, affected)
+        changed = [r["event_date"] for r in compare_report_dates(
+            old.select(*schemas.REP_FRAUD.fieldNames()),
+            fresh.select(*schemas.REP_FRAUD.fieldNames())).select("event_date").collect()]
+        out_dates = sorted({day - dt.timedelta(days=1), day} | set(changed))
         lits = [date_literal(d) for d in out_dates]
-        self._write_report(fresh.where(F.to_date("event_dt").isin(*lits)), day, out_dates)
+        on_dates = F.to_date("event_dt").isin(*lits)
+        kept = stored.where(on_dates).join(
+            affected, (F.col("card_num") == F.col("card_key")) & (F.col("event_dt") >= F.col("from_ts")),
+            "left_anti")
+        self._write_report(kept.unionByName(fresh.where(on_dates).select(*kept.columns)), day,
+                           out_dates)
         return self._read("rep_fraud", f"as_of={day.isoformat()}",
-                          schema=schemas.with_fields(schemas.REP_FRAUD, ("event_date", schemas.D))
+                          schema=schemas.with_fields(STORED_REPORT, ("event_date", schemas.D))
                           ).select(*schemas.REP_FRAUD.fieldNames())
 
     def daily_run(self, inputs: NightInputs, day: dt.date, report_dt: dt.date) -> DataFrame:
@@ -523,6 +542,12 @@ class Warehouse:
         return self.spark.createDataFrame(counts, "target string, row_count bigint")
 
 
+def _within(rows: DataFrame, affected: DataFrame) -> DataFrame:
+    """Report rows of the affected cards at or after each card's ``from_ts``."""
+    cond = (F.col("card_num") == F.col("card_key")) & (F.col("event_dt") >= F.col("from_ts"))
+    return rows.join(affected, cond, "left_semi")
+
+
 def in_parallel(*tasks):
     """Run independent Spark actions concurrently (one job each); results in order.
 
