@@ -36,7 +36,6 @@ from cardledger.operators.transactions import (
     FACT_COLUMNS, first_deliveries, parse_transaction_lines, validate_transactions,
 )
 from cardledger.plans.inputs import DropTables
-from cardledger.plans.queries import compare_report_dates
 from cardledger import schemas
 
 REPORT_DATES = schemas.struct(("event_date", schemas.D), ("as_of", schemas.D))
@@ -478,12 +477,12 @@ class Warehouse:
         new_facts = self._read_days("fact_transactions", [day], schemas.FACT_TRANSACTIONS)
         affected = self._write_read(self.affected_cards(day, new_facts, facts),
                                     "staging", "affected_cards", f"as_of={day.isoformat()}")
-        fresh = self.affected_rows(day, affected, facts, report_dt)
+        # Written once: both the comparison and the rewrite read the recomputed rows.
+        fresh = self._write_read(self.affected_rows(day, affected, facts, report_dt),
+                                 "staging", "affected_rows", f"as_of={day.isoformat()}")
         stored = self.report_rows(before=day)
         old = _within(stored, affected)
-        changed = [r["event_date"] for r in compare_report_dates(
-            old.select(*schemas.REP_FRAUD.fieldNames()),
-            fresh.select(*schemas.REP_FRAUD.fieldNames())).select("event_date").collect()]
+        changed = [r["event_date"] for r in changed_dates(old, fresh).collect()]
         out_dates = sorted({day - dt.timedelta(days=1), day} | set(changed))
         lits = [date_literal(d) for d in out_dates]
         on_dates = F.to_date("event_dt").isin(*lits)
@@ -542,6 +541,19 @@ class Warehouse:
         return self.spark.createDataFrame(counts, "target string, row_count bigint")
 
 
+def changed_dates(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Event dates whose multiset of published report rows differs (``report_dt`` aside).
+
+    Each row counts +1 before and -1 after; a row whose count does not net to zero
+    differs. One aggregation (combined map-side) instead of two set differences.
+    """
+    cols = [c for c in schemas.REP_FRAUD.fieldNames() if c != "report_dt"]
+    signed = before.select(*cols, F.lit(1).alias("_n")).unionByName(
+        after.select(*cols, F.lit(-1).alias("_n")))
+    return signed.groupBy(*cols).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0).select(
+        F.to_date("event_dt").alias("event_date")).distinct()
+
+
 def _within(rows: DataFrame, affected: DataFrame) -> DataFrame:
     """Report rows of the affected cards at or after each card's ``from_ts``."""
     cond = (F.col("card_num") == F.col("card_key")) & (F.col("event_dt") >= F.col("from_ts"))

@@ -20,8 +20,9 @@ def spark():
         .config("spark.driver.memory", "4g")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cardledger-tests-"))
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardledger-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     from cardledger.session import configure
 
