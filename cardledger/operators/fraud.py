@@ -168,3 +168,36 @@ def sentinel_expiry_flags(enriched: DataFrame) -> DataFrame:
         )
         .where(F.col("passport_expired") | F.col("account_expired"))
     )
+
+
+def label_column(label: str) -> str:
+    """Column name of a label's count (``different cities`` -> ``different_cities``)."""
+    return label.replace(" ", "_")
+
+
+def holder_summary(report: DataFrame) -> DataFrame:
+    """Per passport: reported events in all and per label, first and last event time.
+
+    Events without a holder (NULL passport) form one row. All aggregates are
+    algebraic, so a holder with a large share of events is combined map-side.
+    """
+    per_label = [F.count(F.when(F.col("event_type") == lab, 1)).alias(label_column(lab))
+                 for lab in LABELS]
+    return report.groupBy("passport").agg(
+        F.count(F.lit(1)).alias("events"), *per_label,
+        F.min("event_dt").alias("first_event_dt"), F.max("event_dt").alias("last_event_dt"))
+
+
+def report_difference(corrected: DataFrame, original: DataFrame) -> DataFrame:
+    """Report rows held by only one of two reports, as multisets.
+
+    Each row counts +1 in ``corrected`` and -1 in ``original``; rows whose count
+    does not net to zero are listed once with ``side`` and the surplus ``copies``.
+    """
+    cols = [c for c in corrected.columns if c != "report_dt"]
+    signed = corrected.select(*cols, F.lit(1).alias("_n")).unionByName(
+        original.select(*cols, F.lit(-1).alias("_n")))
+    n = F.col("_n")
+    return signed.groupBy(*cols).agg(F.sum("_n").alias("_n")).where(n != 0).select(
+        *cols, F.when(n > 0, "corrected only").otherwise("original only").alias("side"),
+        F.abs(n).cast("bigint").alias("copies"))

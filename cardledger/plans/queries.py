@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.functions import OPEN_END, date_literal, full_name, ts_literal
+from cardledger.functions import OPEN_END, business_date_of_file, date_literal, full_name, ts_literal
 from cardledger.operators import fraud
 from cardledger.operators import transactions as txo
 from cardledger.operators.asof import asof_join, version_intervals
@@ -500,3 +500,32 @@ def fraud_report_compat(spark: SparkSession, folder: str) -> DataFrame:
         fio.alias("fio"), "phone", label.alias("event_type"),
         date_literal(report_date(rb)).alias("report_dt"),
     ).where(F.col("event_type").isNotNull())
+
+
+# ---------------------------------------------------------------- monitoring
+def quarantine_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined transaction lines per business day (of the file) and reason.
+
+    Lines and distinct ids; a jump in one reason points at a broken upstream
+    extract before anyone reads the report.
+    """
+    bad = txo.validate_transactions(load_tables(spark, folder).transactions)
+    return bad.groupBy(business_date_of_file("file_name").alias("business_date"), "reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.countDistinct("trans_id").alias("ids"))
+
+
+def holder_fraud_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per holder passport over the span: events in all and per label, first and last time.
+
+    The case-review view of the report: which holders keep appearing, and for what.
+    """
+    return fraud.holder_summary(fraud_report(spark, folder))
+
+
+def fraud_report_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows only the corrected report or only the original-form report holds.
+
+    Quantifies what the original job got wrong (rows multiplied per history version,
+    the sentinel expiry test, unmatched outer-join rows) on the same inputs.
+    """
+    return fraud.report_difference(fraud_report(spark, folder), fraud_report_compat(spark, folder))

@@ -498,6 +498,20 @@ BODIES: dict[str, str] = {
 }
 
 
+# Monitoring views over other statements.
+BODIES["quarantine_by_day"] = f"""
+      SELECT {file_day()} AS business_date, reason, count(*) AS lines, count(DISTINCT trans_id) AS ids
+      FROM ({BODIES["validate_transactions"]}) GROUP BY 1, 2"""
+BODIES["holder_fraud_summary"] = """
+      SELECT passport, count(*) AS events,
+             count(*) FILTER (WHERE event_type = 'different cities') AS different_cities,
+             count(*) FILTER (WHERE event_type = 'invalid passport') AS invalid_passport,
+             count(*) FILTER (WHERE event_type = 'invalid account') AS invalid_account,
+             count(*) FILTER (WHERE event_type = 'selection amount') AS selection_amount,
+             min(event_dt) AS first_event_dt, max(event_dt) AS last_event_dt
+      FROM report GROUP BY passport"""
+
+
 def reference_sql(name: str) -> str:
     """The full DuckDB statement of a named query."""
     return CTES + "\n" + BODIES[name]
