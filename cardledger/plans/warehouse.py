@@ -40,6 +40,7 @@ from cardledger import schemas
 
 REPORT_DATES = schemas.struct(("event_date", schemas.D), ("as_of", schemas.D))
 STORED_REPORT = schemas.with_fields(schemas.REP_FRAUD, ("trans_id", schemas.S), ("card_num", schemas.S))
+STORED_DATED = schemas.with_fields(STORED_REPORT, ("event_date", schemas.D))
 REPORT_ROWS = schemas.with_fields(STORED_REPORT, ("as_of", schemas.D), ("event_date", schemas.D))
 HISTORY_TABLES = {"cards": "dim_cards", "accounts": "dim_accounts", "clients": "dim_clients",
                   "terminals": "dim_terminals"}
@@ -244,8 +245,8 @@ class Warehouse:
         in_parallel(*[lambda s=source, t=table: self._write(rebuild.history_after(s, through), t,
                                                              f"as_of={label.isoformat()}")
                       for source, table in HISTORY_TABLES.items()])
-        report = rebuild.report_as_loaded(through, report_dt, keys=True)
-        self._write_report(report, label)
+        # The report reads the tables just written instead of recomputing them.
+        self._write_report(self.report_from_tables(through, report_dt), label)
         self._write_marks(label, rebuild.marks_after(through))
 
     # ------------------------------------------------------------------ nightly load
@@ -352,12 +353,15 @@ class Warehouse:
         tag = f"as_of={night.isoformat()}"
         with_date = rows.select(*STORED_REPORT.fieldNames()).withColumn(
             "event_date", F.to_date("event_dt"))
-        if dates is None:
-            listed = with_date.select("event_date").distinct()
-        else:
+        if dates is not None:
             listed = self.spark.createDataFrame([(d,) for d in dates], "event_date date")
-        in_parallel(lambda: self._write(with_date, "rep_fraud", tag, partition_by="event_date"),
-                    lambda: self._write(listed.coalesce(1), "rep_fraud_dates", tag))
+            in_parallel(lambda: self._write(with_date, "rep_fraud", tag, partition_by="event_date"),
+                        lambda: self._write(listed.coalesce(1), "rep_fraud_dates", tag))
+            return
+        # Dates listed from the written partitions, so the rows are computed once.
+        self._write(with_date, "rep_fraud", tag, partition_by="event_date")
+        listed = self._read("rep_fraud", tag, schema=STORED_DATED).select("event_date").distinct()
+        self._write(listed.coalesce(1), "rep_fraud_dates", tag)
 
     def report_rows(self, before: dt.date | None = None) -> DataFrame:
         """Stored report rows as they stand, with ``trans_id`` and ``card_num``.
@@ -453,13 +457,21 @@ class Warehouse:
         context = F.expr("INTERVAL 20 MINUTES")
         scoped = facts.join(affected, (F.col("card_num") == F.col("card_key"))
                             & (ts >= F.col("from_ts") - context)).select(*facts.columns)
+        return _within(self.report_from_tables(day, report_dt, scoped), affected)
+
+    def report_from_tables(self, day: dt.date, report_dt: dt.date,
+                           facts: DataFrame | None = None) -> DataFrame:
+        """Report rows (with keys) of ``facts`` (default: all loaded through ``day``)
+        against the histories and blacklist as stored after night ``day``."""
+        if facts is None:
+            facts = self.facts(through=day)
+        ts = F.col("trans_date")
         profile = fraud.card_profile(self.history("cards", day), self.history("accounts", day),
                                      self.history("clients", day))
         bl = fraud.blacklist_first_entries(self.blacklist_facts(day))
-        enriched = fraud.enrich_transactions(scoped.where(ts.isNotNull()), profile,
+        enriched = fraud.enrich_transactions(facts.where(ts.isNotNull()), profile,
                                              self.history("terminals", day), bl)
-        rows = fraud.fraud_report(enriched, report_dt, keys=True)
-        return _within(rows, affected)
+        return fraud.fraud_report(enriched, report_dt, keys=True)
 
     def daily_report(self, day: dt.date, report_dt: dt.date) -> DataFrame:
         """Replace the report dates night ``day`` changes; return their rows.
@@ -491,8 +503,7 @@ class Warehouse:
             "left_anti")
         self._write_report(kept.unionByName(fresh.where(on_dates).select(*kept.columns)), day,
                            out_dates)
-        return self._read("rep_fraud", f"as_of={day.isoformat()}",
-                          schema=schemas.with_fields(STORED_REPORT, ("event_date", schemas.D))
+        return self._read("rep_fraud", f"as_of={day.isoformat()}", schema=STORED_DATED
                           ).select(*schemas.REP_FRAUD.fieldNames())
 
     def daily_run(self, inputs: NightInputs, day: dt.date, report_dt: dt.date) -> DataFrame:
