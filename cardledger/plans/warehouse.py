@@ -438,7 +438,12 @@ class Warehouse:
             (F.min(ts) - hour).alias("from_ts"))
         card_keys, term_keys = self._changed_card_keys(day)
         by_card = card_keys.select("card_key", F.coalesce("start", floor).alias("from_ts"))
-        used = facts.where(ts.isNotNull() & F.col("card_num").isNotNull()).select(
+        # A literal lower bound lets the scan skip row groups of older facts (Parquet
+        # statistics); a terminal first seen tonight needs all of its facts.
+        bound = term_keys.agg(F.min("start").alias("lo"),
+                              F.max(F.col("start").isNull().cast("int")).alias("open")).first()
+        used = facts if bound["open"] == 1 else _since(facts, bound["lo"])
+        used = used.where(ts.isNotNull() & F.col("card_num").isNotNull()).select(
             "card_num", "terminal", "trans_date")
         by_term = used.join(term_keys, (F.col("terminal") == F.col("term_key"))
                             & (F.col("start").isNull() | (ts >= F.col("start")))).groupBy(
@@ -455,6 +460,9 @@ class Warehouse:
         """
         ts = F.col("trans_date")
         context = F.expr("INTERVAL 20 MINUTES")
+        since = affected.agg(F.min("from_ts")).first()[0]
+        # The earliest affected time bounds the scan (row groups of older facts are skipped).
+        facts = _since(facts, since, context)
         scoped = facts.join(affected, (F.col("card_num") == F.col("card_key"))
                             & (ts >= F.col("from_ts") - context)).select(*facts.columns)
         return _within(self.report_from_tables(day, report_dt, scoped), affected)
@@ -565,6 +573,14 @@ def changed_dates(before: DataFrame, after: DataFrame) -> DataFrame:
         F.to_date("event_dt").alias("event_date")).distinct()
 
 
+def _since(facts: DataFrame, since: dt.datetime | None, slack=None) -> DataFrame:
+    """Facts at or after ``since`` (less ``slack``); none when there is no bound."""
+    if since is None:
+        return facts.where(F.lit(False))
+    bound = ts_literal(since.replace(microsecond=0))
+    return facts.where(F.col("trans_date") >= (bound if slack is None else bound - slack))
+
+
 def _within(rows: DataFrame, affected: DataFrame) -> DataFrame:
     """Report rows of the affected cards at or after each card's ``from_ts``."""
     cond = (F.col("card_num") == F.col("card_key")) & (F.col("event_dt") >= F.col("from_ts"))
