@@ -57,3 +57,24 @@ def test_holder_summary_adds_up(spark):
     labels = ["different_cities", "invalid_passport", "invalid_account", "selection_amount"]
     assert all(r["events"] == sum(r[c] for c in labels) for r in s)
     assert sum(r["events"] for r in s) == q.fraud_report(spark, folder).count()
+
+
+def test_changed_dates_match_date_comparison(spark):
+    from cardledger.plans.queries import compare_report_dates
+    from cardledger.plans.warehouse import changed_dates
+
+    d1, d2 = dt.datetime(2025, 3, 2, 10, 0), dt.datetime(2025, 3, 3, 9, 0)
+    rd, rd2 = dt.date(2025, 3, 31), dt.date(2025, 4, 1)
+    # Made-up rows: an unchanged row (only the report date differs), a copy that
+    # disappears on 03-03, a NULL-holder row gained on 03-04.
+    before = [(d1, "P1", "A B C", "+7", "invalid passport", rd),
+              (d2, "P2", None, None, "different cities", rd),
+              (d2, "P2", None, None, "different cities", rd)]
+    after = [(d1, "P1", "A B C", "+7", "invalid passport", rd2),
+             (d2, "P2", None, None, "different cities", rd2),
+             (dt.datetime(2025, 3, 4, 0, 0), None, None, None, "selection amount", rd2)]
+    b = spark.createDataFrame(before, schemas.REP_FRAUD)
+    a = spark.createDataFrame(after, schemas.REP_FRAUD)
+    got = sorted(r["event_date"] for r in changed_dates(b, a).collect())
+    exp = sorted(r["event_date"] for r in compare_report_dates(b, a).collect())
+    assert got == exp == [dt.date(2025, 3, 3), dt.date(2025, 3, 4)]
