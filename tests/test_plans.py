@@ -31,3 +31,21 @@ def test_fact_scan_prunes_columns(spark):
     plan = _plan(q.unknown_terminal_transactions(spark, data_dir("sf0.001")))
     scans = [line for line in plan.splitlines() if "ReadSchema" in line and "card_txn" in line]
     assert scans and all("oper_type" not in line for line in scans), plan
+
+
+
+def test_time_bound_reaches_fact_scan(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from cardledger.plans.warehouse import _since
+
+    path = str(tmp_path / "facts")
+    spark.sql("SELECT TIMESTAMP_NTZ '2025-03-01 10:00:00' AS trans_date, 'c1' AS card_num"
+              ).write.parquet(path)
+    facts = spark.read.parquet(path)
+    bounded = _since(facts, dt.datetime(2025, 3, 1, 10, 10, 0, 500), F.expr("INTERVAL 20 MINUTES"))
+    pushed = [line for line in _plan(bounded).splitlines() if "PushedFilters" in line]
+    assert any("GreaterThanOrEqual(trans_date" in line for line in pushed), pushed
+    assert bounded.count() == 1
+    assert _since(facts, dt.datetime(2025, 3, 1, 10, 0, 1)).count() == 0
+    assert _since(facts, None).count() == 0
