@@ -237,8 +237,9 @@ class Warehouse:
         label = through
         facts = rebuild.facts.where(F.col("business_date") <= date_literal(through))
         bl = rebuild.blacklist_loads.where(F.col("business_date") <= date_literal(through))
-        for table, df in (("fact_transactions", facts.select(*FACT_COLUMNS)),
-                          ("fact_passport_blacklist", bl)):
+        by_card = facts.select(*FACT_COLUMNS).sortWithinPartitions(
+            "business_date", "card_num", "trans_date")
+        for table, df in (("fact_transactions", by_card), ("fact_passport_blacklist", bl)):
             df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 "business_date").parquet(self.path(table))
             self._mark_partitions(table, "business_date", rebuild.first_day, through)
@@ -277,8 +278,11 @@ class Warehouse:
         parsed = parse_transaction_lines(staged.lines)
         earlier = self.facts(before=day).select("trans_id")
         new = first_deliveries(parsed).join(earlier, "trans_id", "left_anti")
+        # Sorted by card, so each row group covers a narrow card range and a scan for
+        # a few cards' whole history skips the rest (Parquet min/max statistics).
         in_parallel(
-            lambda: self._write(new.select(*[c for c in FACT_COLUMNS if c != "business_date"]),
+            lambda: self._write(new.select(*[c for c in FACT_COLUMNS if c != "business_date"])
+                                .sortWithinPartitions("card_num", "trans_date"),
                                 "fact_transactions", tag),
             lambda: self._write(validate_transactions(staged.lines), "quarantine", tag))
         return self._read_days("fact_transactions", [day], schemas.FACT_TRANSACTIONS)
@@ -460,9 +464,7 @@ class Warehouse:
         """
         ts = F.col("trans_date")
         context = F.expr("INTERVAL 20 MINUTES")
-        since = affected.agg(F.min("from_ts")).first()[0]
-        # The earliest affected time bounds the scan (row groups of older facts are skipped).
-        facts = _since(facts, since, context)
+        facts = _affected_scan(facts, affected, context)
         scoped = facts.join(affected, (F.col("card_num") == F.col("card_key"))
                             & (ts >= F.col("from_ts") - context)).select(*facts.columns)
         return _within(self.report_from_tables(day, report_dt, scoped), affected)
@@ -581,6 +583,40 @@ def _since(facts: DataFrame, since: dt.datetime | None, slack=None) -> DataFrame
     return facts.where(F.col("trans_date") >= (bound if slack is None else bound - slack))
 
 
+# Most cards whose whole history a night recomputes that are named in the scan
+# filter; with more, the scan reads every fact (the join still selects exactly).
+OPEN_CARD_FILTER_LIMIT = 10_000
+
+
+def _affected_scan(facts: DataFrame, affected: DataFrame, slack) -> DataFrame:
+    """Facts the affected cards can need, as a filter Parquet statistics can use.
+
+    Cards affected from a time need facts from their earliest such time (less
+    ``slack``); cards affected from the start of history (first seen tonight) need
+    all their facts, named by card number. Facts are stored sorted by card, so both
+    parts skip most row groups. The filter only narrows the scan: the join with
+    ``affected`` decides which rows are used.
+    """
+    floor = ts_literal(FILE_MARK_START)
+    open_card = F.col("from_ts") <= floor
+    stats = affected.agg(F.min(F.when(~open_card, F.col("from_ts"))).alias("lo"),
+                         F.count(F.when(open_card, 1)).alias("open")).first()
+    if stats["open"] > OPEN_CARD_FILTER_LIMIT:
+        return facts
+    parts = []
+    if stats["lo"] is not None:
+        parts.append(F.col("trans_date") >= ts_literal(stats["lo"].replace(microsecond=0)) - slack)
+    if stats["open"]:
+        cards = [r["card_key"] for r in affected.where(open_card).select("card_key").collect()]
+        parts.append(F.col("card_num").isin(cards))
+    if not parts:
+        return facts.where(F.lit(False))
+    cond = parts[0]
+    for p in parts[1:]:
+        cond = cond | p
+    return facts.where(cond)
+
+
 def _within(rows: DataFrame, affected: DataFrame) -> DataFrame:
     """Report rows of the affected cards at or after each card's ``from_ts``."""
     cond = (F.col("card_num") == F.col("card_key")) & (F.col("event_dt") >= F.col("from_ts"))

@@ -49,3 +49,27 @@ def test_time_bound_reaches_fact_scan(spark, tmp_path):
     assert bounded.count() == 1
     assert _since(facts, dt.datetime(2025, 3, 1, 10, 0, 1)).count() == 0
     assert _since(facts, None).count() == 0
+
+
+def test_first_seen_cards_named_in_fact_scan(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from cardledger.plans.warehouse import _affected_scan
+
+    path = str(tmp_path / "facts")
+    spark.sql("""SELECT * FROM VALUES
+        (TIMESTAMP_NTZ '2025-01-05 08:00:00', 'c1'), (TIMESTAMP_NTZ '2025-03-01 10:00:00', 'c1'),
+        (TIMESTAMP_NTZ '2025-01-05 09:00:00', 'c2'), (TIMESTAMP_NTZ '2025-03-01 11:00:00', 'c2'),
+        (TIMESTAMP_NTZ '2025-01-06 09:00:00', 'c3') AS t(trans_date, card_num)""").write.parquet(path)
+    facts = spark.read.parquet(path)
+    # c1 is first seen (affected from the start of history), c2 from a time, c3 not at all.
+    affected = spark.sql("""SELECT * FROM VALUES
+        ('c1', TIMESTAMP_NTZ '1900-01-01 00:00:00'), ('c2', TIMESTAMP_NTZ '2025-03-01 10:30:00')
+        AS a(card_key, from_ts)""")
+    scan = _affected_scan(facts, affected, F.expr("INTERVAL 20 MINUTES"))
+    pushed = [line for line in _plan(scan).splitlines() if "PushedFilters" in line]
+    assert any("Or(" in line and "card_num" in line for line in pushed), pushed
+    got = sorted((r["card_num"], r["trans_date"].month) for r in scan.collect())
+    assert got == [("c1", 1), ("c1", 3), ("c2", 3)]
+    assert _affected_scan(facts, affected.where(F.lit(False)), F.expr("INTERVAL 20 MINUTES")
+                          ).count() == 0
