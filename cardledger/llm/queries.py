@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import mixing, near_duplicates, packing
+from cardledger.llm import class_model, languages, mixing, near_duplicates, packing, repeated_passages
 from cardledger.llm.tables import saved
 
 
@@ -37,3 +37,28 @@ def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     return (near_duplicates.near_duplicate_groups(docs, shingle=4, percent=80)
             .select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
                     (F.col("id") == F.col("component")).alias("kept")))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's words, those that repeat a passage of an earlier document, and a digest of the rest."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return (repeated_passages.without_repeated_passages(docs, window=13, keep_layout=False)
+            .select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")))
+
+
+def languages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from four fifths of the labelled documents."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    held_out = languages.id_remainder("doc_id") == 0
+    model = languages.fit_languages(docs.filter(~held_out))
+    return (languages.identified_languages(docs.select("doc_id", "text"), model)
+            .select("row.doc_id", "lang_pred", "score").withColumn("held_out", held_out)
+            .select("doc_id", "held_out", "lang_pred", "score"))
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability, learned from four fifths of the documents."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    scores = class_model.document_scores(docs, languages.id_remainder("doc_id") != 1)
+    return (scores.withColumnRenamed("id", "doc_id").withColumn("held_out", languages.id_remainder("doc_id") == 1)
+            .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))

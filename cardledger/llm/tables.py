@@ -11,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cardledger.session import new_workspace
 
@@ -19,9 +19,9 @@ from cardledger.session import new_workspace
 _shipped: set[str] = set()
 
 
-def arrow_map(df: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``df.mapInArrow`` on executors that may not have this package: it is sent to them once."""
-    context = df.sparkSession.sparkContext
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application."""
+    context = spark.sparkContext
     if context.applicationId not in _shipped:
         package = Path(__file__).resolve().parents[1]
         archive = os.path.join(os.path.realpath(tempfile.mkdtemp()), f"{package.name}.zip")
@@ -30,6 +30,11 @@ def arrow_map(df: DataFrame, function: Callable, schema: str) -> DataFrame:
                 z.write(source, source.relative_to(package.parent))
         context.addPyFile(archive)
         _shipped.add(context.applicationId)
+
+
+def arrow_map(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``df.mapInArrow`` for executors that may not have this package."""
+    ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
