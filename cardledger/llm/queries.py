@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import class_model, languages, mixing, near_duplicates, packing, repeated_passages
+from cardledger.llm import (
+    class_model,
+    exact_search,
+    languages,
+    licences,
+    main_text,
+    mixing,
+    near_duplicates,
+    packing,
+    repeated_passages,
+    tree_search,
+)
 from cardledger.llm.tables import saved
 
 
@@ -62,3 +73,26 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     scores = class_model.document_scores(docs, languages.id_remainder("doc_id") != 1)
     return (scores.withColumnRenamed("id", "doc_id").withColumn("held_out", languages.id_remainder("doc_id") == 1)
             .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best partners of every hundredth embedding among all embeddings."""
+    return exact_search.exact_nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("id") % 100 == 0, k=10)
+
+
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty near partners of every twentieth embedding among all embeddings."""
+    return tree_search.tree_nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("id") % 20 == 0, k=20)
+
+
+def main_texts_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's article without the page furniture around it."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
+    return (main_text.page_texts(pages)
+            .select("row.page_id", "row.url", "text", F.char_length("text").cast("long").alias("n_chars")))
+
+
+def licences_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices found in each document."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return licences.licence_notices(docs).withColumnRenamed("id", "doc_id")
