@@ -30,15 +30,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every round each id takes the smallest name among its neighbours' and then its
     name's own name, so names travel fast along chains. Rounds go through saved tables.
     """
-    edges = saved(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    names = saved(edges.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.min("a")).alias("component")), "components")
+    edges = saved(links.select("a", "b").union(links.select("b", "a")).distinct(), "links", narrow=True)
+    names = saved(edges.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.min("a")).alias("component")), "components", narrow=True)
     while True:
         near = (edges.join(names.withColumnRenamed("id", "b"), "b")
                 .groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near")))
         offered = names.join(near, "id").select("id", "component", F.least("component", "near").alias("next"))
         further = names.select(F.col("id").alias("next"), F.col("component").alias("beyond"))
         renamed = saved(offered.join(further, "next")
-                        .select("id", F.least("next", "beyond").alias("name"), "component"), "components")
+                        .select("id", F.least("next", "beyond").alias("name"), "component"), "components", narrow=True)
         names = renamed.select("id", F.col("name").alias("component"))
         if renamed.filter("name <> component").isEmpty():
             return names

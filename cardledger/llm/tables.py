@@ -38,13 +38,17 @@ def arrow_map(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
+def saved(df: DataFrame, purpose: str, narrow: bool = False) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and return the table read back.
 
     It cuts the lineage, and a lost executor costs no recomputation of what is saved.
-    The folder is unique to this call and may be removed when the job has ended.
+    The folder is unique to this call and may be removed when the job has ended. Tables
+    of a few numbers a row are ``narrow``: they are written in three files per core at
+    most, since many tiny files cost more than the rows in them.
     """
     path = new_workspace(df.sparkSession, purpose)
+    if narrow:
+        df = df.coalesce(3 * df.sparkSession.sparkContext.defaultParallelism)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
