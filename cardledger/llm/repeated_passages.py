@@ -77,13 +77,13 @@ def _unpacked(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _to_compare(doc: np.ndarray, value: np.ndarray, buckets: int, smaller: bool, narrow: bool) -> list[pa.RecordBatch]:
-    """What a batch sends on: each value once, by bucket; and matches found here, in buckets below 0."""
+    """What a batch sends on: each value once, by bucket; and all matches found here, in one bucket below 0."""
     order, first, match = _matches(doc, value, smaller)
     doc, value = doc[order], value[order]
     bucket = (value % np.uint64(buckets)).astype(np.int64)
     sent = (value >> np.uint64(32)).astype(np.uint32) if narrow else value
     return [_packed(doc[first], sent[first], bucket[first], "bucket"),
-            _packed(doc[match], sent[match], -1 - bucket[match], "bucket")]
+            _packed(doc[match], sent[match], np.full(match.sum(), -1 - bucket[:1].sum()), "bucket")]
 
 
 def _matching(sent: DataFrame, parts: int, smaller: bool, kind: type) -> DataFrame:
@@ -172,7 +172,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "
         raise ValueError(f"a window needs {2 * ANCHOR - 1} words at least")
     spark = docs.sparkSession
     ship_package(spark)
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (id_col, text_col)]
     rest = F.struct(*others) if others else F.struct(F.lit(None).cast("int").alias("none"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
