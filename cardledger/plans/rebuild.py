@@ -56,13 +56,17 @@ class SpanRebuild:
     # ----------------------------------------------------------------- inputs
     @cached_property
     def lines(self) -> DataFrame:
-        """Parsed transaction lines of the span's files (repeats kept)."""
+        """Parsed transaction lines of the span's files (repeats kept).
+
+        Lines of a file whose name carries no day are kept; they belong to no night.
+        """
         lines = parse_transaction_lines(self.tables.transactions)
-        return lines.where(F.col("business_date") <= date_literal(self.last_day))
+        day = F.col("business_date")
+        return lines.where(day.isNull() | (day <= date_literal(self.last_day)))
 
     @cached_property
     def facts(self) -> DataFrame:
-        return transaction_facts(self.lines)
+        return transaction_facts(self.lines.where(F.col("business_date").isNotNull()))
 
     def run_index(self, day: dt.date) -> int:
         return (day - self.first_day).days + 1

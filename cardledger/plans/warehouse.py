@@ -171,6 +171,10 @@ class Warehouse:
         days = self.committed_days()
         return days[-1] if days else None
 
+    def report_written(self, day: dt.date) -> bool:
+        tag = f"as_of={day.isoformat()}"
+        return all(self._committed(self.path(t, tag)) for t in ("rep_fraud", "rep_fraud_dates"))
+
     def marks(self, as_of: dt.date) -> dict[str, dt.datetime | None]:
         rows = self.marks_table(as_of).collect()
         return {r["source"]: r["last_update_dt"] for r in rows}
@@ -321,7 +325,7 @@ class Warehouse:
                 F.max(F.struct(*TERMINAL_ATTRS)).alias("_a")).select(
                 TERMINAL_KEY, *[F.col(f"_a.{a}").alias(a) for a in TERMINAL_ATTRS])
             if not allow_empty_snapshot and snapshot.isEmpty():
-                raise ValueError(f"the terminal file of {day} lists no terminal")
+                snapshot = None  # a file without lines says nothing about terminals, like a missing one
         hist = apply_terminal_snapshot(self.history("terminals", prev), snapshot, day,
                                        track_terminal_changes)
         writes.append(lambda: self._write(hist, "dim_terminals", tag))
@@ -583,38 +587,19 @@ def _since(facts: DataFrame, since: dt.datetime | None, slack=None) -> DataFrame
     return facts.where(F.col("trans_date") >= (bound if slack is None else bound - slack))
 
 
-# Most cards whose whole history a night recomputes that are named in the scan
-# filter; with more, the scan reads every fact (the join still selects exactly).
-OPEN_CARD_FILTER_LIMIT = 10_000
-
-
 def _affected_scan(facts: DataFrame, affected: DataFrame, slack) -> DataFrame:
-    """Facts the affected cards can need, as a filter Parquet statistics can use.
+    """Facts of the affected cards from each card's ``from_ts``, less ``slack``.
 
-    Cards affected from a time need facts from their earliest such time (less
-    ``slack``); cards affected from the start of history (first seen tonight) need
-    all their facts, named by card number. Facts are stored sorted by card, so both
-    parts skip most row groups. The filter only narrows the scan: the join with
-    ``affected`` decides which rows are used.
+    The earliest such time is also a literal filter, so that Parquet statistics can
+    skip older row groups. A card first seen tonight is affected from the start of
+    history and needs all its facts.
     """
-    floor = ts_literal(FILE_MARK_START)
-    open_card = F.col("from_ts") <= floor
-    stats = affected.agg(F.min(F.when(~open_card, F.col("from_ts"))).alias("lo"),
-                         F.count(F.when(open_card, 1)).alias("open")).first()
-    if stats["open"] > OPEN_CARD_FILTER_LIMIT:
-        return facts
-    parts = []
-    if stats["lo"] is not None:
-        parts.append(F.col("trans_date") >= ts_literal(stats["lo"].replace(microsecond=0)) - slack)
-    if stats["open"]:
-        cards = [r["card_key"] for r in affected.where(open_card).select("card_key").collect()]
-        parts.append(F.col("card_num").isin(cards))
-    if not parts:
+    earliest = affected.agg(F.min("from_ts")).first()[0]
+    if earliest is None:
         return facts.where(F.lit(False))
-    cond = parts[0]
-    for p in parts[1:]:
-        cond = cond | p
-    return facts.where(cond)
+    recent = facts.where(F.col("trans_date") >= ts_literal(earliest.replace(microsecond=0)) - slack)
+    return recent.join(affected, (F.col("card_num") == F.col("card_key"))
+                       & (F.col("trans_date") >= F.col("from_ts") - slack), "left_semi")
 
 
 def _within(rows: DataFrame, affected: DataFrame) -> DataFrame:
@@ -656,6 +641,8 @@ def backfill(wh: Warehouse, tables: DropTables, first_day: dt.date, last_day: dt
         wh.bootstrap(tables, first_day)
         last = bootstrap_label(first_day)
     day = max(first_day, last + dt.timedelta(days=1))
+    if last >= first_day and not wh.report_written(last):
+        day = last  # that night stopped between its marks and its report
     while day <= last_day:
         wh.daily_run(night_inputs_from_tables(tables, day), day, report_dt)
         day += dt.timedelta(days=1)

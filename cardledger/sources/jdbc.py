@@ -23,14 +23,16 @@ def read_table(spark: SparkSession, url: str, table: str, properties: dict[str,
     return spark.read.jdbc(url, table, properties=props)
 
 
-def key_slices(column: str, slices: int) -> list[str]:
+def key_slices(column: str, slices: int, key_length: int = 20) -> list[str]:
     """Predicates splitting a text key into ``slices`` disjoint, covering slices.
 
-    Each row falls in exactly one slice (NULL keys in the last), so a parallel read
-    returns every row once.
+    The slice comes from a weighted sum of the trimmed key's first ``key_length``
+    characters, so keys of equal length and ending spread evenly. Each row falls in
+    exactly one slice (NULL keys in the last), so a parallel read returns every row once.
     """
-    preds = [f"MOD(ABS(LENGTH({column}) * 31 + ASCII(SUBSTR({column}, LENGTH({column}), 1))), "
-             f"{slices}) = {i}" for i in range(slices)]
+    terms = " + ".join(f"COALESCE(ASCII(SUBSTR(TRIM({column}), {i}, 1)), 0) * {31 ** (i % 4) + i}"
+                       for i in range(1, key_length + 1))
+    preds = [f"MOD({terms}, {slices}) = {i}" for i in range(slices)]
     preds[-1] = f"({preds[-1]}) OR {column} IS NULL"
     return preds
 

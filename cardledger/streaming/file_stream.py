@@ -48,12 +48,14 @@ class NightlyFromDrops:
     """
 
     def __init__(self, warehouse: Warehouse, sources_at: Callable[[dt.date], dict[str, DataFrame]],
-                 report_dt: dt.date, first_day: dt.date, run_report: bool = True):
+                 report_dt: dt.date, first_day: dt.date, run_report: bool = True,
+                 archive: str | None = None):
         self.wh = warehouse
         self.sources_at = sources_at
         self.report_dt = report_dt
         self.first_day = first_day
         self.run_report = run_report
+        self.archive = archive
 
     def _night(self, day: dt.date, files: dict[str, list[str]]) -> None:
         spark = self.wh.spark
@@ -74,16 +76,19 @@ class NightlyFromDrops:
         spark = batch.sparkSession
         paths = sorted(r["path"] for r in batch.select("path").collect())
         by_day: dict[dt.date, dict[str, list[str]]] = {}
+        rejected: list[str] = []
         for p in paths:
             name = p.rsplit("/", 1)[-1]
             kind = _kind(name)
             day = _file_day(name)
             if kind is None or day is None:
+                rejected.append(p)
                 continue
             by_day.setdefault(day, {}).setdefault(kind, []).append(p)
+        if by_day or rejected:
+            self._record(spark, by_day, rejected, batch_id)
         if not by_day:
             return
-        self._record(spark, by_day, batch_id)
         if self.wh.last_committed() is None:
             label = bootstrap_label(self.first_day)
             self.wh.bootstrap_states(self.sources_at(label), self.first_day)
@@ -92,17 +97,28 @@ class NightlyFromDrops:
         end = max(max(by_day), last)
         day = max(start, self.first_day)
         while day <= end:
-            self._night(day, self._files_of(day, by_day))
+            self._night(day, self._files_of(day))
             day += dt.timedelta(days=1)
 
-    def _files_of(self, day: dt.date, by_day: dict) -> dict[str, list[str]]:
-        """This batch's files for ``day``, else those recorded by earlier batches."""
-        if day in by_day:
-            return by_day[day]
-        return self.wh.consumed_paths(day)
+    def _files_of(self, day: dt.date) -> dict[str, list[str]]:
+        """All files of ``day`` that this and earlier batches brought, where they are now."""
+        return {kind: sorted({self._current(p) for p in paths})
+                for kind, paths in self.wh.consumed_paths(day).items()}
 
-    def _record(self, spark: SparkSession, by_day: dict, batch_id: int) -> None:
+    def _current(self, path: str) -> str:
+        """The file's place in the drop folder, or in the archive once it was moved there."""
+        from urllib.parse import urlparse
+
+        fs, p = self.wh._fs(path)
+        if self.archive is None or fs.exists(p):
+            return path
+        return self.archive.rstrip("/") + urlparse(path).path
+
+    def _record(self, spark: SparkSession, by_day: dict, rejected: list[str], batch_id: int) -> None:
+        """List the batch's files; those whose name carries no day are of kind ``rejected``."""
         rows = None
+        if rejected:
+            rows = spark.createDataFrame([(p.rsplit("/", 1)[-1], "rejected", None, 0, p) for p in rejected], CONSUMED)
         for day, kinds in by_day.items():
             for kind, ps in kinds.items():
                 counts = read_kind(spark, kind, ps).groupBy("file_name").agg(
@@ -121,7 +137,10 @@ def _file_day(name: str) -> dt.date | None:
     import re
 
     m = re.search(r"([0-9]{8})", name)
-    return dt.datetime.strptime(m.group(1), "%Y%m%d").date() if m else None
+    try:
+        return dt.datetime.strptime(m.group(1), "%Y%m%d").date() if m else None
+    except ValueError:  # eight digits that are no date
+        return None
 
 
 def start_drop_stream(spark: SparkSession, drop_folder: str, checkpoint: str, archive: str,
@@ -133,6 +152,7 @@ def start_drop_stream(spark: SparkSession, drop_folder: str, checkpoint: str, ar
               .option("cleanSource", "archive").option("sourceArchiveDir", archive))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    handler.archive = archive
     files = reader.load(drop_folder).select("path")
     writer = files.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

@@ -51,7 +51,7 @@ def test_time_bound_reaches_fact_scan(spark, tmp_path):
     assert _since(facts, None).count() == 0
 
 
-def test_first_seen_cards_named_in_fact_scan(spark, tmp_path):
+def test_fact_scan_selects_affected_cards(spark, tmp_path):
     from pyspark.sql import functions as F
 
     from cardledger.plans.warehouse import _affected_scan
@@ -67,9 +67,11 @@ def test_first_seen_cards_named_in_fact_scan(spark, tmp_path):
         ('c1', TIMESTAMP_NTZ '1900-01-01 00:00:00'), ('c2', TIMESTAMP_NTZ '2025-03-01 10:30:00')
         AS a(card_key, from_ts)""")
     scan = _affected_scan(facts, affected, F.expr("INTERVAL 20 MINUTES"))
-    pushed = [line for line in _plan(scan).splitlines() if "PushedFilters" in line]
-    assert any("Or(" in line and "card_num" in line for line in pushed), pushed
     got = sorted((r["card_num"], r["trans_date"].month) for r in scan.collect())
     assert got == [("c1", 1), ("c1", 3), ("c2", 3)]
+    later = _affected_scan(facts, affected.where("card_key = 'c2'"), F.expr("INTERVAL 20 MINUTES"))
+    pushed = [line for line in _plan(later).splitlines() if "PushedFilters" in line]
+    assert any("GreaterThanOrEqual(trans_date" in line for line in pushed), pushed
+    assert [r["card_num"] for r in later.collect()] == ["c2"]
     assert _affected_scan(facts, affected.where(F.lit(False)), F.expr("INTERVAL 20 MINUTES")
                           ).count() == 0
