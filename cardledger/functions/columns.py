@@ -32,7 +32,7 @@ def ts_literal(value: dt.datetime | dt.date | str) -> Column:
         value = dt.datetime.fromisoformat(value)
     if not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
-    return F.expr(f"TIMESTAMP_NTZ '{value:%Y-%m-%d %H:%M:%S}'")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
 
 
 def date_literal(value: dt.date | str) -> Column:

@@ -10,8 +10,9 @@ Two ways to the same table:
 * ``rebuild_*`` derives the history after a whole span of nightly runs in one pass
   over the change log (one shuffle by key, windows, no per-day loop). It is what a
   backfill, an audit or a disaster recovery runs.
-* ``apply_*`` is the nightly incremental step: previous history plus one night's
-  delta gives the next history. Only the touched keys are re-windowed.
+* ``dimension_changes`` and ``terminal_changes`` give the rows one night adds, and
+  ``merge_versions`` adds them to the previous history. Only the touched keys are
+  re-windowed.
 
 Rules shared by both: a source row whose change time is after the high-water mark
 becomes a new version from that change time; a key whose latest version is live
@@ -232,9 +233,9 @@ def rebuild_terminal_history(snaps: DataFrame, first_day: dt.date, last_day: dt.
 # --------------------------------------------------------------------------------------
 
 
-def latest_versions(hist: DataFrame, key: str) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(F.col("effective_from").desc())
-    return hist.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+def latest_versions(hist: DataFrame) -> DataFrame:
+    """Each key's last version: the only one that ``with_effective_to`` leaves open."""
+    return hist.where(F.col("effective_to") == ts_literal(OPEN_END))
 
 
 def _tombstones(latest_live: DataFrame, key: str, attrs: tuple[str, ...], day: dt.date) -> DataFrame:
@@ -250,12 +251,13 @@ def _tombstones(latest_live: DataFrame, key: str, attrs: tuple[str, ...], day: d
 def merge_versions(prev: DataFrame, added: DataFrame, key: str, attrs: tuple[str, ...]) -> DataFrame:
     """Union new rows into a history and re-window only the keys they touch.
 
-    Untouched keys pass through unchanged (``left_anti``); AQE broadcasts the touched
-    key set when the night's delta is small, so the bulk of the history is not
-    shuffled. A new row replaces an existing row with the same key and start.
+    Untouched keys pass through unchanged (``left_anti``). With ``added`` read from a
+    written table, Spark knows its size and broadcasts it when it is small, so the
+    bulk of the history is not shuffled. A new row replaces an existing row with the
+    same key and start.
     """
     cols = [key, *attrs, "effective_from", "effective_to", "deleted_flg", RUN_DATE]
-    touched = added.select(key).distinct()
+    touched = added.select(key)
     untouched = prev.join(touched, key, "left_anti").select(*cols)
     kept = (
         prev.join(touched, key, "left_semi")
@@ -266,14 +268,12 @@ def merge_versions(prev: DataFrame, added: DataFrame, key: str, attrs: tuple[str
     return untouched.unionByName(redone)
 
 
-def apply_dimension_changes(prev: DataFrame, state: DataFrame, dim: Dimension, day: dt.date,
-                            mark: dt.datetime | None, inclusive: bool = False
-                            ) -> tuple[DataFrame, DataFrame]:
-    """One night of a card, account or holder history.
+def dimension_changes(prev: DataFrame, state: DataFrame, dim: Dimension, day: dt.date,
+                      mark: dt.datetime | None, inclusive: bool = False) -> DataFrame:
+    """The rows one night adds to a card, account or holder history.
 
     ``state`` is the source as read that night (``source_state``); rows changed after
     ``mark`` become versions, and live keys missing from ``state`` get tombstones.
-    Returns the new history and the staged rows (for counts and the next mark).
     """
     staged = state
     if mark is not None:
@@ -286,23 +286,19 @@ def apply_dimension_changes(prev: DataFrame, state: DataFrame, dim: Dimension, d
         date_literal(day).alias(RUN_DATE),
     )
     live = state.select(F.col(dim.key).alias(dim.out_key))
-    latest_live = latest_versions(prev, dim.out_key).where(F.col("deleted_flg") == 0)
+    latest_live = latest_versions(prev).where(F.col("deleted_flg") == 0)
     vanished = latest_live.join(live, dim.out_key, "left_anti")
-    added = versions.unionByName(_tombstones(vanished, dim.out_key, dim.out_attrs, day))
-    return merge_versions(prev, added, dim.out_key, dim.out_attrs), staged
+    return versions.unionByName(_tombstones(vanished, dim.out_key, dim.out_attrs, day))
 
 
-def apply_terminal_snapshot(prev: DataFrame, snapshot: DataFrame | None, day: dt.date,
-                            track_changes: bool = True) -> DataFrame:
-    """One night of the terminal history from the day's full snapshot.
+def terminal_changes(prev: DataFrame, snapshot: DataFrame, day: dt.date,
+                     track_changes: bool = True) -> DataFrame:
+    """The rows one night adds to the terminal history, from the day's full snapshot.
 
-    ``snapshot`` has one row per terminal (``terminal_snapshots`` of that day). A
-    missing file (``None``) changes nothing, deletions included.
+    ``snapshot`` has one row per terminal (``terminal_snapshots`` of that day).
     """
-    if snapshot is None:
-        return prev
     key, attrs = TERMINAL_KEY, TERMINAL_ATTRS
-    latest = latest_versions(prev, key)
+    latest = latest_versions(prev)
     snap = snapshot.select(key, *attrs)
     lat = latest.select(key, *[F.col(a).alias(f"_l_{a}") for a in attrs],
                         F.col("deleted_flg").alias("_l_del"))
@@ -319,5 +315,4 @@ def apply_terminal_snapshot(prev: DataFrame, snapshot: DataFrame | None, day: dt
         F.lit(0).alias("deleted_flg"), date_literal(day).alias(RUN_DATE),
     )
     vanished = latest.where(F.col("deleted_flg") == 0).join(snap.select(key), key, "left_anti")
-    added = versions.unionByName(_tombstones(vanished, key, attrs, day))
-    return merge_versions(prev, added, key, attrs)
+    return versions.unionByName(_tombstones(vanished, key, attrs, day))

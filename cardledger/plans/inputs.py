@@ -39,19 +39,34 @@ def load_tables(spark: SparkSession, folder: str) -> DropTables:
                       t("bank_accounts"), t("bank_clients"))
 
 
+def files_by_day(tables: DropTables) -> dict[dt.date, list[str]]:
+    """Names of the drop files of each business day (a few per day go to the driver)."""
+    rows = _file_names(tables).select(
+        "file_name", business_date_of_file("file_name").alias("day")).where("day IS NOT NULL").collect()
+    out: dict[dt.date, list[str]] = {}
+    for r in rows:
+        out.setdefault(r["day"], []).append(r["file_name"])
+    return out
+
+
 def business_span(tables: DropTables) -> tuple[dt.date, dt.date]:
     """First and last business day named by any drop file (two scalars to the driver)."""
-    names = (
-        tables.transactions.select("file_name")
-        .unionByName(tables.terminals.select("file_name"))
-        .unionByName(tables.blacklist.select("file_name"))
-    )
-    row = names.select(business_date_of_file("file_name").alias("d")).agg(
+    row = _file_names(tables).select(business_date_of_file("file_name").alias("d")).agg(
         F.min("d").alias("lo"), F.max("d").alias("hi")).first()
     if row is None or row["lo"] is None:
         raise ValueError("no drop file names a business day")
     return row["lo"], row["hi"]
 
 
+def _file_names(tables: DropTables) -> DataFrame:
+    # Distinct before the day is read from a name: one match per file, not per line.
+    return (
+        tables.transactions.select("file_name")
+        .unionByName(tables.terminals.select("file_name"))
+        .unionByName(tables.blacklist.select("file_name"))
+        .distinct()
+    )
+
+
 def days_between(first_day: dt.date, last_day: dt.date) -> list[dt.date]:
     return [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]

@@ -6,6 +6,7 @@ Layout under ``root`` (Parquet everywhere; every run writes only its own paths):
 * ``fact_passport_blacklist/business_date=D`` blacklist listings loaded on day D
 * ``quarantine/business_date=D``              lines of day D that fail validation
 * ``staging/<source>/as_of=D``                the night's frozen inputs
+* ``staging/new_<source>/as_of=D``            versions and tombstones night D added
 * ``dim_<name>/as_of=D``                      each history as it stood after night D
 * ``rep_fraud/as_of=D/event_date=E``          report rows of date E written by night D
 * ``rep_fraud_dates/as_of=D``                 the event dates night D (re)wrote
@@ -20,22 +21,23 @@ The current report of a date is the one written by the latest night that listed
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.functions import FILE_MARK_START, date_literal, ts_literal
+from cardledger.functions import FILE_MARK_START, business_date_of_file, date_literal, ts_literal
 from cardledger.operators import fraud
 from cardledger.operators.history import (
-    RUN_DATE, TERMINAL_KEY, apply_dimension_changes, apply_terminal_snapshot, bootstrap_label,
-    midnight,
+    RUN_DATE, TERMINAL_ATTRS, TERMINAL_KEY, bootstrap_label, dimension_changes, merge_versions,
+    midnight, terminal_changes,
 )
-from cardledger.operators.source_state import CHANGE_DT, DIMENSIONS, end_of_day, source_state
+from cardledger.operators.source_state import DIMENSIONS, end_of_day, source_state
 from cardledger.operators.transactions import (
     FACT_COLUMNS, first_deliveries, parse_transaction_lines, validate_transactions,
 )
-from cardledger.plans.inputs import DropTables
+from cardledger.plans.inputs import DropTables, days_between, files_by_day
 from cardledger import schemas
 
 REPORT_DATES = schemas.struct(("event_date", schemas.D), ("as_of", schemas.D))
@@ -53,7 +55,7 @@ REPORT_TABLES = ("fact_transactions", "fact_passport_blacklist", "dim_cards", "d
 class NightInputs:
     """What one night reads: the day's drops and the operational tables' state.
 
-    ``terminals`` / ``blacklist`` are ``None`` when the day has no such file.
+    ``terminals`` / ``blacklist`` are ``None``, or empty, when the day has no such file.
     ``sources`` maps cards/accounts/clients to the table as read that night
     (key, attributes, create_dt, update_dt).
     """
@@ -64,18 +66,20 @@ class NightInputs:
     sources: dict[str, DataFrame]
 
 
-def night_inputs_from_tables(tables: DropTables, day: dt.date) -> NightInputs:
-    """The inputs of night ``day`` from table-form drops and change logs."""
-    from cardledger.functions import business_date_of_file
+def night_inputs_from_tables(tables: DropTables, day: dt.date,
+                             files: dict[dt.date, list[str]] | None = None) -> NightInputs:
+    """The inputs of night ``day`` from table-form drops and change logs.
 
-    is_day = business_date_of_file("file_name") == date_literal(day)
-    terms = tables.terminals.where(is_day)
-    bl = tables.blacklist.where(is_day)
+    With ``files`` (``files_by_day``) the day's lines are selected by exact file name,
+    which Parquet statistics can use; without it, by the day in each line's file name.
+    """
+    is_day = (business_date_of_file("file_name") == date_literal(day) if files is None
+              else F.col("file_name").isin(files.get(day, [])))
     logs = {"cards": tables.cards, "accounts": tables.accounts, "clients": tables.clients}
     return NightInputs(
         lines=tables.transactions.where(is_day),
-        terminals=None if terms.isEmpty() else terms,
-        blacklist=None if bl.isEmpty() else bl,
+        terminals=tables.terminals.where(is_day),
+        blacklist=tables.blacklist.where(is_day),
         sources={d.source: source_state(logs[d.source], d, end_of_day(day)) for d in DIMENSIONS},
     )
 
@@ -200,9 +204,13 @@ class Warehouse:
         return self._read_days("fact_passport_blacklist", days, schemas.FACT_BLACKLIST_LOADED)
 
     def _write_marks(self, day: dt.date, marks: dict[str, dt.datetime | None]) -> None:
-        rows = [(s, marks.get(s)) for s in MARK_SOURCES]
-        df = self.spark.createDataFrame(rows, schemas.WATERMARKS).coalesce(1)
-        self._write(df, "watermarks", f"as_of={day.isoformat()}")
+        rows = [F.struct(F.lit(s).alias("source"), _ts_or_null(marks.get(s)).alias("last_update_dt"))
+                for s in MARK_SOURCES]
+        self._write(self._literal_rows(rows), "watermarks", f"as_of={day.isoformat()}")
+
+    def _literal_rows(self, rows: list[Column]) -> DataFrame:
+        """A table of a few literal structs, in one partition."""
+        return self.spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
 
     # -------------------------------------------------------------------- bootstrap
     def bootstrap(self, tables: DropTables, first_day: dt.date) -> DataFrame:
@@ -220,11 +228,9 @@ class Warehouse:
         label = bootstrap_label(first_day)
         marks: dict[str, dt.datetime | None] = {}
         for d in DIMENSIONS:
-            state = states[d.source]
             empty = self.spark.createDataFrame([], _hist_schema(HISTORY_TABLES[d.source]))
-            hist, staged = apply_dimension_changes(empty, state, d, label, None)
-            self._write(hist, HISTORY_TABLES[d.source], f"as_of={label.isoformat()}")
-            marks[d.source] = staged.agg(F.max(CHANGE_DT)).first()[0]
+            added = dimension_changes(empty, states[d.source], d, label, None)
+            marks[d.source] = self._add_versions(d.source, empty, added, d.out_key, d.out_attrs, label)
         empty_t = self.spark.createDataFrame([], _hist_schema("dim_terminals"))
         self._write(empty_t, "dim_terminals", f"as_of={label.isoformat()}")
         marks["blacklist"] = FILE_MARK_START
@@ -281,7 +287,10 @@ class Warehouse:
         tag = f"business_date={day.isoformat()}"
         parsed = parse_transaction_lines(staged.lines)
         earlier = self.facts(before=day).select("trans_id")
-        new = first_deliveries(parsed).join(earlier, "trans_id", "left_anti")
+        # Narrowed to tonight's ids first, so the ids of all earlier facts are not shuffled
+        # while tonight's lines are few enough to broadcast.
+        repeated = earlier.join(parsed.select("trans_id"), "trans_id", "left_semi")
+        new = first_deliveries(parsed).join(repeated, "trans_id", "left_anti")
         # Sorted by card, so each row group covers a narrow card range and a scan for
         # a few cards' whole history skips the rest (Parquet min/max statistics).
         in_parallel(
@@ -308,29 +317,35 @@ class Warehouse:
                          marks: dict[str, dt.datetime | None], track_terminal_changes: bool = True,
                          allow_empty_snapshot: bool = False) -> dict[str, dt.datetime | None]:
         """Write the four histories after night ``day``; return the dimension marks."""
+        def dimension(d):
+            hist = self.history(d.source, prev)
+            added = dimension_changes(hist, staged.sources[d.source], d, day, marks.get(d.source))
+            return self._add_versions(d.source, hist, added, d.out_key, d.out_attrs, day)
+
+        def terminals():
+            hist = self.history("terminals", prev)
+            # A file without lines says nothing about terminals, like a missing one.
+            if staged.terminals is None or (not allow_empty_snapshot and staged.terminals.isEmpty()):
+                added = hist.drop("effective_to").where(F.lit(False))
+            else:
+                snapshot = staged.terminals.groupBy(TERMINAL_KEY).agg(
+                    F.max(F.struct(*TERMINAL_ATTRS)).alias("_a")).select(TERMINAL_KEY, "_a.*")
+                added = terminal_changes(hist, snapshot, day, track_terminal_changes)
+            self._add_versions("terminals", hist, added, TERMINAL_KEY, TERMINAL_ATTRS, day)
+
+        found = in_parallel(*[lambda d=d: dimension(d) for d in DIMENSIONS], terminals)
+        return {d.source: _advance(marks.get(d.source), m) for d, m in zip(DIMENSIONS, found)}
+
+    def _add_versions(self, source: str, prev: DataFrame, added: DataFrame, key: str,
+                      attrs: tuple[str, ...], day: dt.date) -> dt.datetime | None:
+        """Write the rows a night adds to a history, then the history with them.
+
+        Returns the latest change among the added versions (tombstones aside).
+        """
         tag = f"as_of={day.isoformat()}"
-        maxima = None
-        writes = []
-        for d in DIMENSIONS:
-            hist, stg = apply_dimension_changes(self.history(d.source, prev), staged.sources[d.source],
-                                                d, day, marks.get(d.source))
-            writes.append(lambda hist=hist, d=d: self._write(hist, HISTORY_TABLES[d.source], tag))
-            m = stg.agg(F.max(CHANGE_DT).alias("m")).select(F.lit(d.source).alias("source"), "m")
-            maxima = m if maxima is None else maxima.unionByName(m)
-        snapshot = None
-        if staged.terminals is not None:
-            from cardledger.operators.history import TERMINAL_ATTRS
-
-            snapshot = staged.terminals.groupBy(TERMINAL_KEY).agg(
-                F.max(F.struct(*TERMINAL_ATTRS)).alias("_a")).select(
-                TERMINAL_KEY, *[F.col(f"_a.{a}").alias(a) for a in TERMINAL_ATTRS])
-            if not allow_empty_snapshot and snapshot.isEmpty():
-                snapshot = None  # a file without lines says nothing about terminals, like a missing one
-        hist = apply_terminal_snapshot(self.history("terminals", prev), snapshot, day,
-                                       track_terminal_changes)
-        writes.append(lambda: self._write(hist, "dim_terminals", tag))
-        found = in_parallel(lambda: {r["source"]: r["m"] for r in maxima.collect()}, *writes)[0]
-        return {d.source: _advance(marks.get(d.source), found.get(d.source)) for d in DIMENSIONS}
+        added = self._write_read(added, "staging", f"new_{source}", tag)
+        self._write(merge_versions(prev, added, key, attrs), HISTORY_TABLES[source], tag)
+        return added.where(F.col("deleted_flg") == 0).agg(F.max("effective_from")).first()[0]
 
     def daily_load(self, inputs: NightInputs, day: dt.date) -> DataFrame:
         """The whole night: stage, facts, histories with deletions, then marks.
@@ -362,9 +377,9 @@ class Warehouse:
         with_date = rows.select(*STORED_REPORT.fieldNames()).withColumn(
             "event_date", F.to_date("event_dt"))
         if dates is not None:
-            listed = self.spark.createDataFrame([(d,) for d in dates], "event_date date")
+            listed = self._literal_rows([F.struct(date_literal(d).alias("event_date")) for d in dates])
             in_parallel(lambda: self._write(with_date, "rep_fraud", tag, partition_by="event_date"),
-                        lambda: self._write(listed.coalesce(1), "rep_fraud_dates", tag))
+                        lambda: self._write(listed, "rep_fraud_dates", tag))
             return
         # Dates listed from the written partitions, so the rows are computed once.
         self._write(with_date, "rep_fraud", tag, partition_by="event_date")
@@ -401,7 +416,10 @@ class Warehouse:
         first version also covers earlier facts.
         """
         def changes(source: str, key: str) -> DataFrame:
-            h = self.history(source, day)
+            # The night's own rows name the changed keys; only their versions are grouped.
+            added = self._read("staging", f"new_{source}", f"as_of={day.isoformat()}",
+                               schema=_hist_schema(HISTORY_TABLES[source]))
+            h = self.history(source, day).join(added.select(key), key, "left_semi")
             return h.groupBy(F.col(key).alias("k")).agg(
                 F.min(F.when(F.col(RUN_DATE) == date_literal(day), F.col("effective_from"))).alias("s"),
                 F.min(RUN_DATE).alias("_first_run"),
@@ -410,9 +428,9 @@ class Warehouse:
                     F.col("s")).alias("start"))
 
         cards_h = self.history("cards", day).select(F.rtrim("card_num").alias("card_key"),
-                                                    "account_num").distinct()
-        accts_h = self.history("accounts", day).select("account_num", "client").distinct()
-        clients_h = self.history("clients", day).select("client_id", "passport_num").distinct()
+                                                    "account_num")
+        accts_h = self.history("accounts", day).select("account_num", "client")
+        clients_h = self.history("clients", day).select("client_id", "passport_num")
         card_keys = changes("cards", "card_num").select(F.rtrim("k").alias("card_key"), "start")
         acct = changes("accounts", "account_num").join(
             cards_h, F.col("k") == F.col("account_num")).select("card_key", "start")
@@ -466,11 +484,7 @@ class Warehouse:
         Transactions from twenty minutes earlier are read as rule context; the rows
         themselves equal those of a full report.
         """
-        ts = F.col("trans_date")
-        context = F.expr("INTERVAL 20 MINUTES")
-        facts = _affected_scan(facts, affected, context)
-        scoped = facts.join(affected, (F.col("card_num") == F.col("card_key"))
-                            & (ts >= F.col("from_ts") - context)).select(*facts.columns)
+        scoped = _affected_scan(facts, affected, F.expr("INTERVAL 20 MINUTES"))
         return _within(self.report_from_tables(day, report_dt, scoped), affected)
 
     def report_from_tables(self, day: dt.date, report_dt: dt.date,
@@ -615,8 +629,6 @@ def in_parallel(*tasks):
     submitting them together keeps the cluster busy instead of paying each job's
     scheduling and commit latency in turn.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     if len(tasks) <= 1:
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=min(8, len(tasks))) as pool:
@@ -624,6 +636,10 @@ def in_parallel(*tasks):
         return [f.result() for f in futures]
 
 
+def _ts_or_null(value: dt.datetime | None) -> Column:
+    return F.lit(None).cast("timestamp_ntz") if value is None else ts_literal(value)
+
+
 def _advance(old: dt.datetime | None, new: dt.datetime | None) -> dt.datetime | None:
     """A mark never moves back, and an empty batch leaves it unchanged."""
     if new is None:
@@ -635,16 +651,17 @@ def _advance(old: dt.datetime | None, new: dt.datetime | None) -> dt.datetime |
 
 def backfill(wh: Warehouse, tables: DropTables, first_day: dt.date, last_day: dt.date,
              report_dt: dt.date) -> DataFrame:
-    """Bootstrap, then every night of the span in order; resumes after the last commit."""
-    last = wh.last_committed()
-    if last is None:
+    """Bootstrap, then every night of the span in order.
+
+    A stopped backfill resumes with the first night that has no marks or no report.
+    """
+    if wh.last_committed() is None:
         wh.bootstrap(tables, first_day)
-        last = bootstrap_label(first_day)
-    day = max(first_day, last + dt.timedelta(days=1))
-    if last >= first_day and not wh.report_written(last):
-        day = last  # that night stopped between its marks and its report
-    while day <= last_day:
-        wh.daily_run(night_inputs_from_tables(tables, day), day, report_dt)
-        day += dt.timedelta(days=1)
+    loaded = set(wh.committed_days())
+    nights = days_between(first_day, last_day)
+    while nights and nights[0] in loaded and wh.report_written(nights[0]):
+        nights.pop(0)
+    files = files_by_day(tables)
+    for day in nights:
+        wh.daily_run(night_inputs_from_tables(tables, day, files), day, report_dt)
     return wh.current_report()
-

@@ -84,3 +84,15 @@ def test_restore_then_one_night(setup, spark):
     listed = [r["event_date"] for r in
               wh2._read("rep_fraud_dates", f"as_of={last.isoformat()}").collect()]
     assert _same(rows, report.where(F.to_date("event_dt").isin(listed)))
+
+
+def test_backfill_resumes_with_the_first_night_without_report(spark):
+    tables = load_tables(spark, data_dir("sf0.001"))
+    first = SpanRebuild(spark, tables).first_day
+    second = first + dt.timedelta(days=1)
+    rdt = second + dt.timedelta(days=1)
+    wh = Warehouse(spark, new_workspace(spark, "test-resume"))
+    wh.bootstrap(tables, first)
+    wh.daily_load(night_inputs_from_tables(tables, first), first)  # stopped before its report
+    report = backfill(wh, tables, first, second, rdt)
+    assert _same(report, SpanRebuild(spark, tables, first, second).report_as_loaded(second, rdt))
