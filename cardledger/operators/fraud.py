@@ -66,6 +66,13 @@ def blacklist_first_entries(blacklist: DataFrame) -> DataFrame:
     return blacklist.groupBy("passport_num").agg(F.min("entry_dt").alias("blacklist_entry_dt"))
 
 
+def with_terminal_city(tx: DataFrame, terminals: DataFrame) -> DataFrame:
+    """Attach ``terminal_city``: the terminal's city in force at the transaction's time."""
+    t = version_intervals(terminals, F.col("terminal_id"), ["terminal_city"], "t_")
+    return asof_join(tx, "terminal", "trans_date", t, "t_").withColumnRenamed("t_terminal_city",
+                                                                              "terminal_city")
+
+
 def enrich_transactions(tx: DataFrame, profile: DataFrame, terminals: DataFrame,
                         blacklist_first: DataFrame) -> DataFrame:
     """Attach terminal city, card account, account and holder data, and blacklist date.
@@ -73,20 +80,20 @@ def enrich_transactions(tx: DataFrame, profile: DataFrame, terminals: DataFrame,
     ``tx`` holds one row per transaction with a known time. Two as-of joins (terminal,
     then card profile) and one equi-join on the passport.
     """
-    t = version_intervals(terminals, F.col("terminal_id"), ["terminal_city"], "t_")
-    e = asof_join(tx, "terminal", "trans_date", t, "t_").withColumnRenamed("t_terminal_city",
-                                                                           "terminal_city")
+    e = with_terminal_city(tx, terminals)
     e = asof_join(e, "card_num", "trans_date", profile, "pr_")
     bl = blacklist_first.withColumnRenamed("passport_num", "_bl_passport")
     e = e.join(bl, F.col("passport_num") == F.col("_bl_passport"), "left").drop("_bl_passport")
     return e.select(*ENRICHED_COLUMNS)
 
 
-def with_neighbours(enriched: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def with_neighbours(enriched: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+                    lead_columns: dict[str, str] = LEAD_COLUMNS,
+                    lag_columns: dict[str, str] = LAG_COLUMNS) -> DataFrame:
     """Next and two previous transactions of the same card (card and time known)."""
     seq = enriched.where(F.col("card_num").isNotNull() & F.col("trans_date").isNotNull())
-    return sequence_neighbours(seq, "card_num", "trans_date", "trans_id", LEAD_COLUMNS,
-                               LAG_COLUMNS, chunk_seconds)
+    return sequence_neighbours(seq, "card_num", "trans_date", "trans_id", lead_columns,
+                               lag_columns, chunk_seconds)
 
 
 def _day() -> Column:
@@ -201,3 +208,25 @@ def report_difference(corrected: DataFrame, original: DataFrame) -> DataFrame:
     return signed.groupBy(*cols).agg(F.sum("_n").alias("_n")).where(n != 0).select(
         *cols, F.when(n > 0, "corrected only").otherwise("original only").alias("side"),
         F.abs(n).cast("bigint").alias("copies"))
+
+
+def common_point_terminals(tx: DataFrame, terminals: DataFrame) -> DataFrame:
+    """Per terminal, how many of the cards used there were misused after their first use.
+
+    ``tx`` holds each transaction once. A card is misused when a transaction of it meets
+    the city or the amount rule, at any terminal. Only a card's last misuse matters: some
+    misuse is later than a first use exactly when the last one is. So uses shrink to one
+    row per terminal and card, and misuses to one row per card, before they are joined.
+    """
+    used = F.col("terminal").isNotNull()
+    timed = tx.where(F.col("trans_date").isNotNull() & F.col("card_num").isNotNull())
+    placed = with_terminal_city(timed, terminals).select(
+        "trans_id", "trans_date", "card_num", "amt", "oper_result", "terminal_city")
+    misused = with_neighbours(placed).where(city_change() | amount_guessing()).groupBy(
+        F.col("card_num").alias("_card")).agg(F.max("trans_date").alias("_last_misuse"))
+    first_use = timed.where(used).groupBy("terminal", "card_num").agg(
+        F.min("trans_date").alias("_first_use"))
+    later = F.coalesce(F.col("_last_misuse") > F.col("_first_use"), F.lit(False)).cast("bigint")
+    return (first_use.join(misused, F.col("card_num") == F.col("_card"), "left")
+            .groupBy("terminal").agg(F.count(F.lit(1)).alias("cards"), F.sum(later).alias("misused_later"))
+            .withColumn("share", F.col("misused_later") / F.col("cards")))

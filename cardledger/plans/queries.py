@@ -359,17 +359,30 @@ def card_transaction_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_change_flags(spark: SparkSession, folder: str) -> DataFrame:
-    n = _neighboured(_rebuild(spark, folder))
+    """Transactions whose card's next one is in another city within the hour."""
+    rb = _rebuild(spark, folder)
+    placed = fraud.with_terminal_city(rb.facts, rb.terminal_history()).select(
+        "trans_id", "trans_date", "card_num", "terminal_city")
+    n = fraud.with_neighbours(placed, lag_columns={})
     return n.where(fraud.city_change()).select("trans_id", "trans_date", "terminal_city",
                                                "next_trans_id", "next_city")
 
 
 def amount_guessing_flags(spark: SparkSession, folder: str) -> DataFrame:
-    n = _neighboured(_rebuild(spark, folder))
+    """Successes after two rejects of falling amount; reads nothing but transactions."""
+    facts = _rebuild(spark, folder).facts.select("trans_id", "trans_date", "card_num", "amt",
+                                                 "oper_result")
+    n = fraud.with_neighbours(facts, lead_columns={})
     return n.where(fraud.amount_guessing()).select("trans_id", "trans_date", "amt", "prev_amt",
                                                    "prev2_amt")
 
 
+def common_point_terminals(spark: SparkSession, folder: str) -> DataFrame:
+    """Terminals by the share of their cards misused later: where cards may have been copied."""
+    rb = _rebuild(spark, folder)
+    return fraud.common_point_terminals(rb.facts, rb.terminal_history())
+
+
 def blacklisted_passport_flags(spark: SparkSession, folder: str) -> DataFrame:
     e = _rebuild(spark, folder).enriched()
     return e.where(fraud.blacklisted_passport()).select("trans_id", "passport_num",
@@ -420,17 +433,19 @@ def report_dates_affected_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_report_dates(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per event date whose multiset of rows differs: row counts before and after."""
-    ed = F.to_date("event_dt").alias("event_date")
+    """Per event date whose multiset of rows differs: row counts before and after.
+
+    Copies of each row are counted on both sides in one aggregation, then per date.
+    """
     cols = [c for c in before.columns if c != "report_dt"]
-    b, a = before.select(*cols), after.select(*cols)
-    changed = (b.exceptAll(a).unionByName(a.exceptAll(b))
-               .select(ed).distinct())
-    nb = before.groupBy(ed).agg(F.count(F.lit(1)).alias("rows_before"))
-    na = after.groupBy(ed).agg(F.count(F.lit(1)).alias("rows_after"))
-    return (changed.join(nb, "event_date", "left").join(na, "event_date", "left")
-            .select("event_date", F.coalesce("rows_before", F.lit(0)).cast("bigint").alias("rows_before"),
-                    F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after")))
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    copies = before.select(*cols, one.alias("_b"), none.alias("_a")).unionByName(
+        after.select(*cols, none.alias("_b"), one.alias("_a"))).groupBy(*cols).agg(
+        F.sum("_b").alias("_b"), F.sum("_a").alias("_a"))
+    return (copies.groupBy(F.to_date("event_dt").alias("event_date"))
+            .agg(F.sum("_b").alias("rows_before"), F.sum("_a").alias("rows_after"),
+                 F.max(F.col("_b") != F.col("_a")).alias("_differs"))
+            .where("_differs").drop("_differs"))
 
 
 # ---------------------------------------------------------------- compatibility

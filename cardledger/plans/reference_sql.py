@@ -512,6 +512,18 @@ BODIES["holder_fraud_summary"] = """
       FROM report GROUP BY passport"""
 
 
+BODIES["common_point_terminals"] = """
+      SELECT u.terminal, count(*) AS cards,
+             count(*) FILTER (WHERE EXISTS (
+               SELECT 1 FROM flags f WHERE (f.f_city OR f.f_amount)
+                 AND f.card_num = u.card_num AND f.trans_date > u.first_use)) AS misused_later,
+             misused_later / cards AS share
+      FROM (SELECT terminal, card_num, min(trans_date) AS first_use FROM facts
+            WHERE trans_date IS NOT NULL AND card_num IS NOT NULL AND terminal IS NOT NULL
+            GROUP BY 1, 2) u
+      GROUP BY 1"""
+
+
 def reference_sql(name: str) -> str:
     """The full DuckDB statement of a named query."""
     return CTES + "\n" + BODIES[name]
