@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,27 +123,22 @@ class Warehouse:
         return sorted(out)
 
     def _mark_partitions(self, table: str, prefix: str, first: dt.date, last: dt.date) -> None:
-        """Mark every day folder of a partitioned write as committed (and create empty days).
+        """Mark every day folder of a partitioned write as committed.
 
         A night writes its own day folder with its own commit marker; a partitioned
-        write marks only the table root, and leaves no folder for a day without rows.
+        write marks only the table root. A day without rows gets a folder that holds
+        the marker alone.
         """
-        empty_schema = {"fact_transactions": schemas.FACT_TRANSACTIONS,
-                        "fact_passport_blacklist": schemas.FACT_BLACKLIST}[table]
-        fs, _ = self._fs(self.path(table))
-        day = first
-        while day <= last:
-            folder = self.path(table, f"{prefix}={day.isoformat()}")
-            _, p = self._fs(folder)
-            if not fs.exists(p):
-                cols = [f for f in empty_schema.fieldNames() if f != "business_date"]
-                self._write(self.spark.createDataFrame([], empty_schema).select(*cols), table,
-                            f"{prefix}={day.isoformat()}")
-            else:
-                _, marker = self._fs(folder + "/_SUCCESS")
-                if not fs.exists(marker):
-                    fs.create(marker).close()
-            day += dt.timedelta(days=1)
+        for day in days_between(first, last):
+            fs, marker = self._fs(self.path(table, f"{prefix}={day.isoformat()}", "_SUCCESS"))
+            if not fs.exists(marker):
+                fs.create(marker).close()
+
+    def _write_days(self, df: DataFrame, table: str, column: str, first: dt.date, last: dt.date) -> None:
+        """Write one committed folder per day, replacing only the days written."""
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            column).parquet(self.path(table))
+        self._mark_partitions(table, column, first, last)
 
     def _write(self, df: DataFrame, *parts: str, partition_by: str | None = None) -> None:
         w = df.write.mode("overwrite")
@@ -203,7 +199,7 @@ class Warehouse:
                 if through is None or d <= through]
         return self._read_days("fact_passport_blacklist", days, schemas.FACT_BLACKLIST_LOADED)
 
-    def _write_marks(self, day: dt.date, marks: dict[str, dt.datetime | None]) -> None:
+    def write_marks(self, day: dt.date, marks: dict[str, dt.datetime | None]) -> None:
         rows = [F.struct(F.lit(s).alias("source"), _ts_or_null(marks.get(s)).alias("last_update_dt"))
                 for s in MARK_SOURCES]
         self._write(self._literal_rows(rows), "watermarks", f"as_of={day.isoformat()}")
@@ -235,7 +231,7 @@ class Warehouse:
         self._write(empty_t, "dim_terminals", f"as_of={label.isoformat()}")
         marks["blacklist"] = FILE_MARK_START
         marks["transactions"] = FILE_MARK_START
-        self._write_marks(label, marks)
+        self.write_marks(label, marks)
         return self.marks_table(label)
 
     def restore(self, rebuild, through: dt.date, report_dt: dt.date) -> None:
@@ -244,21 +240,35 @@ class Warehouse:
         Used to start the nightly job mid-span, or to recover a lost warehouse,
         without replaying every earlier night.
         """
-        label = through
-        facts = rebuild.facts.where(F.col("business_date") <= date_literal(through))
-        bl = rebuild.blacklist_loads.where(F.col("business_date") <= date_literal(through))
-        by_card = facts.select(*FACT_COLUMNS).sortWithinPartitions(
-            "business_date", "card_num", "trans_date")
-        for table, df in (("fact_transactions", by_card), ("fact_passport_blacklist", bl)):
-            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "business_date").parquet(self.path(table))
-            self._mark_partitions(table, "business_date", rebuild.first_day, through)
-        in_parallel(*[lambda s=source, t=table: self._write(rebuild.history_after(s, through), t,
-                                                             f"as_of={label.isoformat()}")
-                      for source, table in HISTORY_TABLES.items()])
+        self.restore_transaction_facts(rebuild, through)
+        self.restore_blacklist_facts(rebuild, through)
+        in_parallel(*[lambda s=source: self.restore_history(rebuild, s, through)
+                      for source in HISTORY_TABLES])
         # The report reads the tables just written instead of recomputing them.
-        self._write_report(self.report_from_tables(through, report_dt), label)
-        self._write_marks(label, rebuild.marks_after(through))
+        self._write_report(self.report_from_tables(through, report_dt), through)
+        self.write_marks(through, rebuild.marks_after(through))
+
+    def restore_transaction_facts(self, rebuild, through: dt.date) -> None:
+        facts = rebuild.facts.where(F.col("business_date") <= date_literal(through))
+        self._write_days(facts.select(*FACT_COLUMNS).sortWithinPartitions(
+            "business_date", "card_num", "trans_date"), "fact_transactions", "business_date",
+            rebuild.first_day, through)
+
+    def restore_blacklist_facts(self, rebuild, through: dt.date) -> None:
+        loads = rebuild.blacklist_loads.where(F.col("business_date") <= date_literal(through))
+        self._write_days(loads, "fact_passport_blacklist", "business_date", rebuild.first_day, through)
+
+    def restore_history(self, rebuild, source: str, through: dt.date) -> None:
+        self._write(rebuild.history_after(source, through), HISTORY_TABLES[source],
+                    f"as_of={through.isoformat()}")
+
+    def restore_marks(self, rebuild) -> DataFrame:
+        """Write the marks after every night of the rebuild; return them by business day."""
+        marks = rebuild.watermark_history().withColumnRenamed("business_date", "as_of")
+        self._write_days(marks.coalesce(1), "watermarks", "as_of", rebuild.first_day, rebuild.last_day)
+        stored = schemas.with_fields(schemas.WATERMARKS, ("as_of", schemas.D))
+        return self._read("watermarks", schema=stored).select(
+            F.col("as_of").alias("business_date"), "source", "last_update_dt")
 
     # ------------------------------------------------------------------ nightly load
     def _previous_night(self, day: dt.date) -> dt.date:
@@ -359,16 +369,20 @@ class Warehouse:
             lambda: self.load_transaction_facts(staged, day),
             lambda: self.load_blacklist_facts(staged, day, marks.get("blacklist")),
             lambda: self.update_histories(staged, day, prev, marks))
-        file_max = facts.agg(F.max("trans_date").alias("m")).select(
-            F.lit("transactions").alias("source"), "m").unionByName(
-            loaded_bl.agg(F.max(F.to_timestamp_ntz(F.col("entry_dt"))).alias("m")).select(
-                F.lit("blacklist").alias("source"), "m"))
-        found = {r["source"]: r["m"] for r in file_max.collect()}
-        for source in ("blacklist", "transactions"):
-            new[source] = _advance(marks.get(source), found.get(source))
-        self._write_marks(day, new)
+        new["blacklist"], new["transactions"] = marks.get("blacklist"), marks.get("transactions")
+        new = self.with_file_marks(new, {"transactions": facts, "blacklist": loaded_bl})
+        self.write_marks(day, new)
         return self.marks_table(day)
 
+    def with_file_marks(self, marks: dict[str, dt.datetime | None],
+                        loaded: dict[str, DataFrame]) -> dict[str, dt.datetime | None]:
+        """Marks advanced to the latest time among the rows a night loaded from files."""
+        time = {"transactions": F.col("trans_date"), "blacklist": F.to_timestamp_ntz(F.col("entry_dt"))}
+        latest = [df.agg(F.max(time[source]).alias("m")).select(F.lit(source).alias("source"), "m")
+                  for source, df in loaded.items()]
+        found = {r["source"]: r["m"] for r in reduce(DataFrame.unionByName, latest).collect()}
+        return marks | {source: _advance(marks.get(source), m) for source, m in found.items()}
+
     # ----------------------------------------------------------------- the report
     def _write_report(self, rows: DataFrame, night: dt.date,
                       dates: list[dt.date] | None = None) -> None:

@@ -40,6 +40,16 @@ def _kind(name: str) -> str | None:
     return None
 
 
+def night_inputs_from_files(spark: SparkSession, files: dict[str, list[str]],
+                            sources: dict[str, DataFrame]) -> NightInputs:
+    """A night's inputs from its drop files (paths by kind; a kind may be missing)."""
+    read = {kind: read_kind(spark, kind, paths) for kind, paths in files.items()}
+    no_lines = schemas.struct(*[(c, schemas.TS if c == "trans_date" else schemas.S) for c in (
+        "trans_id", "trans_date", "amt", "card_num", "oper_type", "oper_result", "terminal", "file_name")])
+    lines = read["transactions"] if "transactions" in read else spark.createDataFrame([], no_lines)
+    return NightInputs(lines, read.get("terminals"), read.get("blacklist"), sources)
+
+
 class NightlyFromDrops:
     """``foreachBatch`` handler: run the nightly job for the days a batch brings.
 
@@ -58,15 +68,7 @@ class NightlyFromDrops:
         self.archive = archive
 
     def _night(self, day: dt.date, files: dict[str, list[str]]) -> None:
-        spark = self.wh.spark
-        lines = (read_kind(spark, "transactions", files["transactions"]) if "transactions" in files
-                 else spark.createDataFrame([], schemas.struct(
-                     ("trans_id", schemas.S), ("trans_date", schemas.TS), ("amt", schemas.S),
-                     ("card_num", schemas.S), ("oper_type", schemas.S), ("oper_result", schemas.S),
-                     ("terminal", schemas.S), ("file_name", schemas.S))))
-        terms = read_kind(spark, "terminals", files["terminals"]) if "terminals" in files else None
-        bl = read_kind(spark, "blacklist", files["blacklist"]) if "blacklist" in files else None
-        inputs = NightInputs(lines, terms, bl, self.sources_at(day))
+        inputs = night_inputs_from_files(self.wh.spark, files, self.sources_at(day))
         if self.run_report:
             self.wh.daily_run(inputs, day, self.report_dt)
         else:
