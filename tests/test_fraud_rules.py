@@ -103,3 +103,17 @@ def test_unknown_cards_have_no_holder(enriched):
     e = {r["trans_id"]: r for r in enriched.collect()}
     assert e["22"]["client_id"] is None and e["22"]["account_num"] is None
     assert e["01"]["account_num"] == "A1" and e["01"]["terminal_city"] == "Moscow"
+
+
+def test_common_point_terminals(spark):
+    # C1 moves from T1 (Moscow) to T3 (Kazan) within the hour, so it is misused at 10:00.
+    tx = spark.sql("""SELECT id AS trans_id, CAST(at AS timestamp_ntz) AS trans_date, card_num,
+        terminal, CAST(100 AS decimal(10,2)) AS amt, 'SUCCESS' AS oper_result FROM VALUES
+        ('1', '2021-03-01 08:00:00', 'C1', 'T2'), ('2', '2021-03-01 08:30:00', 'C1', 'T2'),
+        ('3', '2021-03-01 10:00:00', 'C1', 'T1'), ('4', '2021-03-01 10:30:00', 'C1', 'T3'),
+        ('5', '2021-03-01 09:00:00', 'C2', 'T2'), ('6', '2021-03-01 09:00:00', NULL, 'T2'),
+        ('7', '2021-03-01 09:00:00', 'C2', NULL), ('8', NULL, 'C3', 'T2') AS t(id, at, card_num, terminal)""")
+    terminals = _hist(spark, [("T1", "Moscow"), ("T2", "Moscow"), ("T3", "Kazan")],
+                      "terminal_id string, terminal_city string")
+    got = {tuple(r) for r in fraud.common_point_terminals(tx, terminals).collect()}
+    assert got == {("T1", 1, 0, 0.0), ("T2", 2, 1, 0.5), ("T3", 1, 0, 0.0)}
