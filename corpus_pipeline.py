@@ -49,8 +49,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 2,048 tokens."""
-    return packed_documents(docs, tokenizer_file())
+    """Tokenise the documents and pack them, with their token ids, into sequences of 2,048 tokens."""
+    return packed_documents(docs, tokenizer_file(), keep_ids=True)
 
 
 STAGES = [

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cardledger.llm import (class_model, exact_search, languages, licences, main_text, mixing, near_duplicates,
                             packing, repeated_passages, tree_search)
 
@@ -62,6 +63,12 @@ def test_packing_keeps_every_token_once(docs):
     assert packing.packed_documents(docs.limit(0), path).count() == 0
 
 
+def test_corpus_ends_as_token_ids(spark, docs):
+    rows = corpus_pipeline.pack_sequences(spark, docs.union(docs), "").collect()
+    assert len(rows) >= 2 * len(TEXTS)
+    assert all(zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"] for r in rows)
+
+
 def test_near_duplicates_equal_all_pairs(docs):
     sets = {}
     for i, t in TEXTS.items():
