@@ -85,6 +85,14 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_pairs_at_the_threshold_are_found(spark):
+    # 20,000 pairs of made-up word sets that share 40 of 50 words
+    words_ = [F.concat(F.lit(f"w{k}x"), F.when(F.lit(k < 40), F.col("id") % 20_000).otherwise(F.col("id"))) for k in range(45)]
+    pairs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *words_).alias("text"))
+    found = near_duplicates.near_duplicate_groups(pairs, shingle=1)
+    assert found.filter(F.col("component") != F.col("id") % 20_000).count() == 0
+
+
 def test_large_family_is_one_group(spark):
     # made-up near copies: more than one task compares at once, each with its own word
     rows = [(i, BASE.replace("word30 ", f"own{i} ")) for i in range(700)]
