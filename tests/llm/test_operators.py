@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -177,3 +178,13 @@ def test_licence_notices(spark):
     rows = [(1, "text\nReleased under the MIT license!\nmore"), (2, None), (3, "the license of the software"), (4, "")]
     found = licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [(r["id"], r["licence"], r["n_lines"]) for r in found] == [(1, "MIT", 1)]
+
+
+def test_licence_notices_within_lines_and_across_them(spark):
+    wrapped = {f"{i} {name}": "Some words before.\n" + textwrap.fill(text, 70) + "\nand after"
+               for i, (name, text) in enumerate(licences.TEMPLATES)}
+    rows = [*wrapped.items(), ("inline", "This tool was written by us. Released under the MIT License. Have fun with it, and tell us more."),
+            ("two", "Licensed under CC BY 4.0.\nLicensed under CC BY 4.0."), ("terms", "This project is licensed under the terms of the MIT License")]
+    found = licences.licence_notices(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    expected = {(i, i.split()[1], 1) for i in wrapped} | {("inline", "MIT", 1), ("two", "CC-BY-4.0", 2), ("terms", "MIT", 1)}
+    assert {(r["id"], r["licence"], r["n_lines"]) for r in found} == expected
