@@ -1,14 +1,15 @@
 """Language-model scores from word classes (a Brown class bigram model).
 
 A word's probability is that of its class after the class before it, times that of
-the word within its class. Exchange clustering assigns the ``VOCABULARY`` most
-frequent words to classes one by one; all rarer words go by groups with equal endings,
-each of which is assigned like a word. Class transitions come from bigram counts over
-all training texts, word probabilities from the counts of all words.
+the word within its class. Exchange clustering of the ``VOCABULARY`` most frequent words,
+and of groups of rarer words with equal endings, gives the first classes. Then every word
+that occurs ``LEAST_COUNT`` times or more moves by itself to the class that makes its
+neighbours most probable, all at once in Spark tasks, as long as the class bigrams become
+more informative. Words seen less often, and unseen ones, keep the class of their ending.
 
-Only counts of bounded number reach the driver: at most ``FREQUENT`` words and the
-bigrams of the clustered items. Counts of rarer words stay in a table, which scoring
-joins with the rare words of each document.
+Only counts of bounded number reach the driver: at most ``FREQUENT`` words, the bigrams of
+the first clustering and those of classes. Word bigrams and the classes and counts of rarer
+words stay in tables, which scoring joins with the rare words of each document.
 
 Words are hashed to 64 bits; the lowest eight name the ending. A-Z count as a-z. Every
 text ends with an end token; null texts hold nothing else. An empty table gives an
@@ -32,6 +33,8 @@ VOCABULARY = 1000
 FREQUENT = 200_000
 ENDINGS = 256
 SWEEPS = 6
+LEAST_COUNT = 3
+REASSIGNMENTS = 3
 END = int(mix(np.array([1], np.uint64)).astype(np.int64)[0] & ~0xFF)
 
 
@@ -135,6 +138,82 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
     return own
 
 
+def _word_pairs(texts: DataFrame) -> DataFrame:
+    """How often word ``b`` follows word ``a``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 0):
+                known, at = np.unique(_tokens(part.column(0))[0], return_inverse=True)
+                if len(at):
+                    pairs, n = np.unique(np.roll(at, 1) * len(known) + at, return_counts=True)
+                    a, b = np.divmod(pairs, len(known))
+                    yield pa.RecordBatch.from_arrays([pa.array(known[a]), pa.array(known[b]), pa.array(n.astype(np.int64))],
+                                                     names=["a", "b", "n"])
+
+    return arrow_map(texts, count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+
+
+def _neighbours(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``word, n, class, near``: each word with the classes after it (from 0) and before it (from ``CLASSES``), and how often."""
+    sides = [pairs.join(classes.select(F.col("word").alias(other), "class"), other)
+             .groupBy(F.col(own).alias("word"), (F.col("class") + offset).alias("slot")).agg(F.sum("n").alias("times"))
+             for own, other, offset in (("a", "b", 0), ("b", "a", CLASSES))]
+    near = sides[0].union(sides[1]).groupBy("word").agg(F.collect_list(F.struct("slot", "times")).alias("near"))
+    return classes.join(near, "word")
+
+
+def _class_bigrams(neighbours: DataFrame) -> np.ndarray:
+    out = np.zeros((CLASSES, CLASSES))
+    rows = neighbours.select("class", F.explode("near").alias("x")).filter(F.col("x.slot") < CLASSES)
+    for before, after, n in rows.groupBy("class", "x.slot").agg(F.sum("x.times")).collect():
+        out[before, after] = n
+    return out
+
+
+def _information(bigrams: np.ndarray) -> float:
+    return _entropy(bigrams).sum() - _entropy(bigrams.sum(axis=0)).sum() - _entropy(bigrams.sum(axis=1)).sum()
+
+
+def _reassigned(neighbours: DataFrame, bigrams: np.ndarray) -> DataFrame:
+    """Each word of ``LEAST_COUNT`` or more in the class that makes its neighbours most probable."""
+    moves = np.log(bigrams + 0.5)
+    after, before = (moves - np.log(bigrams.sum(axis=1) + 1)[:, None]).T, moves - np.log(bigrams.sum(axis=0) + 1)[None, :]
+    gains = np.concatenate((after, before))
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = batch.column("near")
+            row = np.repeat(np.arange(batch.num_rows), np.diff(near.offsets.to_numpy()))
+            slot, times = (x.to_numpy() for x in near.flatten().flatten())
+            held = np.bincount(row * 2 * CLASSES + slot, times, batch.num_rows * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+            own = np.where(batch.column("n").to_numpy() >= LEAST_COUNT, (held @ gains).argmax(axis=1), batch.column("class").to_numpy())
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(own.astype(np.int32))],
+                                             names=["word", "n", "class"])
+
+    return arrow_map(neighbours.select("word", "n", "class", "near"), assign, "word long, n long, class int")
+
+
+def word_classes(texts: DataFrame, counts: DataFrame, vocabulary: np.ndarray, class_of: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """``word, n, class`` of all words, from the classes of the first clustering, and the class bigrams."""
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = class_of[_items(batch.column("word").to_numpy(), vocabulary)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own.astype(np.int32))], names=["word", "n", "class"])
+
+    pairs = saved(_word_pairs(texts), "word-pairs")
+    classes = saved(arrow_map(counts.select("word", "n"), first, "word long, n long, class int"), "word-classes")
+    neighbours = saved(_neighbours(pairs, classes), "word-neighbours")
+    bigrams = _class_bigrams(neighbours)
+    for _ in range(REASSIGNMENTS):
+        moved = saved(_reassigned(neighbours, bigrams), "word-classes")
+        neighbours = saved(_neighbours(pairs, moved), "word-neighbours")
+        found = _class_bigrams(neighbours)
+        if _information(found) <= _information(bigrams):
+            break
+        classes, bigrams = moved, found
+    return classes, bigrams
+
+
 def document_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, n_tokens, n_known, train_tokens, base_score, score`` per document.
 
@@ -155,31 +234,22 @@ def document_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     order = np.argsort(word)
     word, n = word[order], n[order]
     vocabulary = np.sort(word[np.lexsort((word, -n))[:VOCABULARY]])
-    bigrams = _bigrams(texts, vocabulary)
-    class_of = exchange_classes(bigrams)
-
-    # words and tokens per class: clustered words by themselves, all others by ending
-    endings = counts.groupBy(F.col("word").bitwiseAND(F.lit(0xFF)).alias("ending")).agg(
-        F.count("*").alias("words"), F.sum("n").alias("tokens")).collect()
-    words_in, tokens_in = np.zeros(len(class_of)), np.zeros(len(class_of))
-    for ending, words, tokens in endings:
-        words_in[len(vocabulary) + ending], tokens_in[len(vocabulary) + ending] = words, tokens
-    at, _ = _lookup(vocabulary, word)
-    words_in[:len(vocabulary)], tokens_in[:len(vocabulary)] = 1, n[at] if len(word) else 0
-    np.subtract.at(words_in, len(vocabulary) + (vocabulary & 0xFF), 1)
-    np.subtract.at(tokens_in, len(vocabulary) + (vocabulary & 0xFF), tokens_in[:len(vocabulary)])
+    class_of = exchange_classes(_bigrams(texts, vocabulary))
+    classes, bigrams = word_classes(texts, counts, vocabulary, class_of)
+
+    words_in, tokens_in = np.zeros(CLASSES), np.zeros(CLASSES)
+    for own, words, tokens in classes.groupBy("class").agg(F.count("*"), F.sum("n")).collect():
+        words_in[own], tokens_in[own] = words, tokens
     all_words, all_tokens = int(words_in.sum()), int(tokens_in.sum())
-    per_class = [np.bincount(class_of, x, CLASSES) for x in (words_in, tokens_in)]
-    within = np.log10(per_class[1] + 0.5 * (per_class[0] + 1))
-    member = np.eye(CLASSES)[class_of]
-    moves = member.T @ bigrams @ member + 0.5
-    step = np.log10(moves / moves.sum(axis=1, keepdims=True)) - within[None, :]
+    moves = bigrams + 0.5
+    step = np.log10(moves / moves.sum(axis=1, keepdims=True)) - np.log10(tokens_in + 0.5 * (words_in + 1))[None, :]
     log_count = np.log10(n + 0.5)
-    item_class = class_of[_items(word, vocabulary)] if len(word) else np.zeros(0, np.int64)
+    top = classes.filter(F.col("n") >= least).select("word", "class").toArrow()
+    word_class = top.column("class").to_numpy()[np.argsort(top.column("word").to_numpy())]
     ending_class = class_of[len(vocabulary):]
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
                 keys, first = _tokens(part.column(1))
@@ -187,25 +257,43 @@ def document_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", t
                 of = ending_class[keys & 0xFF]
                 counted = np.zeros(len(keys))
                 if len(word):
-                    of = np.where(found, item_class[place], of)
+                    of = np.where(found, word_class[place], of)
                     counted = np.where(found, log_count[place], 0.0)
-                classes = step[np.roll(of, 1), of]  # before a text stands the end of another
-                rare = np.concatenate(([0], np.cumsum(~found)))[first]
+                rare = np.concatenate(([0], np.cumsum(~found)))[first].astype(np.int32)
+                at = (np.arange(len(keys)) - np.repeat(first[:-1], np.diff(first)))[~found]
+                own = pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(first.astype(np.int32).tobytes()),
+                                                                         pa.py_buffer(of.astype(np.uint8).tobytes())])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(np.diff(first)), pa.array(np.add.reduceat(found.astype(np.int64), first[:-1])),
-                     pa.array(np.add.reduceat(counted, first[:-1])), pa.array(np.add.reduceat(classes, first[:-1])),
-                     pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(keys[~found]))],
-                    names=["id", "n_tokens", "known", "counted", "classes", "rare"])
-
-    scored = saved(arrow_map(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), score,
-                             f"id {id_type}, n_tokens long, known long, counted double, classes double, rare array<long>")
-                   .withColumn("row", F.monotonically_increasing_id()), "scored-documents")
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts.filter(F.col("n") < least), "word")
-            .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 0.5)).alias("more_counted")))
-    known = F.col("known") + F.coalesce("more", F.lit(0))
-    unseen = (F.col("n_tokens") - known) * float(np.log10(0.5))
-    counted = F.col("counted") + F.coalesce("more_counted", F.lit(0.0)) + unseen
-    return (scored.drop("rare").join(rare, "row", "left")
-            .select("id", "n_tokens", known.alias("n_known"), F.lit(all_tokens).cast("long").alias("train_tokens"),
+                     pa.array(np.add.reduceat(counted, first[:-1])), own, pa.ListArray.from_arrays(pa.array(rare), pa.array(keys[~found])),
+                     pa.ListArray.from_arrays(pa.array(rare), pa.array(at))],
+                    names=["id", "n_tokens", "known", "counted", "classes", "rare", "rare_at"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = np.zeros(batch.num_rows)
+            for i, (own, more) in enumerate(zip(batch.column("classes"), batch.column("more_classes"))):
+                of = np.frombuffer(own.as_py(), np.uint8).copy()
+                if more.is_valid:
+                    at, other = np.divmod(more.values.to_numpy(), CLASSES)
+                    of[at] = other
+                total[i] = step[np.roll(of, 1), of].sum()  # before a text stands the end of another
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "n_tokens", "known", "counted")), pa.array(total)],
+                                             names=["id", "n_tokens", "known", "counted", "classes"])
+
+    looked_up = saved(arrow_map(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), look_up,
+                                f"id {id_type}, n_tokens long, known long, counted double, classes binary, rare array<long>, rare_at array<long>")
+                      .withColumn("row", F.monotonically_increasing_id()), "documents-in-classes")
+    rare = (looked_up.select("row", F.explode(F.arrays_zip("rare", "rare_at")).alias("x")).select("row", "x.rare_at", F.col("x.rare").alias("word"))
+            .join(classes.filter(F.col("n") < least), "word")
+            .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 0.5)).alias("more_counted"),
+                                F.collect_list(F.col("rare_at") * CLASSES + F.col("class")).alias("more_classes")))
+    whole = (looked_up.join(rare, "row", "left")
+             .select("id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("known"),
+                     (F.col("counted") + F.coalesce("more_counted", F.lit(0.0))).alias("counted"), "classes", "more_classes"))
+    unseen = (F.col("n_tokens") - F.col("known")) * float(np.log10(0.5))
+    counted = F.col("counted") + unseen
+    return (arrow_map(whole, score, f"id {id_type}, n_tokens long, known long, counted double, classes double")
+            .select("id", "n_tokens", F.col("known").alias("n_known"), F.lit(all_tokens).cast("long").alias("train_tokens"),
                     (counted - F.col("n_tokens") * float(np.log10(all_tokens + 0.5 * (all_words + 1)))).alias("base_score"),
                     (counted + F.col("classes")).alias("score")))

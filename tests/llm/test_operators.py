@@ -142,6 +142,18 @@ def test_class_model_beats_word_frequencies(spark, data_root, docs):
     assert all(r["n_known"] == r["n_tokens"] for r in odd.values())
 
 
+def test_rarer_words_of_equal_endings_get_their_own_classes(spark, monkeypatch):
+    # made-up words with one ending: 3,000 that stand first in a pair and 3,000 that stand second
+    rng = np.random.default_rng(3)
+    rows = [(i, " ".join(f"a{x}xx b{y}xx" for x, y in rng.integers(0, 3000, (20, 2)))) for i in range(3000)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r["id"]: r["score"] - r["base_score"] for r in class_model.document_scores(texts, F.lit(True)).collect()}
+    assert sum(scores.values()) >= 0.25 * 41 * len(rows)  # knowing the half of the words that can follow gives 0.3 a word
+    monkeypatch.setattr(class_model, "FREQUENT", 2000)
+    joined = {r["id"]: r["score"] - r["base_score"] for r in class_model.document_scores(texts, F.lit(True)).collect()}
+    assert sum(joined.values()) >= 0.25 * 41 * len(rows)
+
+
 def test_searches_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(900, 8)).astype(np.float32)
