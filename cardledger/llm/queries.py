@@ -11,6 +11,7 @@ from cardledger.llm import (
     class_model,
     exact_search,
     languages,
+    lexical_search,
     licences,
     main_text,
     mixing,
@@ -18,9 +19,19 @@ from cardledger.llm import (
     packing,
     repeated_passages,
     tree_search,
+    url_filter,
 )
 from cardledger.llm.tables import saved
 
+#: Which hosts and paths may be used; the longest fitting rule wins.
+URL_RULES = (
+    url_filter.Rule(url_filter.ALLOW, "com", "/"),
+    url_filter.Rule(url_filter.BLOCK, "example.com", "/en/"),
+    url_filter.Rule(url_filter.ALLOW, "www.example.com", "/en/"),
+    url_filter.Rule(url_filter.BLOCK, "net", "/es/"),
+    url_filter.Rule(url_filter.BLOCK, "net", "/fr/"),
+)
+
 
 def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -96,3 +107,16 @@ def licences_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices found in each document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return licences.licence_notices(docs).withColumnRenamed("id", "doc_id")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's host and path, the rule that decides its URL, and whether it may be used."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    weights = url_filter.fit_url_model(url_filter.labelled_by_rules(pages, URL_RULES))
+    return url_filter.judged_urls(pages, URL_RULES, weights).select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that best match the words of each benchmark item."""
+    items, docs = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("benchmark", "documents"))
+    return lexical_search.best_documents(items, docs, k=20)

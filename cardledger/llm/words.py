@@ -20,6 +20,9 @@ SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
+#: Terms are runs of digits, ASCII letters and all characters beyond ASCII.
+TERM_BYTES = np.arange(256) >= 128
+TERM_BYTES[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 
 
 class Words(NamedTuple):
@@ -76,12 +79,15 @@ def _hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case:
     return mix(out)
 
 
-def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Words of every text; null texts have none. ``fold_case`` makes A-Z equal a-z."""
+def words_of(texts: pa.Array, fold_case: bool = False, word_bytes: np.ndarray = _IS_WORD) -> Words:
+    """Words of every text; null texts have none. ``fold_case`` makes A-Z equal a-z.
+
+    ``word_bytes`` says of each byte whether it belongs to a word.
+    """
     bounds = offsets_of(texts)
     joined = b"".join(x.as_buffer() for x in texts if x.is_valid)
     data = np.frombuffer(joined, np.uint8)
-    inside = _IS_WORD[data]
+    inside = word_bytes[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
