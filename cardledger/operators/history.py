@@ -10,9 +10,9 @@ Two ways to the same table:
 * ``rebuild_*`` derives the history after a whole span of nightly runs in one pass
   over the change log (one shuffle by key, windows, no per-day loop). It is what a
   backfill, an audit or a disaster recovery runs.
-* ``dimension_changes`` and ``terminal_changes`` give the rows one night adds, and
-  ``merge_versions`` adds them to the previous history. Only the touched keys are
-  re-windowed.
+* ``dimension_changes`` and ``snapshot_changes`` give the rows one night adds, and
+  ``touched_histories`` the whole histories of the keys they touch. Only these are
+  stored for the night; ``with_later_histories`` puts them in place when reading.
 
 Rules shared by both: a source row whose change time is after the high-water mark
 becomes a new version from that change time; a key whose latest version is live
@@ -170,7 +170,7 @@ def _file_days(snaps: DataFrame) -> DataFrame:
 
 
 def rebuild_terminal_history(snaps: DataFrame, first_day: dt.date, last_day: dt.date,
-                             track_changes: bool = True) -> DataFrame:
+                             track_changes: bool = True, file_days: DataFrame | None = None) -> DataFrame:
     """Terminal history after the runs of ``first_day..last_day`` from daily full snapshots.
 
     ``snaps`` has one row per terminal and file day (``terminal_snapshots``). With
@@ -178,13 +178,14 @@ def rebuild_terminal_history(snaps: DataFrame, first_day: dt.date, last_day: dt.
     previous file, or its type, city or address changed (NULL-safe); without it, only
     the first time it is ever seen. A terminal in one file and missing from the next
     file gets a tombstone on that next file day (insert-only: only the first time).
-    Days without a file change nothing.
+    Days without a file change nothing. ``file_days`` lists the days that have a file
+    (``business_date``) when ``snaps`` holds only some terminals.
     """
     in_span = snaps.where(
         (F.col("business_date") >= date_literal(first_day))
         & (F.col("business_date") <= date_literal(last_day))
     )
-    days = _file_days(in_span)
+    days = _file_days(in_span if file_days is None else file_days)
     s = in_span.join(F.broadcast(days), "business_date")
     w = Window.partitionBy(TERMINAL_KEY).orderBy("_idx")
     day_ts = F.to_timestamp_ntz(F.col("business_date"))
@@ -248,24 +249,31 @@ def _tombstones(latest_live: DataFrame, key: str, attrs: tuple[str, ...], day: d
     )
 
 
-def merge_versions(prev: DataFrame, added: DataFrame, key: str, attrs: tuple[str, ...]) -> DataFrame:
-    """Union new rows into a history and re-window only the keys they touch.
+def touched_histories(prev: DataFrame, added: DataFrame, key: str, attrs: tuple[str, ...]) -> DataFrame:
+    """Whole histories of the keys that ``added`` names, with the new rows in them.
 
-    Untouched keys pass through unchanged (``left_anti``). With ``added`` read from a
-    written table, Spark knows its size and broadcasts it when it is small, so the
-    bulk of the history is not shuffled. A new row replaces an existing row with the
-    same key and start.
+    With ``added`` read from a written table, Spark knows its size and broadcasts it when
+    it is small, so the bulk of the history is neither shuffled nor written. A new row
+    replaces an existing row with the same key and start.
     """
     cols = [key, *attrs, "effective_from", "effective_to", "deleted_flg", RUN_DATE]
-    touched = added.select(key)
-    untouched = prev.join(touched, key, "left_anti").select(*cols)
     kept = (
-        prev.join(touched, key, "left_semi")
+        prev.join(added.select(key), key, "left_semi")
         .join(added.select(key, "effective_from"), [key, "effective_from"], "left_anti")
         .drop("effective_to")
     )
-    redone = with_effective_to(kept.unionByName(added.select(*kept.columns)), key).select(*cols)
-    return untouched.unionByName(redone)
+    return with_effective_to(kept.unionByName(added.select(*kept.columns)), key).select(*cols)
+
+
+def with_later_histories(whole: DataFrame, later: DataFrame, key: str, order: str) -> DataFrame:
+    """A stored history in which the keys of ``later`` have the history last written for them.
+
+    ``later`` holds whole histories per key, one per write that touched the key; the
+    greatest ``order`` is the last write.
+    """
+    last = later.groupBy(key).agg(F.max(order).alias(order))
+    return whole.join(last, key, "left_anti").select(*whole.columns).unionByName(
+        later.join(last, [key, order], "left_semi").select(*whole.columns))
 
 
 def dimension_changes(prev: DataFrame, state: DataFrame, dim: Dimension, day: dt.date,
@@ -291,13 +299,14 @@ def dimension_changes(prev: DataFrame, state: DataFrame, dim: Dimension, day: dt
     return versions.unionByName(_tombstones(vanished, dim.out_key, dim.out_attrs, day))
 
 
-def terminal_changes(prev: DataFrame, snapshot: DataFrame, day: dt.date,
+def snapshot_changes(prev: DataFrame, snapshot: DataFrame, key: str, attrs: tuple[str, ...], day: dt.date,
                      track_changes: bool = True) -> DataFrame:
-    """The rows one night adds to the terminal history, from the day's full snapshot.
+    """The rows that a full snapshot adds to a history at ``day`` 00:00.
 
-    ``snapshot`` has one row per terminal (``terminal_snapshots`` of that day).
+    ``snapshot`` has one row per key. A key gets a version when it has none, when its last
+    one is a tombstone, or (``track_changes``) when a value differs; a key that is missing
+    from the snapshot gets a tombstone.
     """
-    key, attrs = TERMINAL_KEY, TERMINAL_ATTRS
     latest = latest_versions(prev)
     snap = snapshot.select(key, *attrs)
     lat = latest.select(key, *[F.col(a).alias(f"_l_{a}") for a in attrs],
@@ -316,3 +325,23 @@ def terminal_changes(prev: DataFrame, snapshot: DataFrame, day: dt.date,
     )
     vanished = latest.where(F.col("deleted_flg") == 0).join(snap.select(key), key, "left_anti")
     return versions.unionByName(_tombstones(vanished, key, attrs, day))
+
+
+# --------------------------------------------------------------------------------------
+# Repair
+# --------------------------------------------------------------------------------------
+
+
+def repaired_history(damaged: DataFrame, state: DataFrame, key: str, attrs: tuple[str, ...], day: dt.date) -> DataFrame:
+    """A history with sound validity, from one with reopened versions and undated tombstones.
+
+    ``damaged`` may leave every version of a deleted key open, and hold any number of
+    tombstones that start at ``OPEN_END``; these say nothing about the time of the deletion
+    and are dropped. ``state`` holds the source's rows at ``day`` 00:00, one per key. From
+    then on, keys it lacks are deleted, and keys whose last version differs have its values.
+    All rows count as written by the run before ``day``. A sound history stays as it is.
+    """
+    undated = (F.col("deleted_flg") == 1) & (F.col("effective_from") == ts_literal(OPEN_END))
+    kept = damaged.where(~undated).select(key, *attrs, "effective_from", "deleted_flg").dropDuplicates([key, "effective_from"])
+    added = snapshot_changes(with_effective_to(kept, key), state, key, attrs, day).drop(RUN_DATE)
+    return _finish(kept.unionByName(added).withColumn(RUN_DATE, date_literal(day - dt.timedelta(days=1))), key, attrs)

@@ -7,11 +7,16 @@ Layout under ``root`` (Parquet everywhere; every run writes only its own paths):
 * ``quarantine/business_date=D``              lines of day D that fail validation
 * ``staging/<source>/as_of=D``                the night's frozen inputs
 * ``staging/new_<source>/as_of=D``            versions and tombstones night D added
-* ``dim_<name>/as_of=D``                      each history as it stood after night D
+* ``dim_<name>/as_of=D``                      a whole history as it stood after night D
+* ``dim_<name>_changes/as_of=D``              histories of the keys that night D touched
 * ``rep_fraud/as_of=D/event_date=E``          report rows of date E written by night D
 * ``rep_fraud_dates/as_of=D``                 the event dates night D (re)wrote
 * ``watermarks/as_of=D``                      marks after night D, written last
 
+A whole history is written by the bootstrap and then every ``NIGHTS_PER_COPY`` nights;
+readers put the changes since then in place. A correction made after night D has the
+tag ``as_of=D.0001`` (then ``D.0002`` ...): it follows night D and precedes the next one.
+
 A night is committed when its marks exist; the next night reads only committed
 state (the previous night's ``as_of`` paths), so a night that stopped part-way is
 simply run again: it overwrites its own paths and never a path it reads.
@@ -31,22 +36,24 @@ from pyspark.sql import functions as F
 from cardledger.functions import FILE_MARK_START, business_date_of_file, date_literal, ts_literal
 from cardledger.operators import fraud
 from cardledger.operators.history import (
-    RUN_DATE, TERMINAL_ATTRS, TERMINAL_KEY, bootstrap_label, dimension_changes, merge_versions,
-    midnight, terminal_changes,
+    RUN_DATE, TERMINAL_ATTRS, TERMINAL_KEY, bootstrap_label, dimension_changes,
+    midnight, snapshot_changes, touched_histories, with_later_histories,
 )
 from cardledger.operators.source_state import DIMENSIONS, end_of_day, source_state
 from cardledger.operators.transactions import (
     FACT_COLUMNS, first_deliveries, parse_transaction_lines, validate_transactions,
 )
 from cardledger.plans.inputs import DropTables, days_between, files_by_day
+from cardledger.plans.rebuild import HISTORY_KEYS
 from cardledger import schemas
 
-REPORT_DATES = schemas.struct(("event_date", schemas.D), ("as_of", schemas.D))
+REPORT_DATES = schemas.struct(("event_date", schemas.D), ("as_of", schemas.S))
 STORED_REPORT = schemas.with_fields(schemas.REP_FRAUD, ("trans_id", schemas.S), ("card_num", schemas.S))
 STORED_DATED = schemas.with_fields(STORED_REPORT, ("event_date", schemas.D))
-REPORT_ROWS = schemas.with_fields(STORED_REPORT, ("as_of", schemas.D), ("event_date", schemas.D))
+REPORT_ROWS = schemas.with_fields(STORED_REPORT, ("as_of", schemas.S), ("event_date", schemas.D))
 HISTORY_TABLES = {"cards": "dim_cards", "accounts": "dim_accounts", "clients": "dim_clients",
                   "terminals": "dim_terminals"}
+NIGHTS_PER_COPY = 7
 MARK_SOURCES = ("cards", "accounts", "clients", "blacklist", "transactions")
 REPORT_TABLES = ("fact_transactions", "fact_passport_blacklist", "dim_cards", "dim_accounts",
                  "dim_clients", "dim_terminals", "watermarks", "rep_fraud")
@@ -109,18 +116,18 @@ class Warehouse:
         fs, p = self._fs(path + "/_SUCCESS")
         return bool(fs.exists(p))
 
-    def _days(self, table: str, prefix: str) -> list[dt.date]:
-        """Days of the committed ``prefix=YYYY-MM-DD`` folders of a table, ascending."""
+    def _tags(self, table: str, prefix: str) -> list[str]:
+        """Values of the committed ``prefix=value`` folders of a table, ascending as text."""
         fs, p = self._fs(self.path(table))
         if not fs.exists(p):
             return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith(prefix + "="):
-                if self._committed(self.path(table, name)):
-                    out.append(dt.date.fromisoformat(name.split("=", 1)[1]))
-        return sorted(out)
+        names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+        return sorted(n.split("=", 1)[1] for n in names
+                      if n.startswith(prefix + "=") and self._committed(self.path(table, n)))
+
+    def _days(self, table: str, prefix: str) -> list[dt.date]:
+        """Days of the committed ``prefix=YYYY-MM-DD`` folders of a table, ascending."""
+        return [dt.date.fromisoformat(t) for t in self._tags(table, prefix)]
 
     def _mark_partitions(self, table: str, prefix: str, first: dt.date, last: dt.date) -> None:
         """Mark every day folder of a partitioned write as committed.
@@ -183,8 +190,42 @@ class Warehouse:
         return self._read("watermarks", f"as_of={as_of.isoformat()}", schema=schemas.WATERMARKS)
 
     def history(self, source: str, as_of: dt.date) -> DataFrame:
+        """A history as it stands after night ``as_of``: the last whole copy with the changes since."""
         table = HISTORY_TABLES[source]
-        return self._read(table, f"as_of={as_of.isoformat()}", schema=_hist_schema(table))
+        copies = [d.isoformat() for d in self._days(table, "as_of") if d <= as_of]
+        if not copies:
+            raise RuntimeError(f"no history of {source} was written up to {as_of}")
+        whole = self._read(table, f"as_of={copies[-1]}", schema=_hist_schema(table))
+        later = [t for t in self._tags(f"{table}_changes", "as_of")
+                 if copies[-1] < t < _next_tag(as_of)]
+        return with_later_histories(whole, self._history_changes(source, later), HISTORY_KEYS[source],
+                                    "as_of") if later else whole
+
+    def _history_changes(self, source: str, tags: list[str]) -> DataFrame:
+        """Histories of the keys touched by the writes ``tags``, with the write in ``as_of``."""
+        table = HISTORY_TABLES[source]
+        stored = schemas.with_fields(_hist_schema(table), ("as_of", schemas.S))
+        return self.spark.read.schema(stored).option("basePath", self.path(f"{table}_changes")).parquet(
+            *[self.path(f"{table}_changes", f"as_of={t}") for t in tags])
+
+    def write_history_changes(self, source: str, histories: DataFrame, tag: str) -> None:
+        """Write whole histories of some keys, which replace those stored before ``tag``."""
+        self._write(histories, f"{HISTORY_TABLES[source]}_changes", f"as_of={tag}")
+
+    def next_correction(self, night: dt.date) -> str:
+        """Tag of the first correction after ``night`` whose report is not yet written."""
+        done = [int(t.split(".")[1]) for t in self._tags("rep_fraud_dates", "as_of")
+                if t.startswith(f"{night}.")]
+        return f"{night}.{max(done, default=0) + 1:04d}"
+
+    def staged(self, name: str, nights: list[dt.date], schema) -> DataFrame:
+        """Drop lines that the nights staged, with the night in ``as_of``."""
+        held = set(self._days(f"staging/{name}", "as_of")) & set(nights)
+        stored = schemas.with_fields(schema, ("as_of", schemas.D))
+        if not held:
+            return self.spark.createDataFrame([], stored)
+        return self.spark.read.schema(stored).option("basePath", self.path("staging", name)).parquet(
+            *[self.path("staging", name, f"as_of={d}") for d in sorted(held)])
 
     def fact_days(self, table: str = "fact_transactions") -> list[dt.date]:
         return self._days(table, "business_date")
@@ -226,7 +267,9 @@ class Warehouse:
         for d in DIMENSIONS:
             empty = self.spark.createDataFrame([], _hist_schema(HISTORY_TABLES[d.source]))
             added = dimension_changes(empty, states[d.source], d, label, None)
-            marks[d.source] = self._add_versions(d.source, empty, added, d.out_key, d.out_attrs, label)
+            self._write(touched_histories(empty, added, d.out_key, d.out_attrs), HISTORY_TABLES[d.source],
+                        f"as_of={label.isoformat()}")
+            marks[d.source] = self.history(d.source, label).agg(F.max("effective_from")).first()[0]
         empty_t = self.spark.createDataFrame([], _hist_schema("dim_terminals"))
         self._write(empty_t, "dim_terminals", f"as_of={label.isoformat()}")
         marks["blacklist"] = FILE_MARK_START
@@ -270,6 +313,20 @@ class Warehouse:
         return self._read("watermarks", schema=stored).select(
             F.col("as_of").alias("business_date"), "source", "last_update_dt")
 
+    def adopt_histories(self, histories: dict[str, DataFrame], marks: dict[str, dt.datetime | None], day: dt.date) -> None:
+        """Take over histories built elsewhere as the state after night ``day``, from which nights can go on."""
+        in_parallel(*[lambda s=source, h=h: self._write(h, HISTORY_TABLES[s], f"as_of={day.isoformat()}")
+                      for source, h in histories.items()])
+        self.write_marks(day, {"blacklist": FILE_MARK_START, "transactions": FILE_MARK_START} | marks)
+
+    def restore_staging(self, tables: DropTables, first: dt.date, last: dt.date) -> None:
+        """Write the drops that the nights ``first .. last`` staged, so that they can be corrected."""
+        for name, drops in (("transactions", tables.transactions), ("terminals", tables.terminals),
+                            ("blacklist", tables.blacklist)):
+            dated = drops.withColumn("as_of", business_date_of_file("file_name"))
+            self._write_days(dated.where(F.col("as_of").between(date_literal(first), date_literal(last))),
+                             f"staging/{name}", "as_of", first, last)
+
     # ------------------------------------------------------------------ nightly load
     def _previous_night(self, day: dt.date) -> dt.date:
         prev = day - dt.timedelta(days=1)
@@ -340,7 +397,7 @@ class Warehouse:
             else:
                 snapshot = staged.terminals.groupBy(TERMINAL_KEY).agg(
                     F.max(F.struct(*TERMINAL_ATTRS)).alias("_a")).select(TERMINAL_KEY, "_a.*")
-                added = terminal_changes(hist, snapshot, day, track_terminal_changes)
+                added = snapshot_changes(hist, snapshot, TERMINAL_KEY, TERMINAL_ATTRS, day, track_terminal_changes)
             self._add_versions("terminals", hist, added, TERMINAL_KEY, TERMINAL_ATTRS, day)
 
         found = in_parallel(*[lambda d=d: dimension(d) for d in DIMENSIONS], terminals)
@@ -348,13 +405,17 @@ class Warehouse:
 
     def _add_versions(self, source: str, prev: DataFrame, added: DataFrame, key: str,
                       attrs: tuple[str, ...], day: dt.date) -> dt.datetime | None:
-        """Write the rows a night adds to a history, then the history with them.
+        """Write the rows a night adds to a history, and the histories of the keys they touch.
 
         Returns the latest change among the added versions (tombstones aside).
         """
-        tag = f"as_of={day.isoformat()}"
+        table, tag = HISTORY_TABLES[source], f"as_of={day.isoformat()}"
         added = self._write_read(added, "staging", f"new_{source}", tag)
-        self._write(merge_versions(prev, added, key, attrs), HISTORY_TABLES[source], tag)
+        self.write_history_changes(source, touched_histories(prev, added, key, attrs), day.isoformat())
+        copies = [d for d in self._days(table, "as_of") if d < day]
+        if (day - copies[-1]).days >= NIGHTS_PER_COPY:
+            touched = self._history_changes(source, [day.isoformat()])
+            self._write(with_later_histories(prev, touched, key, "as_of"), table, tag)
         return added.where(F.col("deleted_flg") == 0).agg(F.max("effective_from")).first()[0]
 
     def daily_load(self, inputs: NightInputs, day: dt.date) -> DataFrame:
@@ -384,14 +445,15 @@ class Warehouse:
         return marks | {source: _advance(marks.get(source), m) for source, m in found.items()}
 
     # ----------------------------------------------------------------- the report
-    def _write_report(self, rows: DataFrame, night: dt.date,
+    def _write_report(self, rows: DataFrame, night: dt.date | str,
                       dates: list[dt.date] | None = None) -> None:
-        """Write report rows (with ``trans_id`` and ``card_num``) of the dates a night owns."""
-        tag = f"as_of={night.isoformat()}"
+        """Write report rows (with ``trans_id`` and ``card_num``) of the dates a night or correction owns."""
+        tag = f"as_of={night}"
         with_date = rows.select(*STORED_REPORT.fieldNames()).withColumn(
             "event_date", F.to_date("event_dt"))
         if dates is not None:
-            listed = self._literal_rows([F.struct(date_literal(d).alias("event_date")) for d in dates])
+            listed = (self._literal_rows([F.struct(date_literal(d).alias("event_date")) for d in dates]) if dates
+                      else self.spark.createDataFrame([], schemas.struct(("event_date", schemas.D))))
             in_parallel(lambda: self._write(with_date, "rep_fraud", tag, partition_by="event_date"),
                         lambda: self._write(listed, "rep_fraud_dates", tag))
             return
@@ -400,64 +462,61 @@ class Warehouse:
         listed = self._read("rep_fraud", tag, schema=STORED_DATED).select("event_date").distinct()
         self._write(listed.coalesce(1), "rep_fraud_dates", tag)
 
-    def report_rows(self, before: dt.date | None = None) -> DataFrame:
+    def report_rows(self, before: dt.date | str | None = None) -> DataFrame:
         """Stored report rows as they stand, with ``trans_id`` and ``card_num``.
 
-        Per date, the rows of the latest night that listed the date (before ``before``).
+        Per date, the rows of the latest night or correction that listed the date (before ``before``).
         """
-        nights = [d for d in self._days("rep_fraud_dates", "as_of") if before is None or d < before]
-        written = [d for d in self._days("rep_fraud", "as_of") if d in nights]
+        nights = [t for t in self._tags("rep_fraud_dates", "as_of") if before is None or t < str(before)]
+        written = [t for t in self._tags("rep_fraud", "as_of") if t in nights]
         if not written:
             return self.spark.createDataFrame([], STORED_REPORT)
         lists = self.spark.read.schema(REPORT_DATES).option(
             "basePath", self.path("rep_fraud_dates")).parquet(
-            *[self.path("rep_fraud_dates", f"as_of={d.isoformat()}") for d in nights])
+            *[self.path("rep_fraud_dates", f"as_of={t}") for t in nights])
         latest = lists.groupBy("event_date").agg(F.max("as_of").alias("as_of"))
         rows = self.spark.read.schema(REPORT_ROWS).option("basePath", self.path("rep_fraud")).parquet(
-            *[self.path("rep_fraud", f"as_of={d.isoformat()}") for d in written])
+            *[self.path("rep_fraud", f"as_of={t}") for t in written])
         # One row per (date, night) pair: bounded by the calendar, safe to broadcast.
         return rows.join(F.broadcast(latest), ["event_date", "as_of"]).select(
             *STORED_REPORT.fieldNames())
 
-    def current_report(self, before: dt.date | None = None) -> DataFrame:
+    def current_report(self, before: dt.date | str | None = None) -> DataFrame:
         """The report as it stands, in its published columns."""
         return self.report_rows(before).select(*schemas.REP_FRAUD.fieldNames())
 
-    def _changed_card_keys(self, day: dt.date) -> tuple[DataFrame, DataFrame]:
-        """Card and terminal keys whose in-force data night ``day`` changed, from when.
+    def _changed_keys(self, source: str, day: dt.date) -> DataFrame:
+        """Keys of a history that night ``day`` touched, and from when: ``k, start``.
 
-        ``start`` is NULL when the key (or what links to it) is first seen, since its
-        first version also covers earlier facts.
+        ``start`` is NULL when the key is first seen, since its first version also covers
+        earlier facts.
         """
-        def changes(source: str, key: str) -> DataFrame:
-            # The night's own rows name the changed keys; only their versions are grouped.
-            added = self._read("staging", f"new_{source}", f"as_of={day.isoformat()}",
-                               schema=_hist_schema(HISTORY_TABLES[source]))
-            h = self.history(source, day).join(added.select(key), key, "left_semi")
-            return h.groupBy(F.col(key).alias("k")).agg(
-                F.min(F.when(F.col(RUN_DATE) == date_literal(day), F.col("effective_from"))).alias("s"),
-                F.min(RUN_DATE).alias("_first_run"),
-            ).where(F.col("s").isNotNull()).select(
-                "k", F.when(F.col("_first_run") == date_literal(day), F.lit(None)).otherwise(
-                    F.col("s")).alias("start"))
-
+        tonight = F.col(RUN_DATE) == date_literal(day)
+        return self._history_changes(source, [day.isoformat()]).groupBy(F.col(HISTORY_KEYS[source]).alias("k")).agg(
+            F.min(F.when(tonight, F.col("effective_from"))).alias("s"), F.min(RUN_DATE).alias("_first_run"),
+        ).where(F.col("s").isNotNull()).select(
+            "k", F.when(F.col("_first_run") == date_literal(day), F.lit(None)).otherwise(F.col("s")).alias("start"))
+
+    def _changed_card_keys(self, day: dt.date) -> DataFrame:
+        """Cards whose account, holder or blacklist data night ``day`` changed, from when."""
         cards_h = self.history("cards", day).select(F.rtrim("card_num").alias("card_key"),
                                                     "account_num")
         accts_h = self.history("accounts", day).select("account_num", "client")
-        clients_h = self.history("clients", day).select("client_id", "passport_num")
-        card_keys = changes("cards", "card_num").select(F.rtrim("k").alias("card_key"), "start")
-        acct = changes("accounts", "account_num").join(
+        card_keys = self._changed_keys("cards", day).select(F.rtrim("k").alias("card_key"), "start")
+        acct = self._changed_keys("accounts", day).join(
             cards_h, F.col("k") == F.col("account_num")).select("card_key", "start")
-        clients = changes("clients", "client_id")
-        bl = self.blacklist_facts(day).where(F.col("business_date") == date_literal(day)).select(
-            F.col("passport_num").alias("_p"), F.to_timestamp_ntz(F.col("entry_dt")).alias("start"))
-        bl_clients = bl.join(clients_h, F.col("_p") == F.col("passport_num")).select(
-            F.col("client_id").alias("k"), "start")
-        holder = clients.unionByName(bl_clients).join(accts_h, F.col("k") == F.col("client")).join(
+        holder = self._changed_keys("clients", day).join(accts_h, F.col("k") == F.col("client")).join(
             cards_h, "account_num").select("card_key", "start")
-        all_cards = card_keys.unionByName(acct).unionByName(holder)
-        terms = changes("terminals", TERMINAL_KEY).select(F.col("k").alias("term_key"), "start")
-        return all_cards, terms
+        listed = self.blacklist_facts(day).where(F.col("business_date") == date_literal(day))
+        return card_keys.unionByName(acct).unionByName(holder).unionByName(self.cards_of_passports(day, listed))
+
+    def cards_of_passports(self, day: dt.date, listed: DataFrame) -> DataFrame:
+        """``card_key, start`` of the cards whose holders ever had one of the ``listed`` passports."""
+        passports = listed.select("passport_num", F.to_timestamp_ntz(F.col("entry_dt")).alias("start"))
+        accounts = self.history("accounts", day).select("account_num", F.col("client").alias("client_id"))
+        return (passports.join(self.history("clients", day).select("client_id", "passport_num"), "passport_num")
+                .join(accounts, "client_id").join(self.history("cards", day), "account_num")
+                .select(F.rtrim("card_num").alias("card_key"), "start"))
 
     def affected_cards(self, day: dt.date, new_facts: DataFrame, facts: DataFrame) -> DataFrame:
         """Cards whose report rows night ``day`` may change, and from which time.
@@ -468,15 +527,24 @@ class Warehouse:
         sees it), of cards whose card, account or holder data changed or was first
         seen (from the change, or from the start), of cards that used a changed
         terminal (from an hour before), and of holders with a new blacklist entry.
-        Columns: card_key, from_ts.
         """
+        return self.cards_affected_by(new_facts, self._changed_card_keys(day),
+                                      self._changed_keys("terminals", day), facts)
+
+    def cards_affected_by(self, changed_facts: DataFrame, card_keys: DataFrame, term_keys: DataFrame,
+                          facts: DataFrame) -> DataFrame:
+        """``card_key, from_ts``: cards whose report rows changed facts, cards or terminals may change.
+
+        ``card_keys`` has ``card_key, start`` and ``term_keys`` has ``k, start``; a NULL
+        start is the beginning of time.
+        """
+        term_keys = term_keys.withColumnRenamed("k", "term_key")
         ts = F.col("trans_date")
         hour = F.expr("INTERVAL 1 HOUR")
         floor = ts_literal(FILE_MARK_START)
-        timed = new_facts.where(ts.isNotNull() & F.col("card_num").isNotNull())
+        timed = changed_facts.where(ts.isNotNull() & F.col("card_num").isNotNull())
         by_new = timed.groupBy(F.col("card_num").alias("card_key")).agg(
             (F.min(ts) - hour).alias("from_ts"))
-        card_keys, term_keys = self._changed_card_keys(day)
         by_card = card_keys.select("card_key", F.coalesce("start", floor).alias("from_ts"))
         # A literal lower bound lets the scan skip row groups of older facts (Parquet
         # statistics); a terminal first seen tonight needs all of its facts.
@@ -529,24 +597,31 @@ class Warehouse:
             raise RuntimeError(f"night {day} has no committed load")
         facts = self.facts(through=day)
         new_facts = self._read_days("fact_transactions", [day], schemas.FACT_TRANSACTIONS)
-        affected = self._write_read(self.affected_cards(day, new_facts, facts),
-                                    "staging", "affected_cards", f"as_of={day.isoformat()}")
+        return self.replace_report(day, day, self.affected_cards(day, new_facts, facts), facts, report_dt,
+                                   [day - dt.timedelta(days=1), day])
+
+    def replace_report(self, tag: dt.date | str, night: dt.date, affected: DataFrame, facts: DataFrame,
+                       report_dt: dt.date, always: list[dt.date]) -> DataFrame:
+        """Recompute the affected cards' rows; replace the dates ``always`` and those that change.
+
+        ``tag`` names the night or correction that owns the new rows; the histories are those
+        after ``night``. Returns the rows of the replaced dates.
+        """
+        as_of = f"as_of={tag}"
+        affected = self._write_read(affected, "staging", "affected_cards", as_of)
         # Written once: both the comparison and the rewrite read the recomputed rows.
-        fresh = self._write_read(self.affected_rows(day, affected, facts, report_dt),
-                                 "staging", "affected_rows", f"as_of={day.isoformat()}")
-        stored = self.report_rows(before=day)
+        fresh = self._write_read(self.affected_rows(night, affected, facts, report_dt),
+                                 "staging", "affected_rows", as_of)
+        stored = self.report_rows(before=tag)
         old = _within(stored, affected)
         changed = [r["event_date"] for r in changed_dates(old, fresh).collect()]
-        out_dates = sorted({day - dt.timedelta(days=1), day} | set(changed))
-        lits = [date_literal(d) for d in out_dates]
-        on_dates = F.to_date("event_dt").isin(*lits)
+        out_dates = sorted({*always, *changed})
+        on_dates = F.to_date("event_dt").isin(*[date_literal(d) for d in out_dates]) if out_dates else F.lit(False)
         kept = stored.where(on_dates).join(
             affected, (F.col("card_num") == F.col("card_key")) & (F.col("event_dt") >= F.col("from_ts")),
             "left_anti")
-        self._write_report(kept.unionByName(fresh.where(on_dates).select(*kept.columns)), day,
-                           out_dates)
-        return self._read("rep_fraud", f"as_of={day.isoformat()}", schema=STORED_DATED
-                          ).select(*schemas.REP_FRAUD.fieldNames())
+        self._write_report(kept.unionByName(fresh.where(on_dates).select(*kept.columns)), tag, out_dates)
+        return self._read("rep_fraud", as_of, schema=STORED_DATED).select(*schemas.REP_FRAUD.fieldNames())
 
     def daily_run(self, inputs: NightInputs, day: dt.date, report_dt: dt.date) -> DataFrame:
         """The nightly entry point: load (committed first), then report."""
@@ -561,7 +636,7 @@ class Warehouse:
     def consumed_files(self) -> DataFrame:
         from cardledger.streaming.file_stream import CONSUMED
 
-        batches = self._days_raw("consumed_files", "batch")
+        batches = self._tags("consumed_files", "batch")
         if not batches:
             return self.spark.createDataFrame([], CONSUMED)
         return self.spark.read.schema(CONSUMED).parquet(
@@ -574,14 +649,6 @@ class Warehouse:
             out.setdefault(r["kind"], []).append(r["path"])
         return out
 
-    def _days_raw(self, table: str, prefix: str) -> list[str]:
-        fs, p = self._fs(self.path(table))
-        if not fs.exists(p):
-            return []
-        return sorted(st.getPath().getName().split("=", 1)[1] for st in fs.listStatus(p)
-                      if st.isDirectory() and st.getPath().getName().startswith(prefix + "=")
-                      and self._committed(self.path(table, st.getPath().getName())))
-
     def row_counts(self) -> DataFrame:
         """Rows per warehouse table as it stands (latest night's history and marks)."""
         last = self.last_committed()
@@ -650,6 +717,11 @@ def in_parallel(*tasks):
         return [f.result() for f in futures]
 
 
+def _next_tag(day: dt.date) -> str:
+    """Follows the tags of night ``day`` and of the corrections made after it."""
+    return (day + dt.timedelta(days=1)).isoformat()
+
+
 def _ts_or_null(value: dt.datetime | None) -> Column:
     return F.lit(None).cast("timestamp_ntz") if value is None else ts_literal(value)
 
