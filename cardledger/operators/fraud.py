@@ -89,10 +89,13 @@ def enrich_transactions(tx: DataFrame, profile: DataFrame, terminals: DataFrame,
 
 def with_neighbours(enriched: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
                     lead_columns: dict[str, str] = LEAD_COLUMNS,
-                    lag_columns: dict[str, str] = LAG_COLUMNS) -> DataFrame:
-    """Next and two previous transactions of the same card (card and time known)."""
+                    lag_columns: dict[str, str] = LAG_COLUMNS, part: str = "card_num") -> DataFrame:
+    """Next and two previous transactions of the same card (card and time known).
+
+    ``part`` may name a column that divides each card's transactions further.
+    """
     seq = enriched.where(F.col("card_num").isNotNull() & F.col("trans_date").isNotNull())
-    return sequence_neighbours(seq, "card_num", "trans_date", "trans_id", lead_columns,
+    return sequence_neighbours(seq, part, "trans_date", "trans_id", lead_columns,
                                lag_columns, chunk_seconds)
 
 
@@ -143,20 +146,21 @@ def classify(neighboured: DataFrame) -> DataFrame:
     return neighboured.withColumn("event_type", event_type()).where(F.col("event_type").isNotNull())
 
 
+def event_columns() -> list[Column]:
+    """What a report row says of a labelled transaction: time, passport, full name, phone, label."""
+    fio = F.when(F.col("client_id").isNotNull(), full_name("last_name", "first_name", "patronymic"))
+    return [F.col("trans_date").alias("event_dt"), F.col("passport_num").alias("passport"), fio.alias("fio"),
+            F.col("phone"), F.col("event_type")]
+
+
 def report_rows(labelled: DataFrame, report_dt: dt.date, keys: bool = False) -> DataFrame:
-    """Report columns: event time, passport, full name, phone, label, report date.
+    """Report columns: those of the event, then the report date.
 
     With ``keys`` the transaction id and card number follow, so stored rows can be
     matched with recomputed ones.
     """
-    fio = F.when(F.col("client_id").isNotNull(),
-                 full_name("last_name", "first_name", "patronymic"))
-    extra = [F.col("trans_id"), F.col("card_num")] if keys else []
-    return labelled.select(
-        F.col("trans_date").alias("event_dt"), F.col("passport_num").alias("passport"),
-        fio.alias("fio"), F.col("phone"), F.col("event_type"),
-        date_literal(report_dt).alias("report_dt"), *extra,
-    )
+    extra = ["trans_id", "card_num"] if keys else []
+    return labelled.select(*event_columns(), date_literal(report_dt).alias("report_dt"), *extra)
 
 
 def fraud_report(enriched: DataFrame, report_dt: dt.date,
