@@ -14,7 +14,8 @@ over, so windows are found in two steps:
 Hashes travel as packed arrays, one row per batch and bucket. Within a batch every hash
 is sent once, for its smallest document, so a passage that a third of all documents
 hold reaches its bucket a few times only. The texts are shuffled once; both steps read
-the same exchange.
+the same exchange. A task holds one part of the texts at a time, of about ``PART_BYTES``
+however large the table is, and works through it in slices.
 
 Null texts have no words. Rows that repeat an id are one document to the comparison and
 stay separate rows. Ids must be whole numbers. An empty table gives an empty result.
@@ -35,6 +36,8 @@ from cardledger.llm.tables import arrow_map, offsets_of, ship_package, slices, w
 from cardledger.llm.words import Words, mix, shingles_of, words_of
 
 ANCHOR = 7
+PART_BYTES = 16 << 20
+SLICE_BYTES = 2 << 20
 _AT_ANCHOR = np.isin(np.arange(ANCHOR), (1, 2, 4))
 _REFERENCES = "docs binary, hashes binary"
 
@@ -132,12 +135,18 @@ def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return text, words.first[text] + place, runs[keep]
 
 
-def _found(text: np.ndarray, value: np.ndarray, ids: np.ndarray, matches: pa.Table, kind: type) -> np.ndarray:
-    """Which values are among the matches of their own document."""
+def _own_matches(matches: pa.Table, kind: type) -> np.ndarray:
+    """The matches of a part's documents as sorted keys of document and hash."""
     doc, hashes = _unpacked(matches, kind)
-    own = np.isin(doc, ids)
-    key = mix(doc[own].astype(np.uint64)) ^ mix(hashes[own].astype(np.uint64))
-    return np.isin(mix(ids.astype(np.uint64))[text] ^ mix(value.astype(np.uint64)), key)
+    return np.sort(mix(doc.astype(np.uint64)) ^ mix(hashes.astype(np.uint64)))
+
+
+def _found(text: np.ndarray, value: np.ndarray, ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which values are among the matches of their own document."""
+    if not len(keys):
+        return np.zeros(len(value), bool)
+    wanted = mix(ids.astype(np.uint64))[text] ^ mix(value.astype(np.uint64))
+    return keys[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)] == wanted
 
 
 def _kept_text(words: Words, bounds: np.ndarray, removed: np.ndarray, keep_layout: bool) -> list[bytes]:
@@ -172,7 +181,8 @@ def without_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "
         raise ValueError(f"a window needs {2 * ANCHOR - 1} words at least")
     spark = docs.sparkSession
     ship_package(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(F.col(f"`{text_col}`")))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (id_col, text_col)]
     rest = F.struct(*others) if others else F.struct(F.lit(None).cast("int").alias("none"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -186,27 +196,27 @@ def without_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "
                 yield from _to_compare(rows.column(0).to_numpy()[text], value, parts, smaller=False, narrow=True)
 
     def send_windows(rows: pa.Table, shared: pa.Table) -> pa.Table:
-        out = []
-        for batch in rows.select(["id", "text"]).combine_chunks().to_batches():
-            for part in slices(batch, 1):
+        docs_near, values, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], _own_matches(shared, np.uint32)
+        for batch in rows.select(["id", "text"]).to_batches():
+            for part in slices(batch, 1, SLICE_BYTES):
                 ids, words = part.column(0).to_numpy(), words_of(part.column(1))
                 text, place, value = _anchors(words)
-                hit = place[_found(text, value >> np.uint64(32), ids, shared, np.uint32)]
+                hit = place[_found(text, value >> np.uint64(32), ids, keys)]
                 near = np.zeros(len(words.hashes) + 1, bool)  # windows that contain a shared anchor
                 for back in range(window - ANCHOR + 1):
                     near[hit[hit >= back] - back] = True
                 text, place, value = _windows(words, window)
                 near = near[place]
-                out += _to_compare(ids[text[near]], value[near], parts, smaller=True, narrow=False)
-        return pa.Table.from_batches(out, schema=_packed(*[np.zeros(0, np.int64)] * 3, "bucket").schema)
+                docs_near.append(ids[text[near]]), values.append(value[near])
+        return pa.Table.from_batches(_to_compare(np.concatenate(docs_near), np.concatenate(values), parts, smaller=True, narrow=False))
 
     def remove(rows: pa.Table, repeated: pa.Table) -> pa.Table:
-        out = []
-        for batch in rows.select(["id", "text", "rest"]).combine_chunks().to_batches():
-            for part in slices(batch, 1):
+        out, keys = [], _own_matches(repeated, np.uint64)
+        for batch in rows.select(["id", "text", "rest"]).to_batches():
+            for part in slices(batch, 1, SLICE_BYTES):
                 ids, words = part.column(0).to_numpy(), words_of(part.column(1))
                 text, place, value = _windows(words, window)
-                hit = place[_found(text, value, ids, repeated, np.uint64)]
+                hit = place[_found(text, value, ids, keys)]
                 cover = np.zeros(len(words.hashes) + 1, np.int64)
                 np.add.at(cover, hit, 1)
                 np.add.at(cover, hit + window, -1)

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardledger.session import new_workspace
 
@@ -53,6 +54,21 @@ def saved(df: DataFrame, purpose: str, narrow: bool = False) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def rows_that_may_match(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``wanted``, dropped before any shuffle.
+
+    Hashed keys set bits of a filter of 16 MB at most, so it can be sent to every task. Where
+    it fills up, more rows stay; none that is wanted is ever lost.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(1 << 27))
+    bits = (wanted.select(bit.alias("_bit")).groupBy(F.expr("bitmap_bucket_number(_bit)").alias("_bucket"))
+            .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(_bit))").alias("_bits")))
+    byte = F.expr("cast(conv(hex(substring(_bits, cast(bitmap_bit_position(_bit) div 8 as int) + 1, 1)), 16, 10) as int)")
+    found = F.expr("cast(bitmap_bit_position(_bit) % 8 as int)")
+    return (rows.withColumn("_bit", bit).withColumn("_bucket", F.expr("bitmap_bucket_number(_bit)"))
+            .join(F.broadcast(bits), "_bucket").filter(F.getbit(byte, found) == 1).select(*rows.columns))
+
+
 def slices(batch: pa.RecordBatch, column: int, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose ``column`` holds about ``max_bytes`` (one row at least)."""
     if not batch.num_rows:
