@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.functions import OPEN_END, business_date_of_file, date_literal, full_name, ts_literal
-from cardledger.operators import fraud
+from cardledger.operators import fraud, original_form
 from cardledger.operators import transactions as txo
 from cardledger.operators.asof import asof_join, version_intervals
 from cardledger.operators.history import RUN_DATE, TERMINAL_KEY, history_after_run
@@ -448,73 +448,14 @@ def compare_report_dates(before: DataFrame, after: DataFrame) -> DataFrame:
             .where("_differs").drop("_differs"))
 
 
-# ---------------------------------------------------------------- compatibility
+# ---------------------------------------------------------------- original form
 def fraud_report_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """The report in its original form, for comparison with the corrected one.
-
-    Full outer joins of the transactions with every version of every history (so
-    rows multiply per version and accounts or holders without transactions appear
-    with no event time), the blacklist matched on the passport alone, expiry
-    compared with the ``OPEN_END`` sentinel, the next transaction taken per history
-    card number and the previous ones per transaction card number, ties and NULL
-    times ordered last. The per-card windows use the skew-safe chunked operator.
-    """
-    from cardledger.operators.sequence import sequence_neighbours
-
+    """The report in its original form, for comparison with the corrected one."""
     rb = _rebuild(spark, folder)
-    tra = rb.facts.select("trans_id", "trans_date", "card_num", "amt", "oper_result", "terminal")
-    car = rb.history("cards").select(F.col("card_num").alias("car_card_num"), "account_num",
-                                     F.col("effective_from").alias("car_from"))
-    acc = rb.history("accounts").select(F.col("account_num").alias("acc_num"), "valid_to", "client",
-                                        F.col("effective_from").alias("acc_from"))
-    cl = rb.history("clients").select("client_id", "last_name", "first_name", "patronymic",
-                                      "passport_num", "passport_valid_to", "phone",
-                                      F.col("effective_from").alias("cl_from"))
-    pas = rb.blacklist_facts().select(F.col("passport_num").alias("black_list"),
-                                      F.col("entry_dt").alias("bl_entry"))
-    term = rb.terminal_history().select(F.col("terminal_id"), "terminal_city",
-                                        F.col("effective_from").alias("tr_from"))
-    j = (tra.join(car, tra.card_num == F.rtrim(car.car_card_num), "full")
-         .join(acc, F.col("acc_num") == F.col("account_num"), "full")
-         .join(cl, F.col("client_id") == F.col("client"), "full")
-         .join(pas, F.col("passport_num") == F.col("black_list"), "left")
-         .join(term, F.col("terminal_id") == F.col("terminal"), "full"))
-    j = j.withColumn("_tb", F.struct("trans_id", "car_from", "acc_from", "cl_from", "tr_from",
-                                     "bl_entry", "terminal_id"))
-    timed = j.where(F.col("trans_date").isNotNull())
-    untimed = j.where(F.col("trans_date").isNull())
-    inner = sequence_neighbours(timed, "card_num", "trans_date", "_tb", {},
-                                {"trans_date": "date", "amt": "amt", "oper_result": "result"})
-    outer = sequence_neighbours(
-        inner, "car_card_num", "trans_date", "_tb",
-        {"terminal_city": "next_city", "trans_date": "next_date"},
-        {"prev_date": "pdate", "prev_amt": "pamt", "prev_result": "presult"})
-    # Lag of a lag: the previous row's previous values, per history card number.
-    outer = (outer.withColumnRenamed("prev_pdate", "prevprev_date")
-             .withColumnRenamed("prev_pamt", "prevprev_amt")
-             .withColumnRenamed("prev_presult", "prevprev_result")
-             .drop("prev2_pdate", "prev2_pamt", "prev2_presult"))
-    rows = outer.unionByName(untimed, allowMissingColumns=True)
-    sentinel = F.to_date(ts_literal(OPEN_END))
-    city = (F.col("terminal_city") != F.col("next_city")) & (
-        F.col("next_date") < F.col("trans_date") + F.expr("INTERVAL 1 HOUR"))
-    passport = F.col("black_list").isNotNull() | (F.col("passport_valid_to") < sentinel)
-    account = F.col("valid_to") < sentinel
-    amount = ((F.col("oper_result") == "SUCCESS") & (F.col("prev_result") == "REJECT")
-              & (F.col("prevprev_result") == "REJECT") & (F.col("amt") < F.col("prev_amt"))
-              & (F.col("prev_amt") < F.col("prevprev_amt"))
-              & (F.col("trans_date") < F.col("prevprev_date") + F.expr("INTERVAL 20 MINUTES")))
-    label = (F.when(F.coalesce(city, F.lit(False)), fraud.DIFFERENT_CITIES)
-             .when(F.coalesce(passport, F.lit(False)), fraud.INVALID_PASSPORT)
-             .when(F.coalesce(account, F.lit(False)), fraud.INVALID_ACCOUNT)
-             .when(F.coalesce(amount, F.lit(False)), fraud.SELECTION_AMOUNT))
-    fio = F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in
-                             ("last_name", "first_name", "patronymic")])
-    return rows.select(
-        F.col("trans_date").alias("event_dt"), F.col("passport_num").alias("passport"),
-        fio.alias("fio"), "phone", label.alias("event_type"),
-        date_literal(report_date(rb)).alias("report_dt"),
-    ).where(F.col("event_type").isNotNull())
+    holders = original_form.holder_combinations(rb.history("cards"), rb.history("accounts"), rb.history("clients"),
+                                                rb.blacklist_facts())
+    tx = rb.facts.select("trans_id", "trans_date", "card_num", "amt", "oper_result", "terminal")
+    return original_form.report(tx, holders, rb.terminal_history(), report_date(rb))
 
 
 # ---------------------------------------------------------------- monitoring
