@@ -2,8 +2,9 @@
 
 A ``binaryFile`` file stream (content not read) tracks which drop files are new;
 its checkpoint makes every file count once across stops and restarts, and
-``cleanSource=archive`` moves consumed files to the archive folder (Spark archives
-a batch's files when the next batch commits). Each micro-batch is handed to
+``cleanSource=archive`` moves consumed files to the archive folder. Spark archives a
+batch's files once the next batch is planned, so every batch with files is followed by
+an empty one. Each micro-batch is handed to
 ``NightlyFromDrops``, which groups the new files by business day and runs the
 nightly job for each day in order, catching up days that brought no file. Every
 nightly step is rerunnable, so a replayed micro-batch changes nothing.
@@ -155,7 +156,10 @@ def start_drop_stream(spark: SparkSession, drop_folder: str, checkpoint: str, ar
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     handler.archive = archive
-    files = reader.load(drop_folder).select("path")
+    # The watermark on the time of arrival moves with every batch that brings files, and a
+    # moved watermark makes Spark run another batch: that one archives the files.
+    arrived = reader.load(drop_folder).select("path", F.current_timestamp().alias("arrived"))
+    files = arrived.withWatermark("arrived", "0 seconds").dropDuplicatesWithinWatermark(["path"]).select("path")
     writer = files.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")

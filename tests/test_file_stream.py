@@ -30,11 +30,12 @@ def test_split_and_late_deliveries_lose_nothing(spark, tmp_path):
     drop.mkdir()
     wh = Warehouse(spark, str(tmp_path / "warehouse"))
     handler = NightlyFromDrops(wh, _no_sources(spark), DAY, DAY, run_report=False)
-    for part in (1, 2, 3):  # by the third, Spark has archived the first
+    for part in (1, 2, 3):
         (drop / f"transactions_20250301_{part}.csv").write_text(HEADER + _line(part))
         start_drop_stream(spark, str(drop), str(tmp_path / "checkpoint"), str(archive), handler
                           ).awaitTermination()
-    assert not (drop / "transactions_20250301_1.csv").exists()
+        assert not list(drop.iterdir())  # every consumed file is in the archive
+        assert len(list(archive.rglob("transactions_20250301_*.csv"))) == part
     got = {r["trans_id"]: r["trans_date"] for r in wh.facts().collect()}
     assert got == {f"t{n}": dt.datetime(2025, 3, 1, 10, 0, n, 10) for n in (1, 2, 3)}
 
