@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions import OPEN_END, date_literal, full_name, ts_literal, within
@@ -234,3 +234,28 @@ def common_point_terminals(tx: DataFrame, terminals: DataFrame) -> DataFrame:
     return (first_use.join(misused, F.col("card_num") == F.col("_card"), "left")
             .groupBy("terminal").agg(F.count(F.lit(1)).alias("cards"), F.sum(later).alias("misused_later"))
             .withColumn("share", F.col("misused_later") / F.col("cards")))
+
+
+def _digits(passport: Column | str) -> Column:
+    """A passport's digits, NULL if it has none."""
+    return F.nullif(F.regexp_replace(passport, "[^0-9]", ""), F.lit(""))
+
+
+def missed_blacklist_hits(enriched: DataFrame, clients: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """Transactions of blacklisted people that the passport rule misses.
+
+    The rule compares the passport in force with the list as written. Here all passports
+    that the holder had up to then count, and only their digits. ``reason`` is ``spelling`` if
+    the passport in force is listed by its digits, else ``replaced``. The list is matched with
+    the holders' versions, so transactions meet only holders with a listed passport.
+    """
+    listed = blacklist.select(_digits("passport_num").alias("_digits"), "entry_dt").where(
+        F.col("_digits").isNotNull()).groupBy("_digits").agg(F.min("entry_dt").alias("own_entry"))
+    versions = clients.withColumn("_digits", _digits("passport_num")).join(listed, "_digits", "left")
+    so_far = Window.partitionBy("client_id").orderBy("effective_from").rowsBetween(Window.unboundedPreceding, 0)
+    versions = versions.withColumn("first_entry", F.min("own_entry").over(so_far))
+    intervals = version_intervals(versions, F.col("client_id"), ["own_entry", "first_entry"], "h_").where("h_first_entry IS NOT NULL")
+    found = asof_join(enriched.where(F.col("client_id").isNotNull()), "client_id", "trans_date", intervals, "h_")
+    reason = F.when(F.col("h_own_entry") <= _day(), "spelling").otherwise("replaced")
+    return found.where((F.col("h_first_entry") <= _day()) & ~blacklisted_passport()).select(
+        "trans_id", "trans_date", "client_id", "passport_num", F.col("h_first_entry").alias("entry_dt"), reason.alias("reason"))

@@ -345,3 +345,32 @@ def repaired_history(damaged: DataFrame, state: DataFrame, key: str, attrs: tupl
     kept = damaged.where(~undated).select(key, *attrs, "effective_from", "deleted_flg").dropDuplicates([key, "effective_from"])
     added = snapshot_changes(with_effective_to(kept, key), state, key, attrs, day).drop(RUN_DATE)
     return _finish(kept.unionByName(added).withColumn(RUN_DATE, date_literal(day - dt.timedelta(days=1))), key, attrs)
+
+
+def missed_changes(hist: DataFrame, state: DataFrame, dim: Dimension, day: dt.date) -> DataFrame:
+    """What a card, account or holder history lacks of the source as read at ``day`` 00:00.
+
+    A nightly load takes what changed after its mark, so a change that was committed late
+    and is stamped before the mark never arrives. Here every source row is compared with
+    the key's last version. Returns the rows that repair the history, with ``problem``:
+
+    * ``missing``: in the source, but without a version or with a tombstone as its last one
+    * ``changed``: other values than the last version
+    * ``removed``: a live last version, but not in the source
+
+    The first two start at the source row's change time (one second after the last version,
+    should that start later), ``removed`` is a tombstone from ``day`` 00:00.
+    """
+    key, attrs = dim.out_key, dim.out_attrs
+    source = state.select(*[F.col(s).alias(d) for s, d in dim.renames().items()], CHANGE_DT)
+    latest = latest_versions(hist)
+    last = latest.select(key, F.struct(*attrs).alias("_values"), F.col("effective_from").alias("_from"), F.col("deleted_flg").alias("_gone"))
+    problem = (F.when(F.col("_gone").isNull() | (F.col("_gone") == 1), "missing")
+               .when(~F.struct(*attrs).eqNullSafe(F.col("_values")), "changed"))
+    start = F.when(F.col(CHANGE_DT) < F.col("_from"), F.col("_from") + F.expr("INTERVAL 1 SECOND")).otherwise(F.col(CHANGE_DT))
+    label = date_literal(day - dt.timedelta(days=1))
+    found = source.join(last, key, "left").withColumn("problem", problem).where(F.col("problem").isNotNull()).select(
+        key, *attrs, start.alias("effective_from"), F.lit(0).alias("deleted_flg"), label.alias(RUN_DATE), "problem")
+    gone = latest.where("deleted_flg = 0").join(source.select(key), key, "left_anti")
+    removed = _tombstones(gone, key, attrs, day).withColumn(RUN_DATE, label).withColumn("problem", F.lit("removed"))
+    return found.unionByName(removed)

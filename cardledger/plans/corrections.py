@@ -1,6 +1,9 @@
-"""Replace a business day's drop files after later days were loaded.
+"""Corrections of what earlier nights loaded: a day's drop files, and changes the marks skipped.
 
-``correct_day`` restates what the day's files decided, and carries only what they change
+``resync_sources`` compares the card, account and holder histories with the whole source
+tables, repairs them and replaces the report dates that change.
+
+``correct_day`` replaces a business day's drop files after later days were loaded. It restates what the day's files decided, and carries only what they change
 through the later nights:
 
 * transactions whose lines differ, and the fact partitions of later days that hold them
@@ -24,9 +27,10 @@ from pyspark.sql import functions as F
 from cardledger import schemas
 from cardledger.functions import date_literal, ts_literal
 from cardledger.operators.history import (
-    RUN_DATE, TERMINAL_ATTRS, TERMINAL_KEY, history_after_run, latest_versions, midnight, rebuild_terminal_history,
-    terminal_snapshots, with_effective_to,
+    RUN_DATE, TERMINAL_ATTRS, TERMINAL_KEY, history_after_run, latest_versions, midnight, missed_changes,
+    rebuild_terminal_history, terminal_snapshots, touched_histories, with_effective_to,
 )
+from cardledger.operators.source_state import DIMENSIONS
 from cardledger.operators.transactions import first_deliveries, parse_transaction_lines
 from cardledger.plans.inputs import days_between
 from cardledger.plans.warehouse import FILE_MARK_START, NightInputs, Warehouse
@@ -73,6 +77,27 @@ def correct_day(wh: Warehouse, files: NightInputs, day: dt.date, report_dt: dt.d
     return changed_report_rows(wh.current_report(before=tag), wh.current_report())
 
 
+def resync_sources(wh: Warehouse, states: dict[str, DataFrame], report_dt: dt.date) -> DataFrame:
+    """Repair what the last night's histories lack of the source tables; list the keys.
+
+    ``states`` holds the operational tables as read at the midnight after the last night.
+    Returns ``source, key, problem, effective_from``, one row per repaired key.
+    """
+    last = wh.last_committed()
+    day, tag = last + dt.timedelta(days=1), wh.next_correction(last)
+    found = []
+    for d in DIMENSIONS:
+        hist = wh.history(d.source, last, before=tag)
+        rows = wh._write_read(missed_changes(hist, states[d.source], d, day), "staging", f"missed_{d.source}", f"as_of={tag}")
+        wh.write_history_changes(d.source, touched_histories(hist, rows.drop("problem"), d.out_key, d.out_attrs), tag)
+        found.append(rows.select(F.lit(d.source).alias("source"), F.col(d.out_key).alias("key"), "problem", "effective_from"))
+    facts = wh.facts(through=last)
+    no_terminals = wh.spark.createDataFrame([], schemas.struct(("k", schemas.S), ("start", schemas.TS)))
+    affected = wh.cards_affected_by(facts.where(F.lit(False)), wh.changed_card_keys(last, tag), no_terminals, facts)
+    wh.replace_report(tag, last, affected, facts, report_dt, [])
+    return reduce(DataFrame.unionByName, found)
+
+
 def _differing(a: DataFrame, b: DataFrame) -> DataFrame:
     """Distinct rows that only one of two tables holds."""
     return a.subtract(b).unionByName(b.subtract(a))
@@ -108,7 +133,7 @@ def _correct_terminals(wh: Warehouse, lines: DataFrame, day: dt.date, last: dt.d
     before = day - dt.timedelta(days=1)
     later = wh.staged("terminals", days_between(day + dt.timedelta(days=1), last), lines.schema).drop("as_of")
     old, new = terminal_snapshots(wh.staged("terminals", [day], lines.schema)), terminal_snapshots(lines)
-    past = history_after_run(wh.history("terminals", last), TERMINAL_KEY, before)
+    past = history_after_run(wh.history("terminals", last, before=tag), TERMINAL_KEY, before)
     live = latest_versions(past).where("deleted_flg = 0").select(TERMINAL_KEY, *TERMINAL_ATTRS, date_literal(before).alias("business_date"))
     changed = _differing(old, new).select(TERMINAL_KEY)
     if old.isEmpty() != new.isEmpty():  # a file that appears or vanishes decides about every terminal

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cardledger.functions import OPEN_END, business_date_of_file, date_literal, full_name, ts_literal
 from cardledger.operators import fraud, original_form
 from cardledger.operators import transactions as txo
+from cardledger.operators.activity import card_activity
 from cardledger.operators.asof import asof_join, version_intervals
 from cardledger.operators.history import RUN_DATE, TERMINAL_KEY, history_after_run
 from cardledger.operators.source_state import CARDS, CLIENTS, DIMENSIONS, ACCOUNTS, live_keys, extract_changes
@@ -485,3 +486,15 @@ def fraud_report_diff(spark: SparkSession, folder: str) -> DataFrame:
     the sentinel expiry test, unmatched outer-join rows) on the same inputs.
     """
     return fraud.report_difference(fraud_report(spark, folder), fraud_report_compat(spark, folder))
+
+
+def missed_blacklist_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions of blacklisted people whose passport was replaced or is written differently on the list."""
+    rb = _rebuild(spark, folder)
+    return fraud.missed_blacklist_hits(rb.enriched(), rb.history("clients"), rb.tables.blacklist)
+
+
+def card_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How active each transaction's card was in the hour, day and week up to it."""
+    facts = _rebuild(spark, folder).facts
+    return card_activity(facts.where(F.col("trans_date").isNotNull() & F.col("card_num").isNotNull()))

@@ -189,15 +189,18 @@ class Warehouse:
     def marks_table(self, as_of: dt.date) -> DataFrame:
         return self._read("watermarks", f"as_of={as_of.isoformat()}", schema=schemas.WATERMARKS)
 
-    def history(self, source: str, as_of: dt.date) -> DataFrame:
-        """A history as it stands after night ``as_of``: the last whole copy with the changes since."""
+    def history(self, source: str, as_of: dt.date, before: str | None = None) -> DataFrame:
+        """A history as it stands after night ``as_of``: the last whole copy with the changes since.
+
+        With ``before``, a correction's tag, neither that correction nor later ones count.
+        """
         table = HISTORY_TABLES[source]
         copies = [d.isoformat() for d in self._days(table, "as_of") if d <= as_of]
         if not copies:
             raise RuntimeError(f"no history of {source} was written up to {as_of}")
         whole = self._read(table, f"as_of={copies[-1]}", schema=_hist_schema(table))
         later = [t for t in self._tags(f"{table}_changes", "as_of")
-                 if copies[-1] < t < _next_tag(as_of)]
+                 if copies[-1] < t < (before or _next_tag(as_of))]
         return with_later_histories(whole, self._history_changes(source, later), HISTORY_KEYS[source],
                                     "as_of") if later else whole
 
@@ -353,10 +356,9 @@ class Warehouse:
         """Write the fact partition of ``day`` (replacing a rerun's) and the quarantine."""
         tag = f"business_date={day.isoformat()}"
         parsed = parse_transaction_lines(staged.lines)
-        earlier = self.facts(before=day).select("trans_id")
         # Narrowed to tonight's ids first, so the ids of all earlier facts are not shuffled
         # while tonight's lines are few enough to broadcast.
-        repeated = earlier.join(parsed.select("trans_id"), "trans_id", "left_semi")
+        repeated = ids_in_range(self.facts(before=day), parsed).join(parsed.select("trans_id"), "trans_id", "left_semi")
         new = first_deliveries(parsed).join(repeated, "trans_id", "left_anti")
         # Sorted by card, so each row group covers a narrow card range and a scan for
         # a few cards' whole history skips the rest (Parquet min/max statistics).
@@ -485,30 +487,29 @@ class Warehouse:
         """The report as it stands, in its published columns."""
         return self.report_rows(before).select(*schemas.REP_FRAUD.fieldNames())
 
-    def _changed_keys(self, source: str, day: dt.date) -> DataFrame:
-        """Keys of a history that night ``day`` touched, and from when: ``k, start``.
+    def _changed_keys(self, source: str, day: dt.date, tag: str | None = None) -> DataFrame:
+        """Keys of a history that night ``day`` (or the write ``tag``) touched, and from when: ``k, start``.
 
         ``start`` is NULL when the key is first seen, since its first version also covers
         earlier facts.
         """
         tonight = F.col(RUN_DATE) == date_literal(day)
-        return self._history_changes(source, [day.isoformat()]).groupBy(F.col(HISTORY_KEYS[source]).alias("k")).agg(
+        return self._history_changes(source, [tag or day.isoformat()]).groupBy(F.col(HISTORY_KEYS[source]).alias("k")).agg(
             F.min(F.when(tonight, F.col("effective_from"))).alias("s"), F.min(RUN_DATE).alias("_first_run"),
         ).where(F.col("s").isNotNull()).select(
             "k", F.when(F.col("_first_run") == date_literal(day), F.lit(None)).otherwise(F.col("s")).alias("start"))
 
-    def _changed_card_keys(self, day: dt.date) -> DataFrame:
-        """Cards whose account, holder or blacklist data night ``day`` changed, from when."""
+    def changed_card_keys(self, day: dt.date, tag: str | None = None) -> DataFrame:
+        """Cards whose account or holder data night ``day`` (or the write ``tag``) changed, from when."""
         cards_h = self.history("cards", day).select(F.rtrim("card_num").alias("card_key"),
                                                     "account_num")
         accts_h = self.history("accounts", day).select("account_num", "client")
-        card_keys = self._changed_keys("cards", day).select(F.rtrim("k").alias("card_key"), "start")
-        acct = self._changed_keys("accounts", day).join(
+        card_keys = self._changed_keys("cards", day, tag).select(F.rtrim("k").alias("card_key"), "start")
+        acct = self._changed_keys("accounts", day, tag).join(
             cards_h, F.col("k") == F.col("account_num")).select("card_key", "start")
-        holder = self._changed_keys("clients", day).join(accts_h, F.col("k") == F.col("client")).join(
+        holder = self._changed_keys("clients", day, tag).join(accts_h, F.col("k") == F.col("client")).join(
             cards_h, "account_num").select("card_key", "start")
-        listed = self.blacklist_facts(day).where(F.col("business_date") == date_literal(day))
-        return card_keys.unionByName(acct).unionByName(holder).unionByName(self.cards_of_passports(day, listed))
+        return card_keys.unionByName(acct).unionByName(holder)
 
     def cards_of_passports(self, day: dt.date, listed: DataFrame) -> DataFrame:
         """``card_key, start`` of the cards whose holders ever had one of the ``listed`` passports."""
@@ -528,8 +529,9 @@ class Warehouse:
         seen (from the change, or from the start), of cards that used a changed
         terminal (from an hour before), and of holders with a new blacklist entry.
         """
-        return self.cards_affected_by(new_facts, self._changed_card_keys(day),
-                                      self._changed_keys("terminals", day), facts)
+        listed = self.blacklist_facts(day).where(F.col("business_date") == date_literal(day))
+        card_keys = self.changed_card_keys(day).unionByName(self.cards_of_passports(day, listed))
+        return self.cards_affected_by(new_facts, card_keys, self._changed_keys("terminals", day), facts)
 
     def cards_affected_by(self, changed_facts: DataFrame, card_keys: DataFrame, term_keys: DataFrame,
                           facts: DataFrame) -> DataFrame:
@@ -674,6 +676,16 @@ def changed_dates(before: DataFrame, after: DataFrame) -> DataFrame:
         F.to_date("event_dt").alias("event_date")).distinct()
 
 
+def ids_in_range(facts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Ids of ``facts`` between the least and the greatest id of ``lines``.
+
+    Ids mostly grow with time, so Parquet statistics let the scan skip the days whose ids
+    all lie outside; where they don't grow, more is read and the result is the same.
+    """
+    least, greatest = lines.agg(F.min("trans_id"), F.max("trans_id")).first()
+    return facts.select("trans_id").where(F.col("trans_id").between(F.lit(least), F.lit(greatest)))
+
+
 def _since(facts: DataFrame, since: dt.datetime | None, slack=None) -> DataFrame:
     """Facts at or after ``since`` (less ``slack``); none when there is no bound."""
     if since is None:

@@ -75,3 +75,16 @@ def test_fact_scan_selects_affected_cards(spark, tmp_path):
     assert [r["card_num"] for r in later.collect()] == ["c2"]
     assert _affected_scan(facts, affected.where(F.lit(False)), F.expr("INTERVAL 20 MINUTES")
                           ).count() == 0
+
+
+def test_redelivery_lookup_skips_days_with_other_ids(spark, tmp_path):
+    from cardledger.plans.warehouse import ids_in_range
+
+    for day, ids in ((1, ("001", "002")), (2, ("003", "004")), (3, ("005", "006"))):
+        spark.createDataFrame([(i,) for i in ids], "trans_id string").coalesce(1).write.parquet(f"{tmp_path}/day={day}")
+    tonight = spark.createDataFrame([("004",), ("007",), (None,)], "trans_id string")
+    ids = ids_in_range(spark.read.parquet(str(tmp_path)), tonight)
+    pushed = [line for line in _plan(ids).splitlines() if "PushedFilters" in line]
+    assert any("GreaterThanOrEqual(trans_id,004)" in line and "LessThanOrEqual(trans_id,007)" in line for line in pushed), pushed
+    assert sorted(r["trans_id"] for r in ids.collect()) == ["004", "005", "006"]
+    assert ids_in_range(ids, tonight.limit(0)).count() == 0

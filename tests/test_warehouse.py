@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cardledger.plans import warehouse
 from cardledger.plans.inputs import load_tables
 from cardledger.plans.queries import compare_report_dates
 from cardledger.plans.rebuild import SpanRebuild
@@ -23,9 +24,12 @@ def setup(spark):
     last = full.first_day + dt.timedelta(days=NIGHTS - 1)
     rdt = full.last_day + dt.timedelta(days=1)
     wh = Warehouse(spark, new_workspace(spark, "test-backfill"))
+    copies = pytest.MonkeyPatch()
+    copies.setattr(warehouse, "NIGHTS_PER_COPY", 3)  # some nights copy the histories, others don't
     # Keep the rows, not the plan: later tests rerun nights and replace their files.
     report = backfill(wh, tables, full.first_day, last, rdt)
     report = spark.createDataFrame(report.collect(), report.schema)
+    copies.undo()
     return tables, SpanRebuild(spark, tables, full.first_day, last), wh, report, last, rdt
 
 
@@ -43,6 +47,16 @@ def test_backfill_equals_rebuild(setup):
     assert _same(wh.blacklist_facts().select("passport_num", "entry_dt"), rb.blacklist_facts())
 
 
+def test_a_night_writes_only_the_keys_it_touched(setup):
+    _, _, wh, _, last, _ = setup
+    assert wh._days("dim_cards", "as_of")[-1] < last  # the last night wrote no copy
+    for source, key in (("cards", "card_num"), ("terminals", "terminal_id")):
+        written = wh._history_changes(source, [last.isoformat()])
+        touched = {r[0] for r in wh.history(source, last).where(F.col("run_date") == F.lit(last)).select(key).collect()}
+        assert {r[0] for r in written.select(key).collect()} == touched
+        assert len(touched) < wh.history(source, last).select(key).distinct().count()
+
+
 def test_marks_never_move_back(setup):
     _, _, wh, _, _, _ = setup
     days = wh.committed_days()
