@@ -8,6 +8,7 @@ a similarity of 0.8 leaves no more out. Runs start there and have lengths around
 template's. A text with such a run also holds one of a few telling word parts; other
 texts are dropped first.
 
+Licences that differ in a few words only (``TELLING_APART``) are told apart by these words.
 Of overlapping runs the one that shares most with its template counts. Null texts and texts
 without a notice have no row. Repeated rows count again. An empty table gives an empty result.
 """
@@ -75,7 +76,21 @@ TEMPLATES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    *[(f"CC-BY-{code}-4.0", f"This work is licensed under a Creative Commons Attribution-{terms} 4.0 International License.")
+      for code, terms in (("SA", "ShareAlike"), ("NC", "NonCommercial"), ("ND", "NoDerivatives"), ("NC-SA", "NonCommercial-ShareAlike"),
+                          ("NC-ND", "NonCommercial-NoDerivatives"))],
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+                 "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+                 "as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
 ]
+#: Words that tell two licences of nearly the same wording apart: a notice must have those of its template and no others.
+TELLING_APART = ("affero", "lesser", "noncommercial", "noderivatives", "sharealike", "nc", "nd", "sa")
 
 
 def _bigrams(text: str) -> list[str]:
@@ -137,13 +152,16 @@ def licence_notices(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
 
     def alike(name: str, own: list[str], opening: list[str]) -> Column:
         step = max(1, len(own) // 16)
+        terms = F.lit(" ".join(w for w in TELLING_APART if any(w in b.split() for b in own)))
         sizes = [n for n in range(len(own) % step, int(len(own) * spread) + 1, step) if n >= len(own) / spread]
 
         def compare(n: Column) -> Column:
             part = F.slice("run", 1, n)
             shared = F.size(F.array_intersect(part, F.array(*map(F.lit, own))))
             similarity = 2.0 * shared / (F.size(F.array_distinct(part)) + len(own))
-            return F.when(similarity >= least, F.struct(shared.alias("shared"), similarity.alias("similarity"),
+            words = F.split(F.concat_ws(" ", part), " ")
+            same_terms = F.concat_ws(" ", F.array_intersect(F.array(*map(F.lit, TELLING_APART)), words)) == terms
+            return F.when((similarity >= least) & same_terms, F.struct(shared.alias("shared"), similarity.alias("similarity"),
                                                         (F.col("start") + F.size(part)).alias("end"), F.lit(name).alias("licence")))
 
         return F.when(F.element_at("run", 1).isin(opening), F.array_max(F.transform(F.array(*map(F.lit, sizes)), compare)))

@@ -25,10 +25,13 @@ from pyspark.sql import functions as F
 
 from cardledger.llm.tables import arrow_map
 
+# In a tag, quotes count only after "=", and the first ">" outside them ends it.
+_ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|svg|textarea|select|iframe|object)\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
+    r"""|<svg\b(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*?/>"""
+    rf"|<(script|style|noscript|template|title|svg|textarea|select|iframe|object)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({_ATTRIBUTES})>"
     r"|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
@@ -58,18 +61,20 @@ class Block:
 def blocks_of(page: str) -> list[Block]:
     """Text blocks in page order, with what surrounds them."""
     out: list[Block] = []
-    # open elements: tag, number, in furniture, in content
-    stack = [("", 0, False, False)]
+    # open elements: tag, number, in content
+    stack = [("", 0, False)]
+    # by element number: the one around it, and whether its tag or names are those of page furniture
+    around, furnishes, articles = [0], [False], []
     pieces: list[str] = []
-    linked = links = elements = at = 0
+    linked = links = at = 0
     in_head = False
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            tag, number, furniture, content = stack[-1]
-            out.append(Block(text, number, linked, furniture, content, tag in ("h1", "h2", "h3")))
+            tag, number, content = stack[-1]
+            out.append(Block(text, number, linked, False, content, tag in ("h1", "h2", "h3")))
         pieces.clear()
         linked = 0
 
@@ -101,19 +106,43 @@ def blocks_of(page: str) -> list[Block]:
             continue
         if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and stack[-1][0] == tag:
             stack.pop()  # these end the one before them
-        _, _, furniture, content = stack[-1]
+        _, parent, content = stack[-1]
         names = {w for found in _NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(found).lower())} if m[4] else set()
         own = tag in _BOILERPLATE_TAGS or bool(names & _BOILERPLATE_NAMES) or bool(m[4] and _HIDDEN.search(m[4]))
         if own and tag in ("header", "body", "html", "main") and (content or tag != "header"):
             own = False  # an article's own header, or classes of the whole page
-        elements += 1
-        stack.append((tag, elements, furniture or own, content or tag in _CONTENT_TAGS or bool(names & _CONTENT_NAMES)))
+        if tag in _CONTENT_TAGS:
+            articles.append(len(around))
+        stack.append((tag, len(around), content or tag in _CONTENT_TAGS or bool(names & _CONTENT_NAMES)))
+        around.append(parent), furnishes.append(own)
     if not in_head:
         pieces.append(page[at:])
     close()
+    _mark_furniture(out, around, furnishes, articles)
     return out
 
 
+def _mark_furniture(blocks: list[Block], around: list[int], furnishes: list[bool], articles: list[int]) -> None:
+    """Mark blocks inside page furniture.
+
+    The page's longest ``article`` or ``main``, and what it lies in, is no furniture whatever
+    its classes say: ``has-sidebar`` is a layout around the article, not a sidebar.
+    """
+    size = [0] * len(around)
+    for block in blocks:
+        size[block.parent] += len(block.text)
+    for i in range(len(around) - 1, 0, -1):
+        size[around[i]] += size[i]
+    element = max(articles, key=lambda i: size[i], default=0)
+    while element:
+        furnishes[element] = False
+        element = around[element]
+    for i in range(1, len(around)):
+        furnishes[i] = furnishes[i] or furnishes[around[i]]
+    for block in blocks:
+        block.furniture = furnishes[block.parent]
+
+
 def prices(block: Block) -> tuple[float, float]:
     """What it costs to call the block boilerplate, and to call it content."""
     keep, drop = min(len(block.text) / 100, 3.0), 1.0
@@ -129,36 +158,53 @@ def prices(block: Block) -> tuple[float, float]:
 
 
 def minimum_cut(source: list[float], sink: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
-    """Which nodes stay with the source when the terminals are cut apart at the least capacity."""
+    """Which nodes stay with the source when the terminals are cut apart at the least capacity.
+
+    Flow is sent along shortest ways only, all of one length at a time, so long pages take
+    few searches of the whole graph.
+    """
     n = len(source)
     room: list[dict[int, float]] = [{} for _ in range(n)]
     for a, b, weight in edges:
         room[a][b] = room[a].get(b, 0.0) + weight
         room[b][a] = room[b].get(a, 0.0) + weight
+    ways = [list(r) for r in room]
     excess = [a - b for a, b in zip(source, sink)]  # flow straight from source through a node to sink
     while True:
-        came: dict[int, int] = {i: -1 for i in range(n) if excess[i] > 1e-9}
-        queue, end = deque(came), -1
+        level = [0 if e > 1e-9 else -1 for e in excess]
+        queue, reached = deque(i for i in range(n) if not level[i]), False
         while queue:
             i = queue.popleft()
-            if excess[i] < -1e-9:
-                end = i
-                break
-            for j, left in room[i].items():
-                if left > 1e-9 and j not in came:
-                    came[j] = i
+            reached = reached or excess[i] < -1e-9
+            for j in ways[i]:
+                if level[j] < 0 and room[i][j] > 1e-9:
+                    level[j] = level[i] + 1
                     queue.append(j)
-        if end < 0:
-            return [i in came for i in range(n)]
-        path = [end]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        flow = min(-excess[end], excess[path[-1]], *(room[b][a] for a, b in zip(path, path[1:])))
-        excess[end] += flow
-        excess[path[-1]] -= flow
-        for a, b in zip(path, path[1:]):
-            room[b][a] -= flow
-            room[a][b] += flow
+        if not reached:
+            return [at >= 0 for at in level]
+        tried = [0] * n
+        for start in range(n):
+            path = [start]
+            while path and not level[start] and excess[start] > 1e-9:
+                i = path[-1]
+                if excess[i] < -1e-9:
+                    flow = min(-excess[i], excess[start], *(room[a][b] for a, b in zip(path, path[1:])))
+                    excess[i] += flow
+                    excess[start] -= flow
+                    for a, b in zip(path, path[1:]):
+                        room[a][b] -= flow
+                        room[b][a] += flow
+                    path = [start]
+                elif tried[i] == len(ways[i]):
+                    path.pop()
+                    if path:
+                        tried[path[-1]] += 1
+                else:
+                    j = ways[i][tried[i]]
+                    if level[j] == level[i] + 1 and room[i][j] > 1e-9:
+                        path.append(j)
+                    else:
+                        tried[i] += 1
 
 
 def main_text(page: str | None) -> str:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import textwrap
+import time
 import zlib
 
 import numpy as np
@@ -200,3 +201,31 @@ def test_licence_notices_within_lines_and_across_them(spark):
     found = licences.licence_notices(spark.createDataFrame(rows, "doc_id string, text string")).collect()
     expected = {(i, i.split()[1], 1) for i in wrapped} | {("inline", "MIT", 1), ("two", "CC-BY-4.0", 2), ("terms", "MIT", 1)}
     assert {(r["id"], r["licence"], r["n_lines"]) for r in found} == expected
+
+
+def test_main_text_survives_classes_quotes_and_size():
+    words = "Some words of the article. " * 8
+    article = f"<article><h1>Title here</h1><p>{words}</p></article>"
+    side = "<div class='sidebar'><p>Recent posts</p></div>"
+    pages = [f"<div class='layout has-sidebar'>{article}{side}</div>", article.replace("<article>", '<article class="post share-enabled">'),
+             "<svg/>" + article, article.replace("<p>", '<p class="a"">'), f"<form>{article}</form>{side}",
+             f"{article}<div class='related'><article><p>Another one</p></article></div>"]
+    assert {main_text.main_text(p) for p in pages} == {f"Title here\n\n{words.strip()}"}
+    began = time.process_time()
+    long = main_text.main_text("".join(f"<div class={'sidebar' if i % 7 == 0 else 'x'}><p>{'word ' * (i % 60 + 1)}</p></div>" for i in range(8000)))
+    assert long and time.process_time() - began < 5
+
+
+def test_unlabelled_documents_pass_the_language_stage(spark, docs):
+    unlabelled = docs.select("doc_id", "text", F.lit(None).cast("string").alias("lang"), "source")
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == len(TEXTS)
+
+
+def test_licences_of_similar_wording_are_told_apart(spark):
+    free = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License as "
+            "published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version.")
+    rows = [("AGPL-3.0", free.format("program", ":", "Affero ", ",", 3)), ("LGPL-2.1", free.format("library", ";", "Lesser ", ";", 2.1)),
+            ("GPL-3.0", free.format("program", ":", "", ",", 3)), ("CC-BY-NC-ND-4.0", "Pictures are ours. Licensed under CC BY-NC-ND 4.0. Enjoy."),
+            ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.")]
+    found = licences.licence_notices(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r["id"], r["licence"], r["n_lines"]) for r in found) == sorted((i, i, 1) for i, _ in rows)
