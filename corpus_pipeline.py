@@ -23,8 +23,14 @@ LEAST_LANGUAGE_SCORE = 0.05
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and texts that resemble no learned language."""
-    scored = identified_languages(docs, fit_languages(docs))
+    """Drop texts without letters and texts that resemble no learned language.
+
+    Documents without any label teach no language; then all of them stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs
+    scored = identified_languages(docs, model)
     return scored.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("row.*")
 
 
