@@ -1,7 +1,8 @@
 """Approximate nearest neighbours with a hierarchical k-means tree.
 
 The tree is fitted on at most ``SAMPLE`` vectors, drawn by a hash of the id; every
-vector is then put into its leaf. A query visits leaves best bin first: a priority
+vector is then put into its leaf. The larger the table, the finer the tree, so that a leaf
+keeps about ``LEAF_ROWS`` vectors (up to ``SAMPLE / LEAST_SAMPLED`` leaves). A query visits leaves best bin first: a priority
 queue holds the branches seen so far by the inner product with their centre. How many
 leaves a query visits is calibrated on the sample, widening until the recall against
 brute force reaches the target. Leaves are joined with the queries that visit them and
@@ -25,6 +26,7 @@ from cardledger.llm.vectors import TILE_ROWS, matrix_of, nearest, tiles, usable
 SAMPLE = 20_000
 BRANCHES = 8
 LEAF_ROWS = 300
+LEAST_SAMPLED = 10
 CALIBRATION_QUERIES = 300
 
 
@@ -47,14 +49,15 @@ def _closest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (x @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
 
 
-def fit_tree(sample: np.ndarray) -> Tree:
+def fit_tree(sample: np.ndarray, leaf_rows: int) -> Tree:
+    """A tree whose leaves hold ``leaf_rows`` of the sampled vectors at most, copies of one vector apart."""
     rng = np.random.default_rng(5)
     tree = Tree([], [], 0)
     leaves, waiting = 0, [(sample, None)]
     while waiting:
         x, parent = waiting.pop()
         own = np.zeros(0, np.int64)
-        if len(x) > LEAF_ROWS:
+        if len(x) > leaf_rows:
             centres = _split(x, rng)
             own = _closest(x, centres)
         if len(np.unique(own)) > 1:
@@ -117,7 +120,7 @@ def tree_nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: floa
     drawn = drawn.toArrow().combine_chunks()
     sample = matrix_of(drawn.column("vector").combine_chunks())[np.argsort(drawn.column("id").to_numpy())] if total else np.zeros((0, 1))
     sample = np.random.default_rng(7).permutation(sample)
-    tree = fit_tree(sample)
+    tree = fit_tree(sample, max(LEAST_SAMPLED, LEAF_ROWS * len(sample) // max(total, 1)))
     visits = calibrated_visits(tree, sample, k, recall)
 
     def own_leaf(ids: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -66,18 +66,23 @@ def _best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.
 
 
 def _candidates(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, x: np.ndarray, k: int,
-                integers: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query, partner and score of each query's ``k`` best in a tile, itself left out."""
+                integers: bool, worst: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, partner and score of each query's ``k`` best in a tile, itself left out.
+
+    ``worst`` is the score that a partner must reach to matter: the last of the query's ``k``
+    best so far, or minus infinity while it has fewer.
+    """
     wide = integers and float(np.abs(queries).max(initial=0)) * np.abs(x).max(initial=0) * x.shape[1] >= 2.0**53
     if wide:
         queries, x = queries.astype(np.int64), x.astype(np.int64)
     scores = queries @ x.T
     other = query_ids[:, None] != ids[None, :]
     ranked = np.where(other, scores.astype(np.float64), -np.inf)
-    if len(ids) > k:
-        limit = np.partition(ranked, len(ids) - k, axis=1)[:, len(ids) - k]
-        # products of equal vectors may differ in the last bits, so near ties are kept and scored anew
-        other &= ranked >= (limit - np.abs(limit) * 1e-9 - 1e-12)[:, None]
+    limit, fresh = worst.copy(), np.isneginf(worst)
+    if len(ids) > k and fresh.any():
+        limit[fresh] = np.partition(ranked[fresh], len(ids) - k, axis=1)[:, len(ids) - k]
+    # products of equal vectors may differ in the last bits, so near ties are kept and scored anew
+    other &= ranked >= (limit - np.abs(limit) * 1e-9 - 1e-12)[:, None]
     q, c = np.nonzero(other)
     exact = scores[q, c] if integers else (queries[q] * x[c]).sum(axis=1)
     best = _best(q, ids[c], exact, k)
@@ -90,7 +95,8 @@ def nearest(queries: DataFrame, shards: DataFrame, k: int, integers: bool) -> Da
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
-        rows = 0
+        rows, most_rows = 0, 50_000
+        full, worst = np.zeros(0, np.int64), np.zeros(0)  # queries with k partners, and the last one's score
 
         def merged() -> tuple[np.ndarray, ...]:
             query, ids, scores = (np.concatenate(x) for x in zip(*held))
@@ -101,12 +107,21 @@ def nearest(queries: DataFrame, shards: DataFrame, k: int, integers: bool) -> Da
             for q_ids, q, ids, x in zip(*(batch.column(c) for c in ("query_ids", "query_matrix", "ids", "matrix"))):
                 q_ids, ids = (np.frombuffer(v.as_buffer(), np.int64) for v in (q_ids, ids))
                 q, x = (np.frombuffer(v.as_buffer()).reshape(n, -1) for v, n in ((q, len(q_ids)), (x, len(ids))))
+                limit = np.full(len(q_ids), -np.inf)
+                if len(full):
+                    at = np.minimum(np.searchsorted(full, q_ids), len(full) - 1)
+                    limit = np.where(full[at] == q_ids, worst[at], limit)
                 for low in range(0, len(q_ids), 256):
-                    held.append(_candidates(q_ids[low:low + 256], q[low:low + 256], ids, x, k, integers))
+                    part = slice(low, low + 256)
+                    held.append(_candidates(q_ids[part], q[part], ids, x, k, integers, limit[part]))
                     rows += len(held[-1][0])
-                if rows > 500_000:
+                if rows > most_rows:
                     held = [merged()]
-                    rows = 0
+                    query, _, scores = held[0]
+                    rows = len(query)
+                    most_rows = max(2 * rows, 50_000)
+                    last = np.flatnonzero(query[k - 1:] == query[:rows - k + 1]) + k - 1
+                    full, worst = query[last], scores[last].astype(np.float64)
         if held:
             query, ids, scores = merged()
             yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(ids), pa.array(scores.astype(score_type[1]))],
