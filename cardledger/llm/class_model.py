@@ -2,14 +2,17 @@
 
 A word's probability is that of its class after the class before it, times that of
 the word within its class. Exchange clustering of the ``VOCABULARY`` most frequent words,
-and of groups of rarer words with equal endings, gives the first classes. Then every word
-that occurs ``LEAST_COUNT`` times or more moves by itself to the class that makes its
-neighbours most probable, all at once in Spark tasks, as long as the class bigrams become
-more informative. Words seen less often, and unseen ones, keep the class of their ending.
-
-Only counts of bounded number reach the driver: at most ``FREQUENT`` words, the bigrams of
-the first clustering and those of classes. Word bigrams and the classes and counts of rarer
-words stay in tables, which scoring joins with the rare words of each document.
+and of groups of rarer words with equal endings, gives the first classes. Then every
+frequent word moves by itself to the class that makes its neighbours most probable, all at
+once in Spark tasks, as long as the class bigrams become more informative. Last, every
+other word that occurs ``LEAST_COUNT`` times or more gets its class in the same way. Words
+seen less often, and unseen ones, keep the class of their ending.
+
+Word bigrams are never stored: tasks read the texts again and count, for each word, the
+classes beside it. Only data of bounded size reach the driver: at most ``FREQUENT`` words
+with their classes, the bigrams of the first clustering and those of classes. Classes and
+counts of rarer words stay in a table, which scoring joins with the rare words of each
+document.
 
 Words are hashed to 64 bits; the lowest eight name the ending. A-Z count as a-z. Every
 text ends with an end token; null texts hold nothing else. An empty table gives an
@@ -18,14 +21,16 @@ empty result, and without training texts every word is unknown.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.llm.tables import arrow_map, saved, slices
+from cardledger.llm.tables import arrow_map, offsets_of, saved, slices
 from cardledger.llm.words import mix, words_of
 
 CLASSES = 24
@@ -34,7 +39,7 @@ FREQUENT = 200_000
 ENDINGS = 256
 SWEEPS = 6
 LEAST_COUNT = 3
-REASSIGNMENTS = 3
+REASSIGNMENTS = 2
 END = int(mix(np.array([1], np.uint64)).astype(np.int64)[0] & ~0xFF)
 
 
@@ -73,15 +78,13 @@ def _items(keys: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
     return np.where(found, at, len(vocabulary) + (keys & 0xFF))
 
 
-def _bigrams(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+def _bigrams(texts: DataFrame, items_of: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
     """How often each item follows each other item within a text; the end comes before a text's first word."""
-    size = len(vocabulary) + ENDINGS
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(size * size, np.int64)
         for batch in batches:
             for part in slices(batch, 0):
-                items = _items(_tokens(part.column(0))[0], vocabulary)
+                items = items_of(part.column(0))
                 if len(items):
                     pairs += np.bincount(np.roll(items, 1) * size + items, minlength=size * size)
         held = np.flatnonzero(pairs)
@@ -138,82 +141,94 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
     return own
 
 
-def _word_pairs(texts: DataFrame) -> DataFrame:
-    """How often word ``b`` follows word ``a``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, 0):
-                known, at = np.unique(_tokens(part.column(0))[0], return_inverse=True)
-                if len(at):
-                    pairs, n = np.unique(np.roll(at, 1) * len(known) + at, return_counts=True)
-                    a, b = np.divmod(pairs, len(known))
-                    yield pa.RecordBatch.from_arrays([pa.array(known[a]), pa.array(known[b]), pa.array(n.astype(np.int64))],
-                                                     names=["a", "b", "n"])
-
-    return arrow_map(texts, count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
-
+def _information(bigrams: np.ndarray) -> float:
+    return _entropy(bigrams).sum() - _entropy(bigrams.sum(axis=0)).sum() - _entropy(bigrams.sum(axis=1)).sum()
 
-def _neighbours(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """``word, n, class, near``: each word with the classes after it (from 0) and before it (from ``CLASSES``), and how often."""
-    sides = [pairs.join(classes.select(F.col("word").alias(other), "class"), other)
-             .groupBy(F.col(own).alias("word"), (F.col("class") + offset).alias("slot")).agg(F.sum("n").alias("times"))
-             for own, other, offset in (("a", "b", 0), ("b", "a", CLASSES))]
-    near = sides[0].union(sides[1]).groupBy("word").agg(F.collect_list(F.struct("slot", "times")).alias("near"))
-    return classes.join(near, "word")
 
+class Classes(NamedTuple):
+    """Classes of the frequent words, sorted, and of the endings that stand for all others."""
 
-def _class_bigrams(neighbours: DataFrame) -> np.ndarray:
-    out = np.zeros((CLASSES, CLASSES))
-    rows = neighbours.select("class", F.explode("near").alias("x")).filter(F.col("x.slot") < CLASSES)
-    for before, after, n in rows.groupBy("class", "x.slot").agg(F.sum("x.times")).collect():
-        out[before, after] = n
-    return out
+    word: np.ndarray
+    of_word: np.ndarray
+    of_ending: np.ndarray
 
+    def of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The class of every token, and whether its word is a frequent one."""
+        if not len(self.word):
+            return self.of_ending[keys & 0xFF], np.zeros(len(keys), bool)
+        at, found = _lookup(keys, self.word)
+        return np.where(found, self.of_word[at], self.of_ending[keys & 0xFF]), found
 
-def _information(bigrams: np.ndarray) -> float:
-    return _entropy(bigrams).sum() - _entropy(bigrams.sum(axis=0)).sum() - _entropy(bigrams.sum(axis=1)).sum()
 
+def _reassigned(texts: DataFrame, classes: Classes, bigrams: np.ndarray, frequent: bool) -> DataFrame:
+    """``word, n, class``: the class that makes a word's neighbours most probable, of all frequent or all other words.
 
-def _reassigned(neighbours: DataFrame, bigrams: np.ndarray) -> DataFrame:
-    """Each word of ``LEAST_COUNT`` or more in the class that makes its neighbours most probable."""
+    Words that occur less than ``LEAST_COUNT`` times keep the class of their ending.
+    """
     moves = np.log(bigrams + 0.5)
     after, before = (moves - np.log(bigrams.sum(axis=1) + 1)[:, None]).T, moves - np.log(bigrams.sum(axis=0) + 1)[None, :]
     gains = np.concatenate((after, before))
+    slots = 2 * CLASSES  # classes after the word, then classes before it
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 0):
+                keys = _tokens(part.column(0))[0]
+                own, found = classes.of(keys)
+                wanted = found == frequent
+                words, at = np.unique(keys[wanted], return_inverse=True)
+                beside = np.concatenate((at * slots + np.roll(own, -1)[wanted], at * slots + CLASSES + np.roll(own, 1)[wanted]))
+                pairs, n = np.unique(beside, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words[pairs // slots], pa.int64()), pa.array((pairs % slots).astype(np.int8)),
+                                                  pa.array(n.astype(np.int64))], names=["word", "slot", "times"])
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = batch.column("near")
             row = np.repeat(np.arange(batch.num_rows), np.diff(near.offsets.to_numpy()))
             slot, times = (x.to_numpy() for x in near.flatten().flatten())
-            held = np.bincount(row * 2 * CLASSES + slot, times, batch.num_rows * 2 * CLASSES).reshape(-1, 2 * CLASSES)
-            own = np.where(batch.column("n").to_numpy() >= LEAST_COUNT, (held @ gains).argmax(axis=1), batch.column("class").to_numpy())
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(own.astype(np.int32))],
+            held = np.bincount(row * slots + slot, times, batch.num_rows * slots).reshape(-1, slots)
+            n, word = held[:, :CLASSES].sum(axis=1), batch.column("word").to_numpy()
+            own = np.where(n >= LEAST_COUNT, (held @ gains).argmax(axis=1), classes.of_ending[word & 0xFF])
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(n.astype(np.int64)), pa.array(own.astype(np.int32))],
                                              names=["word", "n", "class"])
 
-    return arrow_map(neighbours.select("word", "n", "class", "near"), assign, "word long, n long, class int")
+    near = (arrow_map(texts, count, "word long, slot byte, times long").groupBy("word", "slot").agg(F.sum("times").alias("times"))
+            .groupBy("word").agg(F.collect_list(F.struct("slot", "times")).alias("near")))
+    return arrow_map(near, assign, "word long, n long, class int")
 
 
-def word_classes(texts: DataFrame, counts: DataFrame, vocabulary: np.ndarray, class_of: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """``word, n, class`` of all words, from the classes of the first clustering, and the class bigrams."""
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = class_of[_items(batch.column("word").to_numpy(), vocabulary)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own.astype(np.int32))], names=["word", "n", "class"])
-
-    pairs = saved(_word_pairs(texts), "word-pairs")
-    classes = saved(arrow_map(counts.select("word", "n"), first, "word long, n long, class int"), "word-classes")
-    neighbours = saved(_neighbours(pairs, classes), "word-neighbours")
-    bigrams = _class_bigrams(neighbours)
+def word_classes(texts: DataFrame, word: np.ndarray, vocabulary: np.ndarray) -> tuple[Classes, np.ndarray]:
+    """Classes of the frequent words ``word`` (sorted) and of endings, and the class bigrams."""
+    items = len(vocabulary) + ENDINGS
+    pairs = _bigrams(texts, lambda part: _items(_tokens(part)[0], vocabulary), items)
+    class_of = exchange_classes(pairs)
+    classes = Classes(word, class_of[_items(word, vocabulary)], class_of[len(vocabulary):])
+    member = np.eye(CLASSES)[class_of]
+    bigrams = member.T @ pairs @ member
     for _ in range(REASSIGNMENTS):
-        moved = saved(_reassigned(neighbours, bigrams), "word-classes")
-        neighbours = saved(_neighbours(pairs, moved), "word-neighbours")
-        found = _class_bigrams(neighbours)
-        if _information(found) <= _information(bigrams):
+        found = _reassigned(texts, classes, bigrams, frequent=True).select("word", "class").toArrow()
+        order = np.argsort(found.column("word").to_numpy())
+        moved = classes._replace(of_word=found.column("class").to_numpy()[order].astype(np.int64))
+        moved_bigrams = _bigrams(texts, lambda part: moved.of(_tokens(part)[0])[0], CLASSES)
+        if _information(moved_bigrams) <= _information(bigrams):
             break
-        classes, bigrams = moved, found
+        classes, bigrams = moved, moved_bigrams
     return classes, bigrams
 
 
+def _packed(classes: np.ndarray, first: np.ndarray) -> pa.Array:
+    """One byte a token, in one value a text."""
+    return pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer(first.astype(np.int32).tobytes()),
+                                                               pa.py_buffer(classes.astype(np.uint8).tobytes())])
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of all tokens, and the texts' first tokens."""
+    joined = b"".join(x.as_buffer() for x in packed)
+    return np.frombuffer(joined, np.uint8).copy(), offsets_of(packed)
+
+
 def document_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, n_tokens, n_known, train_tokens, base_score, score`` per document.
 
@@ -234,66 +249,74 @@ def document_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     order = np.argsort(word)
     word, n = word[order], n[order]
     vocabulary = np.sort(word[np.lexsort((word, -n))[:VOCABULARY]])
-    class_of = exchange_classes(_bigrams(texts, vocabulary))
-    classes, bigrams = word_classes(texts, counts, vocabulary, class_of)
-
-    words_in, tokens_in = np.zeros(CLASSES), np.zeros(CLASSES)
-    for own, words, tokens in classes.groupBy("class").agg(F.count("*"), F.sum("n")).collect():
-        words_in[own], tokens_in[own] = words, tokens
+    classes, bigrams = word_classes(texts, word, vocabulary)
+    others = saved(_reassigned(texts, classes, bigrams, frequent=False), "rarer-words")
+
+    words_in = np.bincount(classes.of_word, minlength=CLASSES).astype(np.float64)
+    tokens_in = np.bincount(classes.of_word, n, minlength=CLASSES)
+    for own, words, tokens in others.groupBy("class").agg(F.count("*"), F.sum("n")).collect():
+        words_in[own] += words
+        tokens_in[own] += tokens
     all_words, all_tokens = int(words_in.sum()), int(tokens_in.sum())
-    moves = bigrams + 0.5
-    step = np.log10(moves / moves.sum(axis=1, keepdims=True)) - np.log10(tokens_in + 0.5 * (words_in + 1))[None, :]
     log_count = np.log10(n + 0.5)
-    top = classes.filter(F.col("n") >= least).select("word", "class").toArrow()
-    word_class = top.column("class").to_numpy()[np.argsort(top.column("word").to_numpy())]
-    ending_class = class_of[len(vocabulary):]
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 1):
-                keys, first = _tokens(part.column(1))
-                place, found = _lookup(keys, word)
-                of = ending_class[keys & 0xFF]
+            for part in slices(batch, 2):
+                keys, first = _tokens(part.column(2))
+                of, found = classes.of(keys)
                 counted = np.zeros(len(keys))
                 if len(word):
-                    of = np.where(found, word_class[place], of)
-                    counted = np.where(found, log_count[place], 0.0)
+                    counted = np.where(found, log_count[_lookup(keys, word)[0]], 0.0)
                 rare = np.concatenate(([0], np.cumsum(~found)))[first].astype(np.int32)
                 at = (np.arange(len(keys)) - np.repeat(first[:-1], np.diff(first)))[~found]
-                own = pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(first.astype(np.int32).tobytes()),
-                                                                         pa.py_buffer(of.astype(np.uint8).tobytes())])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(np.diff(first)), pa.array(np.add.reduceat(found.astype(np.int64), first[:-1])),
-                     pa.array(np.add.reduceat(counted, first[:-1])), own, pa.ListArray.from_arrays(pa.array(rare), pa.array(keys[~found])),
+                    [part.column(0), part.column(1), pa.array(np.diff(first)), pa.array(np.add.reduceat(found.astype(np.int64), first[:-1])),
+                     pa.array(np.add.reduceat(counted, first[:-1])), _packed(of, first), pa.ListArray.from_arrays(pa.array(rare), pa.array(keys[~found])),
                      pa.ListArray.from_arrays(pa.array(rare), pa.array(at))],
-                    names=["id", "n_tokens", "known", "counted", "classes", "rare", "rare_at"])
+                    names=["id", "learn", "n_tokens", "known", "counted", "classes", "rare", "rare_at"])
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def put_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total = np.zeros(batch.num_rows)
-            for i, (own, more) in enumerate(zip(batch.column("classes"), batch.column("more_classes"))):
-                of = np.frombuffer(own.as_py(), np.uint8).copy()
-                if more.is_valid:
-                    at, other = np.divmod(more.values.to_numpy(), CLASSES)
-                    of[at] = other
-                total[i] = step[np.roll(of, 1), of].sum()  # before a text stands the end of another
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "n_tokens", "known", "counted")), pa.array(total)],
-                                             names=["id", "n_tokens", "known", "counted", "classes"])
-
-    looked_up = saved(arrow_map(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), look_up,
-                                f"id {id_type}, n_tokens long, known long, counted double, classes binary, rare array<long>, rare_at array<long>")
+            for part in slices(batch, 5):
+                of, first = _unpacked(part.column(5))
+                more = part.column(6)
+                at, own = np.divmod(more.flatten().to_numpy(), CLASSES)
+                of[np.repeat(first[:-1], pc.fill_null(pc.list_value_length(more), 0)) + at] = own
+                yield pa.RecordBatch.from_arrays([*part.columns[:5], _packed(of, first)],
+                                                 names=["id", "learn", "n_tokens", "known", "counted", "classes"])
+
+    told = F.coalesce(training, F.lit(False))
+    looked_up = saved(arrow_map(docs.select(F.col(id_col).alias("id"), told.alias("learn"), F.col(text_col).alias("text")), look_up,
+                                f"id {id_type}, learn boolean, n_tokens long, known long, counted double, classes binary, "
+                                "rare array<long>, rare_at array<long>")
                       .withColumn("row", F.monotonically_increasing_id()), "documents-in-classes")
     rare = (looked_up.select("row", F.explode(F.arrays_zip("rare", "rare_at")).alias("x")).select("row", "x.rare_at", F.col("x.rare").alias("word"))
-            .join(classes.filter(F.col("n") < least), "word")
+            .join(others, "word")
             .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 0.5)).alias("more_counted"),
                                 F.collect_list(F.col("rare_at") * CLASSES + F.col("class")).alias("more_classes")))
     whole = (looked_up.join(rare, "row", "left")
-             .select("id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("known"),
+             .select("id", "learn", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("known"),
                      (F.col("counted") + F.coalesce("more_counted", F.lit(0.0))).alias("counted"), "classes", "more_classes"))
+    whole = saved(arrow_map(whole, put_in_place, f"id {id_type}, learn boolean, n_tokens long, known long, counted double, classes binary"),
+                  "documents-in-classes")
+
+    # the steps from class to class, counted with every word in its own class
+    moves = _bigrams(whole.filter("learn").select("classes"), lambda part: _unpacked(part)[0].astype(np.int64), CLASSES) + 0.5
+    step = np.log10(moves / moves.sum(axis=1, keepdims=True)) - np.log10(tokens_in + 0.5 * (words_in + 1))[None, :]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 4):
+                of, first = _unpacked(part.column(4))
+                # every text ends with the end token, so one also stands before each text
+                total = np.add.reduceat(step[np.roll(of, 1), of], first[:-1])
+                yield pa.RecordBatch.from_arrays([*part.columns[:4], pa.array(total)], names=["id", "n_tokens", "known", "counted", "classes"])
+
     unseen = (F.col("n_tokens") - F.col("known")) * float(np.log10(0.5))
     counted = F.col("counted") + unseen
-    return (arrow_map(whole, score, f"id {id_type}, n_tokens long, known long, counted double, classes double")
+    return (arrow_map(whole.drop("learn"), score, f"id {id_type}, n_tokens long, known long, counted double, classes double")
             .select("id", "n_tokens", F.col("known").alias("n_known"), F.lit(all_tokens).cast("long").alias("train_tokens"),
                     (counted - F.col("n_tokens") * float(np.log10(all_tokens + 0.5 * (all_words + 1)))).alias("base_score"),
                     (counted + F.col("classes")).alias("score")))
