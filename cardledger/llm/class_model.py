@@ -39,6 +39,7 @@ FREQUENT = 200_000
 ENDINGS = 256
 SWEEPS = 6
 LEAST_COUNT = 3
+SLICE_BYTES = 2 << 20
 REASSIGNMENTS = 2
 END = int(mix(np.array([1], np.uint64)).astype(np.int64)[0] & ~0xFF)
 
@@ -57,7 +58,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 0):
+            for part in slices(batch, 0, SLICE_BYTES):
                 keys, n = np.unique(_tokens(part.column(0))[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], names=["word", "n"])
 
@@ -83,7 +84,7 @@ def _bigrams(texts: DataFrame, items_of: Callable[[np.ndarray], np.ndarray], siz
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(size * size, np.int64)
         for batch in batches:
-            for part in slices(batch, 0):
+            for part in slices(batch, 0, SLICE_BYTES):
                 items = items_of(part.column(0))
                 if len(items):
                     pairs += np.bincount(np.roll(items, 1) * size + items, minlength=size * size)
@@ -172,7 +173,7 @@ def _reassigned(texts: DataFrame, classes: Classes, bigrams: np.ndarray, frequen
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 0):
+            for part in slices(batch, 0, SLICE_BYTES):
                 keys = _tokens(part.column(0))[0]
                 own, found = classes.of(keys)
                 wanted = found == frequent
@@ -263,7 +264,7 @@ def document_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", t
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 2):
+            for part in slices(batch, 2, SLICE_BYTES):
                 keys, first = _tokens(part.column(2))
                 of, found = classes.of(keys)
                 counted = np.zeros(len(keys))
@@ -279,7 +280,7 @@ def document_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", t
 
     def put_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 5):
+            for part in slices(batch, 5, SLICE_BYTES):
                 of, first = _unpacked(part.column(5))
                 more = part.column(6)
                 at, own = np.divmod(more.flatten().to_numpy(), CLASSES)
@@ -308,7 +309,7 @@ def document_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", t
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 4):
+            for part in slices(batch, 4, SLICE_BYTES):
                 of, first = _unpacked(part.column(4))
                 # every text ends with the end token, so one also stands before each text
                 total = np.add.reduceat(step[np.roll(of, 1), of], first[:-1])
