@@ -20,6 +20,7 @@ from cardledger.operators import transactions as txo
 from cardledger.operators.activity import card_activity
 from cardledger.operators.asof import asof_join, version_intervals
 from cardledger.operators.history import RUN_DATE, TERMINAL_KEY, history_after_run
+from cardledger.operators.holder_groups import linked_groups, shared_values, with_events
 from cardledger.operators.source_state import CARDS, CLIENTS, DIMENSIONS, ACCOUNTS, live_keys, extract_changes
 from cardledger.plans.inputs import load_tables
 from cardledger.plans.rebuild import HISTORY_KEYS, SpanRebuild
@@ -498,3 +499,10 @@ def card_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How active each transaction's card was in the hour, day and week up to it."""
     facts = _rebuild(spark, folder).facts
     return card_activity(facts.where(F.col("trans_date").isNotNull() & F.col("card_num").isNotNull()))
+
+
+def linked_holder_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Holders connected by shared cards, accounts, phones or passports, with their group's reported events."""
+    rb = _rebuild(spark, folder)
+    ties = shared_values(rb.history("cards"), rb.history("accounts"), rb.history("clients"))
+    return with_events(linked_groups(ties), fraud.classify(_neighboured(rb)))
