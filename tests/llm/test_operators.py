@@ -102,6 +102,26 @@ def test_large_family_is_one_group(spark):
     assert found.select("component").distinct().count() == 1
 
 
+def test_pages_of_one_template_are_not_compared(spark, monkeypatch):
+    # made-up pages: 165 words of a template and 35 of their own, so any two are 70% alike; every tenth has a near copy
+    compared = []
+    confirm = near_duplicates._confirmed_links
+
+    def counted(texts, shingle, percent):
+        compared.append(texts.count())
+        return confirm(texts, shingle, percent)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", counted)
+    template = " ".join(f"t{k}" for k in range(165))
+    for n in (1000, 2000):
+        own = [" ".join(f"p{i}x{k}" for k in range(35)) for i in range(n)]
+        rows = [(i, f"{template} {own[i]}") for i in range(n)] + [(n + i, f"{template} {own[i]} more") for i in range(0, n, 10)]
+        compared.clear()
+        found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), shingle=1).collect()
+        assert {r["id"]: r["component"] for r in found} == {i: i % n for i, _ in rows}
+        assert sum(compared) == 2 * n // 10
+
+
 def test_repeated_passages_equal_plain_windows(docs):
     first = {}
     for i in sorted(TEXTS):
