@@ -85,6 +85,7 @@ def resync_sources(wh: Warehouse, states: dict[str, DataFrame], report_dt: dt.da
     """
     last = wh.last_committed()
     day, tag = last + dt.timedelta(days=1), wh.next_correction(last)
+    states = wh.without_erased_data(states)
     found = []
     for d in DIMENSIONS:
         hist = wh.history(d.source, last, before=tag)

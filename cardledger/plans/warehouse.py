@@ -11,6 +11,7 @@ Layout under ``root`` (Parquet everywhere; every run writes only its own paths):
 * ``dim_<name>_changes/as_of=D``              histories of the keys that night D touched
 * ``rep_fraud/as_of=D/event_date=E``          report rows of date E written by night D
 * ``rep_fraud_dates/as_of=D``                 the event dates night D (re)wrote
+* ``erased_holders/as_of=D.N``                holders whose personal data was erased after night D
 * ``watermarks/as_of=D``                      marks after night D, written last
 
 A whole history is written by the bootstrap and then every ``NIGHTS_PER_COPY`` nights;
@@ -35,6 +36,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions import FILE_MARK_START, business_date_of_file, date_literal, ts_literal
 from cardledger.operators import fraud
+from cardledger.operators.erased import with_erased_holders, without_personal_data
 from cardledger.operators.history import (
     RUN_DATE, TERMINAL_ATTRS, TERMINAL_KEY, bootstrap_label, dimension_changes,
     midnight, snapshot_changes, touched_histories, with_later_histories,
@@ -243,6 +245,20 @@ class Warehouse:
                 if through is None or d <= through]
         return self._read_days("fact_passport_blacklist", days, schemas.FACT_BLACKLIST_LOADED)
 
+    def erased_holders(self, before: str | None = None) -> DataFrame:
+        """Versions of holders whose personal data was erased (before ``before``)."""
+        tags = [t for t in self._tags("erased_holders", "as_of") if before is None or t < before]
+        if not tags:
+            return self.spark.createDataFrame([], schemas.ERASED_HOLDERS)
+        return self.spark.read.schema(schemas.ERASED_HOLDERS).parquet(
+            *[self.path("erased_holders", f"as_of={t}") for t in tags])
+
+    def without_erased_data(self, states: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Operational tables as read, with NULL personal data for erased holders."""
+        if "clients" not in states or not self._tags("erased_holders", "as_of"):
+            return states
+        return states | {"clients": without_personal_data(states["clients"], self.erased_holders())}
+
     def write_marks(self, day: dt.date, marks: dict[str, dt.datetime | None]) -> None:
         rows = [F.struct(F.lit(s).alias("source"), _ts_or_null(marks.get(s)).alias("last_update_dt"))
                 for s in MARK_SOURCES]
@@ -344,7 +360,7 @@ class Warehouse:
         """Replace the night's staging tables and read them back (frozen inputs)."""
         tag = f"as_of={day.isoformat()}"
         named = {"transactions": inputs.lines, "terminals": inputs.terminals,
-                 "blacklist": inputs.blacklist, **inputs.sources}
+                 "blacklist": inputs.blacklist, **self.without_erased_data(inputs.sources)}
         present = [(n, df) for n, df in named.items() if df is not None]
         read = in_parallel(*[lambda n=n, df=df: self._write_read(df, "staging", n, tag)
                              for n, df in present])
@@ -583,6 +599,8 @@ class Warehouse:
         bl = fraud.blacklist_first_entries(self.blacklist_facts(day))
         enriched = fraud.enrich_transactions(facts.where(ts.isNotNull()), profile,
                                              self.history("terminals", day), bl)
+        if self._tags("erased_holders", "as_of"):
+            enriched = with_erased_holders(enriched, self.erased_holders())
         return fraud.fraud_report(enriched, report_dt, keys=True)
 
     def daily_report(self, day: dt.date, report_dt: dt.date) -> DataFrame:

@@ -41,6 +41,7 @@ DIM_CLIENTS = struct(
     ("client_id", S), ("last_name", S), ("first_name", S), ("patronymic", S),
     ("date_of_birth", D), ("passport_num", S), ("passport_valid_to", D), ("phone", S), *HIST,
 )
+ERASED_HOLDERS = struct(("client_id", S), ("effective_from", TS), ("blacklist_entry_dt", D))
 DIM_TERMINALS = struct(
     ("terminal_id", S), ("terminal_type", S), ("terminal_city", S), ("terminal_address", S), *HIST,
 )
