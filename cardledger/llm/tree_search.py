@@ -5,8 +5,12 @@ vector is then put into its leaf. The larger the table, the finer the tree, so t
 keeps about ``LEAF_ROWS`` vectors (up to ``SAMPLE / LEAST_SAMPLED`` leaves). A query visits leaves best bin first: a priority
 queue holds the branches seen so far by the inner product with their centre. How many
 leaves a query visits is calibrated on the sample, widening until the recall against
-brute force reaches the target. Leaves are joined with the queries that visit them and
-scored by matrix products, so a crowded leaf is divided over several rows.
+brute force reaches the target.
+
+Vectors are sorted by leaf and cut into tiles, so a crowded leaf is divided over several.
+The tiles are dealt over ``SHARDS`` shards. A query goes to each shard once, with a bit for
+every leaf that it visits, and is scored against those leaves by matrix products. So what is
+moved grows with the table, not with the number of leaves that a query visits.
 
 Nearness is the largest inner product; ties go to the smaller id. Zero vectors take no
 part. A query's own row is no candidate. An empty table gives an empty result.
@@ -15,19 +19,24 @@ part. A query's own row is no candidate. An empty table gives an empty result.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.llm.vectors import TILE_ROWS, matrix_of, nearest, tiles, usable
+from cardledger.llm.tables import arrow_map
+from cardledger.llm.vectors import TILE_ROWS, matrix_of, nearest, usable
 
 SAMPLE = 20_000
 BRANCHES = 8
 LEAF_ROWS = 300
 LEAST_SAMPLED = 10
 CALIBRATION_QUERIES = 300
+SHARDS = 16
+QUERY_ROWS = 4096
 
 
 class Tree(NamedTuple):
@@ -123,15 +132,40 @@ def tree_nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: floa
     tree = fit_tree(sample, max(LEAST_SAMPLED, LEAF_ROWS * len(sample) // max(total, 1)))
     visits = calibrated_visits(tree, sample, k, recall)
 
-    def own_leaf(ids: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.arange(len(ids)), leaf_of(tree, x)
+    def with_leaf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaf = leaf_of(tree, matrix_of(batch.column(1))) if batch.num_rows else np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf)], names=["id", "vector", "leaf"])
+
+    def shard_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield _tile([batch.column(3)[0].as_py()], batch, batch.column(2).to_numpy(), "shard")
+
+    def query_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, QUERY_ROWS):
+                part = batch.slice(low, QUERY_ROWS)
+                visited = np.zeros((part.num_rows, tree.leaves), bool)
+                for row, query in zip(visited, matrix_of(part.column(1))):
+                    row[leaves_to_visit(tree, query, visits)] = True
+                yield _tile([0], part, np.packbits(visited, axis=1), "query")
+
+    count = -(-total // TILE_ROWS) or 1
+    shards = min(SHARDS, count)
+    placed = (arrow_map(rows, with_leaf, "id long, vector array<double>, leaf long")
+              .repartitionByRange(count, "leaf", "id").sortWithinPartitions("leaf", "id")
+              .withColumn("shard", F.spark_partition_id() % shards))
+    candidates = arrow_map(placed, shard_tiles, "key int, shard_ids binary, shard_matrix binary, shard_groups binary")
+    queries = rows.filter(is_query)
+    queries = queries.repartition(-(-queries.count() // QUERY_ROWS) or 1)
+    queries = (arrow_map(queries, query_tiles, "key int, query_ids binary, query_matrix binary, query_groups binary")
+               .withColumn("key", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
+    return nearest(queries, candidates, k, integers=False)
 
-    def visited(ids: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        leaves = [leaves_to_visit(tree, q, visits) for q in x]
-        return np.repeat(np.arange(len(ids)), [len(v) for v in leaves]), np.concatenate([*leaves, []]).astype(np.int64)
 
-    # full batches, so that a leaf's vectors and its queries come in few pieces
-    queries = rows.filter(is_query)
-    queries = queries.repartition(-(-queries.count() // TILE_ROWS) or 1)
-    candidates = rows.repartition(-(-total // TILE_ROWS) or 1)
-    return nearest(tiles(queries, visited, "query"), tiles(candidates, own_leaf, "shard"), k, integers=False)
+def _tile(key: list[int], rows: pa.RecordBatch, groups: np.ndarray, side: str) -> pa.RecordBatch:
+    """One row that holds the ids, the vectors and the leaves of many."""
+    packed = (rows.column(0).to_numpy(), matrix_of(rows.column(1)), groups)
+    return pa.RecordBatch.from_arrays([pa.array(key, pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in packed)],
+                                      names=["key", f"{side}_ids", f"{side}_matrix", f"{side}_groups"])

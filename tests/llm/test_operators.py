@@ -199,6 +199,22 @@ def test_searches_equal_brute_force(spark):
     assert tree_search.tree_nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_a_query_is_moved_once_per_shard_however_many_leaves_it_visits(spark, monkeypatch):
+    moved = []
+    search = tree_search.nearest
+
+    def weighed(queries, shards, *args, **kwargs):
+        moved.append(queries.agg(F.sum(F.octet_length("query_matrix"))).first()[0])
+        return search(queries, shards, *args, **kwargs)
+
+    monkeypatch.setattr(tree_search, "nearest", weighed)
+    monkeypatch.setattr(tree_search, "LEAF_ROWS", 10)
+    x = np.random.default_rng(2).normal(size=(2000, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert tree_search.tree_nearest(table, F.col("id") % 20 == 0).count() == 100 * 20
+    assert moved == [100 * 8 * 8]
+
+
 def test_main_text_leaves_page_furniture_out():
     page = ("<html><head><title>T</title></head><body><nav><a href=x>Home</a></nav><div class='cookie-notice'>We use cookies</div>"
             "<article><h1>Head &amp; line</h1><p>First\n  part<p>Second <b>part</b></p><script>var t='</p>'</script></article>"
