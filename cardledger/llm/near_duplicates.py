@@ -10,7 +10,7 @@ differ too much for a comparison in 3 of a million cases. Together, eight trees
 one such pair in 50,000.
 
 Small nodes are compared exhaustively by signature, which gives families of
-plausibly similar documents. Links are then confirmed on full shingle sets within
+plausibly similar documents. A node that stays large is kept together as it is. Links are then confirmed on full shingle sets within
 each family. A family too large for one task is first divided again by the rarest
 shingles of its members, which similar texts must share: pages of one template that are
 not similar enough fall apart here, without being compared. What stays large (thousands
@@ -89,11 +89,14 @@ def _block(node: Column, row: Column, count: Column) -> Column:
     return F.xxhash64(node, F.pmod(F.xxhash64(row, node), F.ceil(count / NODE_ROWS)))
 
 
-def _leaves(sets: DataFrame) -> DataFrame:
-    """``node, id, signature``: the nodes to compare, none much above ``NODE_ROWS``."""
+def _leaves(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``node, id, signature`` of the nodes to compare, of ``NODE_ROWS`` at most, and ``a, b`` links of the rest.
+
+    Nodes still larger after the last level are not compared: each is plausible as a whole.
+    """
     rows = sets.select("id", "signature", F.posexplode("tokens").alias("tree", "token")).select(
         "id", "signature", F.xxhash64("tree", "token").alias("node"))
-    done = []
+    done, crowded = [], None
     for level in range(len(BRANCHINGS) + 1):
         large = saved(rows.groupBy("node").count().filter(F.col("count") > NODE_ROWS), "large-nodes", narrow=True)
         done.append(rows.join(large, "node", "left_anti").select("node", "id", "signature"))
@@ -101,7 +104,9 @@ def _leaves(sets: DataFrame) -> DataFrame:
         if large.isEmpty():
             break
         if level == len(BRANCHINGS):
-            done.append(rest.select(_block(F.col("node"), F.col("id"), F.col("count")).alias("node"), "id", "signature"))
+            crowded = rest.select("node", "id")
+            hubs = crowded.groupBy("node").agg(F.min("id").alias("a"))
+            crowded = crowded.join(hubs, "node").filter("id <> a").select("a", F.col("id").alias("b")).distinct()
             break
         chosen = F.explode(F.array(*(F.pmod(F.xxhash64("node", F.lit(k)), F.lit(SIGNATURE)).cast("int")
                                    for k in range(BRANCHINGS[level]))))
@@ -111,7 +116,7 @@ def _leaves(sets: DataFrame) -> DataFrame:
     out = done[0]
     for more in done[1:]:
         out = out.union(more)
-    return out
+    return out, crowded
 
 
 def _plausible_links(leaves: DataFrame, least: float) -> DataFrame:
@@ -292,7 +297,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sets = saved(signed.filter("n_shingles > 0").groupBy("key1", "key2", "n_shingles")
                  .agg(F.min("id").alias("id"), F.first("signature").alias("signature"), F.first("tokens").alias("tokens")),
                  "shingle-sets")
-    families = connected_components(_plausible_links(_leaves(sets), percent / 100 - MARGIN))
+    leaves, crowded = _leaves(sets)
+    plausible = _plausible_links(leaves, percent / 100 - MARGIN)
+    families = connected_components(plausible if crowded is None else plausible.union(crowded))
     sizes = families.groupBy("component").agg(F.count("*").alias("members"))
     members = families.join(sizes, "component").select("id", F.col("component").alias("family"), "members")
     members = saved(members, "family-members", narrow=True)

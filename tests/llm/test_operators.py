@@ -95,6 +95,16 @@ def test_pairs_at_the_threshold_are_found(spark):
     assert found.filter(F.col("component") != F.col("id") % 20_000).count() == 0
 
 
+def test_pairs_in_a_crowded_node_are_found(spark, monkeypatch):
+    # made-up pages of one template: all share 16 of 28 words, and only pairs share 25
+    monkeypatch.setattr(near_duplicates, "BRANCHINGS", ())
+    common = [F.lit(f"common{k}") for k in range(16)]
+    own = [F.concat(F.lit(f"w{k}x"), F.when(F.lit(k < 9), F.col("id") % 2000).otherwise(F.col("id"))) for k in range(12)]
+    pairs = spark.range(4000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *common, *own).alias("text"))
+    found = near_duplicates.near_duplicate_groups(pairs, shingle=1)
+    assert found.filter(F.col("component") != F.col("id") % 2000).count() == 0
+
+
 def test_large_family_is_one_group(spark):
     # made-up near copies: more than one task compares at once, each with its own word
     rows = [(i, BASE.replace("word30 ", f"own{i} ")) for i in range(700)]
