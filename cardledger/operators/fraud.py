@@ -77,14 +77,33 @@ def enrich_transactions(tx: DataFrame, profile: DataFrame, terminals: DataFrame,
                         blacklist_first: DataFrame) -> DataFrame:
     """Attach terminal city, card account, account and holder data, and blacklist date.
 
-    ``tx`` holds one row per transaction with a known time. Two as-of joins (terminal,
-    then card profile) and one equi-join on the passport.
+    ``tx`` holds one row per transaction with a known time. Two as-of joins: terminal,
+    then card profile.
+    """
+    return with_holders(with_terminal_city(tx, terminals), profile, blacklist_first).select(*ENRICHED_COLUMNS)
+
+
+def with_holders(tx: DataFrame, profile: DataFrame, blacklist_first: DataFrame) -> DataFrame:
+    """Attach the card's account and holder in force at each transaction's time, and the passport's blacklist date.
+
+    The date is looked up per holder, so the transactions go through one join.
     """
-    e = with_terminal_city(tx, terminals)
-    e = asof_join(e, "card_num", "trans_date", profile, "pr_")
     bl = blacklist_first.withColumnRenamed("passport_num", "_bl_passport")
-    e = e.join(bl, F.col("passport_num") == F.col("_bl_passport"), "left").drop("_bl_passport")
-    return e.select(*ENRICHED_COLUMNS)
+    listed = profile.join(bl, F.col("passport_num") == F.col("_bl_passport"), "left").drop("_bl_passport")
+    return asof_join(tx, "card_num", "trans_date", listed, "pr_")
+
+
+def neighboured_transactions(tx: DataFrame, profile: DataFrame, terminals: DataFrame, blacklist_first: DataFrame,
+                             chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Enriched transactions of known cards with their card's neighbours: all that the rules read.
+
+    Neighbours come before holders. So names and passports don't travel with every sort by
+    time, and the join by card is followed by nothing that needs a card's rows in one place:
+    Spark may divide the rows of a busy card among tasks.
+    """
+    placed = with_terminal_city(tx, terminals).select(
+        "trans_id", "trans_date", "card_num", "amt", "oper_result", "terminal_city")
+    return with_holders(with_neighbours(placed, chunk_seconds), profile, blacklist_first)
 
 
 def with_neighbours(enriched: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,

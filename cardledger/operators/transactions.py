@@ -24,9 +24,12 @@ def parse_transaction_lines(raw: DataFrame) -> DataFrame:
     ``trans_date`` must already be a ``timestamp_ntz`` (the CSV reader parses it).
     One output row per input line: repeats stay.
     """
+    ts = F.col("trans_date")
+    if dict(raw.dtypes)["trans_date"] != "timestamp_ntz":  # a needless cast keeps Spark from reusing a shuffle
+        ts = ts.cast("timestamp_ntz").alias("trans_date")
     return raw.select(
         blank_to_null("trans_id").alias("trans_id"),
-        F.col("trans_date").cast("timestamp_ntz").alias("trans_date"),
+        ts,
         parse_amount("amt").alias("amt"),
         blank_to_null("card_num").alias("card_num"),
         blank_to_null("oper_type").alias("oper_type"),

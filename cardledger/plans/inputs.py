@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.functions import business_date_of_file
+from cardledger.session import configure, fit_partitions
 
 TABLES = ("card_txn", "terminal_drop", "blacklist_drop", "bank_cards", "bank_accounts",
           "bank_clients")
@@ -32,10 +33,13 @@ class DropTables:
 
 
 def load_tables(spark: SparkSession, folder: str) -> DropTables:
+    """The tables of ``folder``; the session is set up for their size."""
     def t(name: str) -> DataFrame:
         return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
-    return DropTables(t("card_txn"), t("terminal_drop"), t("blacklist_drop"), t("bank_cards"),
+    transactions = t("card_txn")
+    fit_partitions(configure(spark), transactions.count())
+    return DropTables(transactions, t("terminal_drop"), t("blacklist_drop"), t("bank_cards"),
                       t("bank_accounts"), t("bank_clients"))
 
 

@@ -240,24 +240,28 @@ class SpanRebuild:
                                   self.history_after("accounts", day),
                                   self.history_after("clients", day))
 
-    def enriched(self, blacklist_first: DataFrame | None = None) -> DataFrame:
-        """Every transaction with a known time, with the data in force at that time."""
+    def _known(self, day: dt.date | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+        """Timed transactions, card profile, terminals and blacklist: all, or as loaded after the run of ``day``."""
         tx = self.facts.where(F.col("trans_date").isNotNull())
-        bl = blacklist_first if blacklist_first is not None else fraud.blacklist_first_entries(
-            self.tables.blacklist)
-        return fraud.enrich_transactions(tx, self.profile(), self.terminal_history(), bl)
+        if day is None:
+            return tx, self.profile(), self.terminal_history(), fraud.blacklist_first_entries(self.tables.blacklist)
+        return (tx.where(F.col("business_date") <= date_literal(day)), self.profile(day),
+                self.history_after("terminals", day), fraud.blacklist_first_entries(self.blacklist_facts(day)))
+
+    def enriched(self) -> DataFrame:
+        """Every transaction with a known time, with the data in force at that time."""
+        return fraud.enrich_transactions(*self._known())
+
+    def neighboured(self) -> DataFrame:
+        """Enriched transactions of known cards with their card's neighbours."""
+        return fraud.neighboured_transactions(*self._known())
 
     def enriched_as_loaded(self, day: dt.date) -> DataFrame:
         """Enriched transactions as the warehouse holds them after the run of ``day``."""
-        tx = self.facts.where((F.col("business_date") <= date_literal(day))
-                              & F.col("trans_date").isNotNull())
-        bl = fraud.blacklist_first_entries(self.blacklist_facts(day))
-        return fraud.enrich_transactions(tx, self.profile(day), self.history_after("terminals", day),
-                                         bl)
+        return fraud.enrich_transactions(*self._known(day))
 
     def report(self, report_dt: dt.date) -> DataFrame:
-        return fraud.fraud_report(self.enriched(), report_dt)
+        return fraud.report_rows(fraud.classify(self.neighboured()), report_dt)
 
     def report_as_loaded(self, day: dt.date, report_dt: dt.date, keys: bool = False) -> DataFrame:
-        return fraud.fraud_report(self.enriched_as_loaded(day), report_dt, keys=keys)
-
+        return fraud.report_rows(fraud.classify(fraud.neighboured_transactions(*self._known(day))), report_dt, keys)

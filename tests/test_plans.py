@@ -5,6 +5,7 @@ import datetime as dt
 from cardledger.operators.source_state import CARDS, extract_changes
 from cardledger.plans import queries as q
 from cardledger.plans.inputs import load_tables
+from cardledger.session import ROWS_PER_PARTITION, fit_partitions
 from compare import data_dir
 
 
@@ -88,3 +89,23 @@ def test_redelivery_lookup_skips_days_with_other_ids(spark, tmp_path):
     assert any("GreaterThanOrEqual(trans_id,004)" in line and "LessThanOrEqual(trans_id,007)" in line for line in pushed), pushed
     assert sorted(r["trans_id"] for r in ids.collect()) == ["004", "005", "006"]
     assert ids_in_range(ids, tonight.limit(0)).count() == 0
+
+
+def test_holders_are_joined_after_the_windows(spark):
+    # Above the join nothing needs a card's rows in one place, so a busy card can be divided.
+    lines = _plan(q.fraud_report(spark, data_dir("sf0.001"))).splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join" in line and "pr_key" in line)
+    windows = [i for i, line in enumerate(lines) if "Window" in line and "_chunk" in line]
+    assert windows and join < min(windows)
+
+
+def test_shuffles_start_with_partitions_for_the_table(spark):
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(key, None)
+    try:
+        fit_partitions(spark, 100)
+        assert spark.conf.get(key, None) == before
+        fit_partitions(spark, 100 * ROWS_PER_PARTITION)
+        assert spark.conf.get(key) == "100"
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
