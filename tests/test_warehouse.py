@@ -110,3 +110,19 @@ def test_backfill_resumes_with_the_first_night_without_report(spark):
     wh.daily_load(night_inputs_from_tables(tables, first), first)  # stopped before its report
     report = backfill(wh, tables, first, second, rdt)
     assert _same(report, SpanRebuild(spark, tables, first, second).report_as_loaded(second, rdt))
+
+
+def test_backfill_repeats_no_committed_load(spark, monkeypatch):
+    tables = load_tables(spark, data_dir("sf0.001"))
+    first = SpanRebuild(spark, tables).first_day
+    days = [first + dt.timedelta(days=i) for i in range(3)]
+    wh = Warehouse(spark, new_workspace(spark, "test-loads-ahead"))
+    wh.bootstrap(tables, first)
+    for day in days[:2]:  # stopped with loads ahead of the reports
+        wh.daily_load(night_inputs_from_tables(tables, day), day)
+    loaded = []
+    load = Warehouse.daily_load
+    monkeypatch.setattr(Warehouse, "daily_load", lambda self, inputs, day: loaded.append(day) or load(self, inputs, day))
+    report = backfill(wh, tables, first, days[2], days[2])
+    assert loaded == days[2:]
+    assert _same(report, SpanRebuild(spark, tables, first, days[2]).report_as_loaded(days[2], days[2]))
