@@ -185,10 +185,10 @@ def best_fit(counts: np.ndarray, capacity: int, opened: dict[Pattern, int]) -> d
             if room is None:
                 fit = capacity // length
                 full, rest = divmod(left, fit)
-                if full:
-                    by_room.setdefault(capacity - fit * length, {})[((length, fit),)] = full
-                if rest:
-                    by_room.setdefault(capacity - rest * length, {})[((length, rest),)] = 1
+                for n, k in ((full, fit), (1, rest)):
+                    if n and k:  # besides equal sequences that were opened before
+                        same = by_room.setdefault(capacity - k * length, {})
+                        same[((length, k),)] = same.get(((length, k),), 0) + n
                 break
             pattern, n = by_room[room].popitem()
             fit = min(room // length, left)
@@ -227,17 +227,18 @@ def packing_plan(counts: np.ndarray, capacity: int) -> dict[Pattern, int]:
 
 
 def _places(plan: dict[Pattern, int]) -> np.ndarray:
-    """Per pattern and length: length, first rank, pieces a sequence, first sequence, first offset."""
+    """Per pattern and length: length, first rank, rank after the last, pieces a sequence, first sequence, first offset."""
     rank: dict[int, int] = {}
     rows, sequence = [], 0
     for pattern, n in plan.items():
         offset = 0
         for length, k in pattern:
-            rows.append((length, rank.get(length, 0), k, sequence, offset))
-            rank[length] = rank.get(length, 0) + n * k
+            first = rank.get(length, 0)
+            rank[length] = first + n * k
+            rows.append((length, first, rank[length], k, sequence, offset))
             offset += length * k
         sequence += n
-    return np.array(sorted(rows), np.int64).reshape(-1, 5)
+    return np.array(sorted(rows), np.int64).reshape(-1, 6)
 
 
 def packed_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, id_col: str = "doc_id",
@@ -258,17 +259,10 @@ def packed_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
     ranked = (rows.withColumn("rank", F.row_number().over(within)).join(shares_before, ["length", "share"])
               .withColumn("rank", F.col("earlier") + F.col("rank") - 1))
 
-    names = pieces.columns
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = places[:, 0] * (1 << 44) + places[:, 1]
-        for batch in batches:
-            length, rank = batch.column("length").to_numpy(), batch.column("rank").to_numpy()
-            at = places[np.searchsorted(order, length * (1 << 44) + rank, side="right") - 1]
-            turn, inside = np.divmod(rank - at[:, 1], at[:, 2])
-            columns = [*(batch.column(c) for c in names), pa.array(at[:, 3] + turn),
-                       pa.array(at[:, 4] + inside * length)]
-            yield pa.RecordBatch.from_arrays(columns, names=[*names, "sequence_id", "offset"])
-
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return arrow_map(ranked.select(*names, "rank"), place, f"{fields}, sequence_id long, offset long")
+    # a join, not Python: the token ids are the bulk of a piece and stay where they are
+    columns = ["length", "first", "end", "each", "sequence", "begin"]
+    table = docs.sparkSession.createDataFrame(pa.table({c: places[:, i] for i, c in enumerate(columns)}))
+    turn = F.col("rank") - F.col("first")
+    return (ranked.join(F.broadcast(table), "length").where((F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end")))
+            .select(*pieces.columns, (F.col("sequence") + F.floor(turn / F.col("each"))).alias("sequence_id"),
+                    (F.col("begin") + turn % F.col("each") * F.col("length")).alias("offset")))
