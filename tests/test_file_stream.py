@@ -46,3 +46,19 @@ def test_archive_keeps_the_delivered_file(spark, tmp_path):
     for _ in range(2):  # a rerun archives again
         archive_files(spark, {"transactions": [str(file)]}, str(tmp_path / "archive"))
     assert file.exists() and (tmp_path / "archive" / file.name).read_text() == HEADER
+
+
+class _Ignore:
+    archive = None
+
+    def __call__(self, batch, batch_id):
+        batch.count()
+
+
+def test_stream_keeps_its_state_in_one_partition(spark, tmp_path):
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop" / "transactions_20250301.csv").write_text("trans_id\n")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    start_drop_stream(spark, str(tmp_path / "drop"), str(tmp_path / "ckpt"), str(tmp_path / "archive"), _Ignore()).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert [p.name for p in (tmp_path / "ckpt" / "state" / "0").iterdir() if p.name.isdigit()] == ["0"]
