@@ -29,19 +29,13 @@ from pyspark.sql import functions as F
 from cardledger.llm.tables import arrow_map, saved
 
 END_ID = 0
-CACHED_WORDS = 400_000
 PRICING_ROUNDS = 300
 #: Printable ASCII, line feeds and Latin letters: both tokenizer libraries split these alike.
 _PLAIN = re.compile(r"[\n -~¡-ɏ]*")
 
 
-class WordEncoder:
-    """Token ids of texts, remembering the ids of words met before.
-
-    In this vocabulary's split rule a single blank starts the next piece, so a text cut
-    before single blanks gives the same ids as the whole text. Texts with other white
-    space around blanks, or with a special token, are encoded whole.
-    """
+class TextEncoder:
+    """Token ids of texts. No text or word is remembered, so memory doesn't grow with the texts met."""
 
     def __init__(self, tokenizer_json: str):
         import tiktoken
@@ -58,39 +52,19 @@ class WordEncoder:
         self.fast = tiktoken.Encoding(
             "byte-level", mergeable_ranks=ranks, special_tokens={},
             pat_str=r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-        self.known: dict[str, bytes] = {}
 
-    def _encode(self, text: str) -> bytes:
-        if _PLAIN.fullmatch(text):
+    def encode(self, text: str) -> bytes:
+        """Little-endian 32-bit ids."""
+        if _PLAIN.fullmatch(text) and not any(s in text for s in self.special):
             ids = self.fast.encode_ordinary(text)
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
-    def encode(self, text: str) -> bytes:
-        """Little-endian 32-bit ids."""
-        if any(s in text for s in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if re.search(r"\s \s?|^ | $| \s", text):
-            return self._encode(text)
-        known, out = self.known, []
-        first, *rest = text.split(" ")
-        out.append(self._encode(first))
-        for word in rest:
-            ids = known.get(word)
-            if ids is None:
-                if len(known) >= CACHED_WORDS:
-                    known.clear()
-                ids = self._encode(" " + word)
-                if len(word) < 64:
-                    known[word] = ids
-            out.append(ids)
-        return b"".join(out)
-
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    return WordEncoder(tokenizer_json)
+def _encoder(tokenizer_json: str) -> TextEncoder:
+    return TextEncoder(tokenizer_json)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, id_col: str, text_col: str,

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from cardledger.session import new_workspace
 
 
+#: Rows go to Python in batches of so many bytes, however long their texts are.
+BATCH_BYTES = 8 << 20
 _shipped: set[str] = set()
 
 
@@ -36,6 +38,7 @@ def ship_package(spark: SparkSession) -> None:
 def arrow_map(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``df.mapInArrow`` for executors that may not have this package."""
     ship_package(df.sparkSession)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return df.mapInArrow(function, schema)
 
 
@@ -69,7 +72,7 @@ def rows_that_may_match(rows: DataFrame, key: str, wanted: DataFrame) -> DataFra
             .join(F.broadcast(bits), "_bucket").filter(F.getbit(byte, found) == 1).select(*rows.columns))
 
 
-def slices(batch: pa.RecordBatch, column: int, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: int, max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose ``column`` holds about ``max_bytes`` (one row at least)."""
     if not batch.num_rows:
         return

@@ -1,8 +1,11 @@
-"""Packed pieces keep their token ids, and placing them does not send the ids through Python."""
+"""Packed pieces keep their token ids, placing them keeps the ids out of Python, and encoding texts keeps no memory."""
+
+import tracemalloc
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from cardledger.llm.packing import packed_documents
+from cardledger.llm.packing import TextEncoder, packed_documents
 from cardledger.llm.queries import tokenizer_file
 
 
@@ -18,3 +21,14 @@ def test_ids_stay_out_of_python(spark):
         ends[r["sequence_id"]] = r["offset"] + r["length"]
     assert max(ends.values()) <= 50
     assert packed.where(F.col("doc_id") == 2).count() == 1
+
+
+def test_encoder_keeps_nothing_of_the_texts_it_met():
+    encoder = TextEncoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    encoder.encode("a first text")
+    tracemalloc.start()
+    for i in range(300):
+        encoder.encode(" ".join(f"w{i}x{k}" for k in range(100)))
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 200_000
