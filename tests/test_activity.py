@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from cardledger.operators import fraud
+from cardledger.operators.activity import card_activity
 from cardledger.plans import queries as q
 from cardledger.plans.inputs import load_tables
 from cardledger.plans.rebuild import SpanRebuild
@@ -33,6 +34,19 @@ def test_activity_equals_a_count_over_all_pairs(spark):
                                           len({x["terminal"] for x in day} - {None}))
 
 
+def test_activity_reads_the_transactions_three_times_at_most(spark):
+    # made-up uses of one card: two at the same second, then one a day and one a week after it
+    at = F.expr("TIMESTAMP_NTZ '2025-03-01 12:00:00' + make_dt_interval(element_at(array(0, 0, 1, 7), cast(id + 1 as int)))")
+    tx = spark.range(4).select(
+        F.col("id").cast("string").alias("trans_id"), F.lit("c").alias("card_num"), at.alias("trans_date"),
+        F.when(F.col("id") != 1, F.lit(2)).cast("decimal(20,2)").alias("amt"), F.lit("REJECT").alias("oper_result"),
+        F.when(F.col("id") != 2, F.lit("t")).alias("terminal"))
+    activity = card_activity(tx)
+    assert activity._jdf.queryExecution().optimizedPlan().toString().count("Range (") <= 3
+    got = [tuple(r)[3:] for r in activity.orderBy("trans_id").collect()]
+    assert got == [(2, 2, 2, 2, 2, 2, 1)] * 2 + [(1, 1, 3, 1, 2, 4, 0), (1, 1, 2, 1, 2, 4, 1)]
+
+
 def test_missed_hits_equal_a_search_by_digits(spark):
     tables = load_tables(spark, data_dir("sf0.01"))
     # made-up listings: every other one is written without a blank, and so are all passports that were replaced
