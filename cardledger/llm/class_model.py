@@ -8,8 +8,9 @@ once in Spark tasks, as long as the class bigrams become more informative. Last,
 other word that occurs ``LEAST_COUNT`` times or more gets its class in the same way. Words
 seen less often, and unseen ones, keep the class of their ending.
 
-Word bigrams are never stored: tasks read the texts again and count, for each word, the
-classes beside it. Only data of bounded size reach the driver: at most ``FREQUENT`` words
+Texts are tokenised twice: to count words, and to write each text as the places of its
+words among the frequent ones. Word bigrams are never stored: tasks read those places again
+and count, for each word, the classes beside it; a task sends each frequent word once. Only data of bounded size reach the driver: at most ``FREQUENT`` words
 with their classes, the bigrams of the first clustering and those of classes. Classes and
 counts of rarer words stay in a table, which scoring joins with the rare words of each
 document.
@@ -30,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.llm.tables import arrow_map, offsets_of, saved, slices
+from cardledger.llm.tables import arrow_map, offsets_of, saved, slices, whole_groups
 from cardledger.llm.words import mix, words_of
 
 CLASSES = 24
@@ -41,6 +42,8 @@ SWEEPS = 6
 LEAST_COUNT = 3
 SLICE_BYTES = 2 << 20
 REASSIGNMENTS = 2
+#: Added to the class of a token whose word is not a frequent one, until its own class is known.
+RARE = 128
 END = int(mix(np.array([1], np.uint64)).astype(np.int64)[0] & ~0xFF)
 
 
@@ -58,8 +61,9 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 0, SLICE_BYTES):
-                keys, n = np.unique(_tokens(part.column(0))[0], return_counts=True)
+            if batch.num_rows:
+                keys = np.concatenate([_tokens(part.column(0))[0] for part in slices(batch, 0, SLICE_BYTES)])
+                keys, n = np.unique(keys, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], names=["word", "n"])
 
     return arrow_map(texts, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -73,10 +77,38 @@ def _lookup(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, known[at] == keys
 
 
-def _items(keys: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """A clustered item for every token: its own for a frequent word, else its ending's."""
-    at, found = _lookup(keys, vocabulary)
-    return np.where(found, at, len(vocabulary) + (keys & 0xFF))
+def _packed(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The values of all tokens, as one binary value a text."""
+    return pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer((first * values.itemsize).astype(np.int32).tobytes()),
+                                                               pa.py_buffer(values.tobytes())])
+
+
+def _unpacked(packed: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """Values of all tokens, and the texts' first tokens."""
+    joined = b"".join(x.as_buffer() for x in packed)
+    return np.frombuffer(joined, kind).copy(), offsets_of(packed) // np.dtype(kind).itemsize
+
+
+def _in_places(docs: DataFrame, word: np.ndarray) -> DataFrame:
+    """``id, learn, places, rare`` of documents ``id, learn, text``.
+
+    ``places`` holds each token's place among the frequent words ``word``. Other words have
+    ``-1 - ending`` there, which counts from the end of a table, and their keys are in ``rare``.
+    """
+    id_type = docs.schema["id"].dataType.simpleString()
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 2, SLICE_BYTES):
+                keys, first = _tokens(part.column(2))
+                at, found = _lookup(keys, word)
+                places = np.where(found, at, -1 - (keys & 0xFF)).astype(np.int32)
+                rare = np.concatenate(([0], np.cumsum(~found)))[first].astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(1), _packed(places, first), pa.ListArray.from_arrays(pa.array(rare), pa.array(keys[~found]))],
+                    names=["id", "learn", "places", "rare"])
+
+    return arrow_map(docs, place, f"id {id_type}, learn boolean, places binary, rare array<long>")
 
 
 def _bigrams(texts: DataFrame, items_of: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
@@ -153,12 +185,9 @@ class Classes(NamedTuple):
     of_word: np.ndarray
     of_ending: np.ndarray
 
-    def of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The class of every token, and whether its word is a frequent one."""
-        if not len(self.word):
-            return self.of_ending[keys & 0xFF], np.zeros(len(keys), bool)
-        at, found = _lookup(keys, self.word)
-        return np.where(found, self.of_word[at], self.of_ending[keys & 0xFF]), found
+    def of(self, places: np.ndarray) -> np.ndarray:
+        """The class of every token."""
+        return np.concatenate((self.of_word, self.of_ending[::-1]))[places]
 
 
 def _reassigned(texts: DataFrame, classes: Classes, bigrams: np.ndarray, frequent: bool) -> DataFrame:
@@ -171,73 +200,88 @@ def _reassigned(texts: DataFrame, classes: Classes, bigrams: np.ndarray, frequen
     gains = np.concatenate((after, before))
     slots = 2 * CLASSES  # classes after the word, then classes before it
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def near_words(words: np.ndarray, pairs: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+        """One row a word: how often each slot is beside it, as ``times * slots + slot``; ``pairs`` ascend."""
+        at, slot = np.divmod(pairs, slots)
+        first = np.flatnonzero(np.diff(at, prepend=-1))
+        near = _packed(times.astype(np.int64) * slots + slot, np.append(first, len(at)))
+        return pa.RecordBatch.from_arrays([pa.array(words[at[first]], pa.int64()), near], names=["word", "near"])
+
+    def beside_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(len(classes.word) * slots, np.uint32)
         for batch in batches:
             for part in slices(batch, 0, SLICE_BYTES):
-                keys = _tokens(part.column(0))[0]
-                own, found = classes.of(keys)
-                wanted = found == frequent
-                words, at = np.unique(keys[wanted], return_inverse=True)
+                places = _unpacked(part.column(0), np.int32)[0].astype(np.int64)
+                own, wanted = classes.of(places), places >= 0
+                at = places[wanted] * slots
+                np.add.at(times, at + np.roll(own, -1)[wanted], np.uint32(1))
+                np.add.at(times, at + CLASSES + np.roll(own, 1)[wanted], np.uint32(1))
+        step = 20_000 * slots
+        for low in range(0, len(times), step):
+            pairs = low + np.flatnonzero(times[low:low + step])
+            if len(pairs):
+                yield near_words(classes.word, pairs, times[pairs])
+
+    def beside_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 0, SLICE_BYTES):
+                places = _unpacked(part.column(0), np.int32)[0]
+                own, wanted = classes.of(places), places < 0
+                words, at = np.unique(part.column(1).flatten().to_numpy(), return_inverse=True)
                 beside = np.concatenate((at * slots + np.roll(own, -1)[wanted], at * slots + CLASSES + np.roll(own, 1)[wanted]))
-                pairs, n = np.unique(beside, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words[pairs // slots], pa.int64()), pa.array((pairs % slots).astype(np.int8)),
-                                                  pa.array(n.astype(np.int64))], names=["word", "slot", "times"])
+                if len(beside):
+                    yield near_words(words, *np.unique(beside, return_counts=True))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = batch.column("near")
-            row = np.repeat(np.arange(batch.num_rows), np.diff(near.offsets.to_numpy()))
-            slot, times = (x.to_numpy() for x in near.flatten().flatten())
-            held = np.bincount(row * slots + slot, times, batch.num_rows * slots).reshape(-1, slots)
-            n, word = held[:, :CLASSES].sum(axis=1), batch.column("word").to_numpy()
-            own = np.where(n >= LEAST_COUNT, (held @ gains).argmax(axis=1), classes.of_ending[word & 0xFF])
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(n.astype(np.int64)), pa.array(own.astype(np.int32))],
+        for table in whole_groups(batches, "word"):
+            words, row = np.unique(table.column("word").to_numpy(), return_inverse=True)
+            near, first = _unpacked(table.column("near").combine_chunks(), np.int64)
+            times, slot = np.divmod(near, slots)
+            held = np.bincount(np.repeat(row, np.diff(first)) * slots + slot, times, len(words) * slots).reshape(-1, slots)
+            n = held[:, :CLASSES].sum(axis=1)
+            own = np.where(n >= LEAST_COUNT, (held @ gains).argmax(axis=1), classes.of_ending[words & 0xFF])
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n.astype(np.int64)), pa.array(own.astype(np.int32))],
                                              names=["word", "n", "class"])
 
-    near = (arrow_map(texts, count, "word long, slot byte, times long").groupBy("word", "slot").agg(F.sum("times").alias("times"))
-            .groupBy("word").agg(F.collect_list(F.struct("slot", "times")).alias("near")))
+    columns, count = (["places"], beside_frequent) if frequent else (["places", "rare"], beside_others)
+    near = arrow_map(texts.select(*columns), count, "word long, near binary").repartition("word").sortWithinPartitions("word")
     return arrow_map(near, assign, "word long, n long, class int")
 
 
 def word_classes(texts: DataFrame, word: np.ndarray, vocabulary: np.ndarray) -> tuple[Classes, np.ndarray]:
-    """Classes of the frequent words ``word`` (sorted) and of endings, and the class bigrams."""
-    items = len(vocabulary) + ENDINGS
-    pairs = _bigrams(texts, lambda part: _items(_tokens(part)[0], vocabulary), items)
+    """Classes of the frequent words ``word`` (sorted) and of endings, and the class bigrams.
+
+    ``texts`` have their ``places``. The words at the places ``vocabulary`` are clustered one by one.
+    """
+    items = Classes(word, len(vocabulary) + (word & 0xFF), len(vocabulary) + np.arange(ENDINGS))
+    items.of_word[vocabulary] = np.arange(len(vocabulary))
+
+    def bigrams_of(classes: Classes, size: int) -> np.ndarray:
+        return _bigrams(texts.select("places"), lambda part: classes.of(_unpacked(part, np.int32)[0]), size)
+
+    pairs = bigrams_of(items, len(vocabulary) + ENDINGS)
     class_of = exchange_classes(pairs)
-    classes = Classes(word, class_of[_items(word, vocabulary)], class_of[len(vocabulary):])
+    classes = Classes(word, class_of[items.of_word], class_of[len(vocabulary):])
     member = np.eye(CLASSES)[class_of]
     bigrams = member.T @ pairs @ member
     for _ in range(REASSIGNMENTS):
         found = _reassigned(texts, classes, bigrams, frequent=True).select("word", "class").toArrow()
         order = np.argsort(found.column("word").to_numpy())
         moved = classes._replace(of_word=found.column("class").to_numpy()[order].astype(np.int64))
-        moved_bigrams = _bigrams(texts, lambda part: moved.of(_tokens(part)[0])[0], CLASSES)
+        moved_bigrams = bigrams_of(moved, CLASSES)
         if _information(moved_bigrams) <= _information(bigrams):
             break
         classes, bigrams = moved, moved_bigrams
     return classes, bigrams
 
 
-def _packed(classes: np.ndarray, first: np.ndarray) -> pa.Array:
-    """One byte a token, in one value a text."""
-    return pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer(first.astype(np.int32).tobytes()),
-                                                               pa.py_buffer(classes.astype(np.uint8).tobytes())])
-
-
-def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Classes of all tokens, and the texts' first tokens."""
-    joined = b"".join(x.as_buffer() for x in packed)
-    return np.frombuffer(joined, np.uint8).copy(), offsets_of(packed)
-
-
 def document_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, n_tokens, n_known, train_tokens, base_score, score`` per document.
 
     ``training`` says from which rows to learn. ``base_score`` is the log10 probability
     under smoothed word frequencies alone, ``score`` that under the class model.
     """
-    texts = docs.filter(training).select(F.col(text_col).alias("text"))
-    counts = saved(_word_counts(texts), "word-counts")
+    counts = saved(_word_counts(docs.filter(training).select(F.col(text_col).alias("text"))), "word-counts")
     # the lowest count of which no more than FREQUENT words reach it
     least, held = 1 << 62, 0
     steps = counts.groupBy("n").count().orderBy(F.desc("n"))
@@ -249,8 +293,11 @@ def document_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     word, n = (top.column(c).to_numpy().astype(np.int64) for c in ("word", "n"))
     order = np.argsort(word)
     word, n = word[order], n[order]
-    vocabulary = np.sort(word[np.lexsort((word, -n))[:VOCABULARY]])
-    classes, bigrams = word_classes(texts, word, vocabulary)
+    told = F.coalesce(training, F.lit(False))
+    placed = saved(_in_places(docs.select(F.col(id_col).alias("id"), told.alias("learn"), F.col(text_col).alias("text")), word)
+                   .withColumn("row", F.monotonically_increasing_id()), "documents-in-places")
+    texts = placed.filter("learn")
+    classes, bigrams = word_classes(texts, word, np.sort(np.lexsort((word, -n))[:VOCABULARY]))
     others = saved(_reassigned(texts, classes, bigrams, frequent=False), "rarer-words")
 
     words_in = np.bincount(classes.of_word, minlength=CLASSES).astype(np.float64)
@@ -259,58 +306,49 @@ def document_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", t
         words_in[own] += words
         tokens_in[own] += tokens
     all_words, all_tokens = int(words_in.sum()), int(tokens_in.sum())
-    log_count = np.log10(n + 0.5)
-    id_type = docs.select(id_col).schema[0].dataType.simpleString()
+    log_count = np.concatenate((np.log10(n + 0.5), np.zeros(ENDINGS)))
+    id_type = placed.schema["id"].dataType.simpleString()
+    columns = f"id {id_type}, learn boolean, n_tokens long, known long, counted double, classes binary"
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 2, SLICE_BYTES):
-                keys, first = _tokens(part.column(2))
-                of, found = classes.of(keys)
-                counted = np.zeros(len(keys))
-                if len(word):
-                    counted = np.where(found, log_count[_lookup(keys, word)[0]], 0.0)
-                rare = np.concatenate(([0], np.cumsum(~found)))[first].astype(np.int32)
-                at = (np.arange(len(keys)) - np.repeat(first[:-1], np.diff(first)))[~found]
+            for part in slices(batch, 3, SLICE_BYTES):
+                places, first = _unpacked(part.column(3), np.int32)
+                of = classes.of(places) + RARE * (places < 0)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(np.diff(first)), pa.array(np.add.reduceat(found.astype(np.int64), first[:-1])),
-                     pa.array(np.add.reduceat(counted, first[:-1])), _packed(of, first), pa.ListArray.from_arrays(pa.array(rare), pa.array(keys[~found])),
-                     pa.ListArray.from_arrays(pa.array(rare), pa.array(at))],
-                    names=["id", "learn", "n_tokens", "known", "counted", "classes", "rare", "rare_at"])
+                    [*part.columns[:3], pa.array(np.diff(first)), pa.array(np.add.reduceat((places >= 0).astype(np.int64), first[:-1])),
+                     pa.array(np.add.reduceat(log_count[places], first[:-1])), _packed(of.astype(np.uint8), first)],
+                    names=["row", "id", "learn", "n_tokens", "known", "counted", "classes"])
 
     def put_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 5, SLICE_BYTES):
-                of, first = _unpacked(part.column(5))
+                of, first = _unpacked(part.column(5), np.uint8)
+                rare = np.flatnonzero(of >= RARE)
+                of[rare] -= RARE
                 more = part.column(6)
                 at, own = np.divmod(more.flatten().to_numpy(), CLASSES)
-                of[np.repeat(first[:-1], pc.fill_null(pc.list_value_length(more), 0)) + at] = own
+                of[rare[np.repeat(np.searchsorted(rare, first[:-1]), pc.fill_null(pc.list_value_length(more), 0)) + at]] = own
                 yield pa.RecordBatch.from_arrays([*part.columns[:5], _packed(of, first)],
                                                  names=["id", "learn", "n_tokens", "known", "counted", "classes"])
 
-    told = F.coalesce(training, F.lit(False))
-    looked_up = saved(arrow_map(docs.select(F.col(id_col).alias("id"), told.alias("learn"), F.col(text_col).alias("text")), look_up,
-                                f"id {id_type}, learn boolean, n_tokens long, known long, counted double, classes binary, "
-                                "rare array<long>, rare_at array<long>")
-                      .withColumn("row", F.monotonically_increasing_id()), "documents-in-classes")
-    rare = (looked_up.select("row", F.explode(F.arrays_zip("rare", "rare_at")).alias("x")).select("row", "x.rare_at", F.col("x.rare").alias("word"))
-            .join(others, "word")
+    looked_up = arrow_map(placed.select("row", "id", "learn", "places"), look_up, f"row long, {columns}")
+    rare = (placed.select("row", F.posexplode("rare").alias("at", "word")).join(others, "word")
             .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 0.5)).alias("more_counted"),
-                                F.collect_list(F.col("rare_at") * CLASSES + F.col("class")).alias("more_classes")))
+                                F.collect_list(F.col("at").cast("long") * CLASSES + F.col("class")).alias("more_classes")))
     whole = (looked_up.join(rare, "row", "left")
              .select("id", "learn", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("known"),
                      (F.col("counted") + F.coalesce("more_counted", F.lit(0.0))).alias("counted"), "classes", "more_classes"))
-    whole = saved(arrow_map(whole, put_in_place, f"id {id_type}, learn boolean, n_tokens long, known long, counted double, classes binary"),
-                  "documents-in-classes")
+    whole = saved(arrow_map(whole, put_in_place, columns), "documents-in-classes")
 
     # the steps from class to class, counted with every word in its own class
-    moves = _bigrams(whole.filter("learn").select("classes"), lambda part: _unpacked(part)[0].astype(np.int64), CLASSES) + 0.5
+    moves = _bigrams(whole.filter("learn").select("classes"), lambda part: _unpacked(part, np.uint8)[0].astype(np.int64), CLASSES) + 0.5
     step = np.log10(moves / moves.sum(axis=1, keepdims=True)) - np.log10(tokens_in + 0.5 * (words_in + 1))[None, :]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 4, SLICE_BYTES):
-                of, first = _unpacked(part.column(4))
+                of, first = _unpacked(part.column(4), np.uint8)
                 # every text ends with the end token, so one also stands before each text
                 total = np.add.reduceat(step[np.roll(of, 1), of], first[:-1])
                 yield pa.RecordBatch.from_arrays([*part.columns[:4], pa.array(total)], names=["id", "n_tokens", "known", "counted", "classes"])

@@ -173,6 +173,20 @@ def test_class_model_beats_word_frequencies(spark, data_root, docs):
     assert all(r["n_known"] == r["n_tokens"] for r in odd.values())
 
 
+def test_classes_are_learned_from_places_of_words(spark):
+    # made-up texts without their words: places among five frequent words, and one rarer word
+    word = np.arange(1, 6, dtype=np.int64) << 8
+    places = np.tile(np.array([1, 2, 3, -1 - 7, 0], np.int32), 50)
+    rows = [(bytearray(places.tobytes()), [9 << 8 | 7] * 50)] * 4
+    texts = spark.createDataFrame(rows, "places binary, rare array<long>").repartition(2)
+    classes, bigrams = class_model.word_classes(texts, word, np.array([0, 1, 2]))
+    assert bigrams.sum() == 1000
+    near = class_model._reassigned(texts, classes, bigrams, frequent=True)
+    assert {r["word"]: r["n"] for r in near.collect()} == {w << 8: 200 for w in range(1, 5)}
+    near = class_model._reassigned(texts, classes, bigrams, frequent=False)
+    assert [(r["word"], r["n"]) for r in near.collect()] == [(9 << 8 | 7, 200)]
+
+
 def test_rarer_words_of_equal_endings_get_their_own_classes(spark, monkeypatch):
     # made-up words with one ending: 3,000 that stand first in a pair and 3,000 that stand second
     rng = np.random.default_rng(3)
