@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cardledger.llm import (class_model, exact_search, languages, licences, main_text, mixing, near_duplicates,
+from cardledger.llm import (class_model, components, exact_search, languages, licences, main_text, mixing, near_duplicates,
                             packing, repeated_passages, tree_search)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -112,6 +112,15 @@ def test_large_family_is_one_group(spark):
     assert found.select("component").distinct().count() == 1
 
 
+def test_ids_tied_by_many_links_keep_the_links_that_connect_them(spark):
+    ids = spark.range(0, 120, 1, 2)
+    links = ids.crossJoin(ids.withColumnRenamed("id", "b")).filter("id < b and id % 3 = b % 3").withColumnRenamed("id", "a")
+    few = components.spanning_links(links.coalesce(2))
+    assert few.count() <= 2 * 117
+    found = components.connected_components(links).collect()
+    assert len(found) == 120 and all(r["component"] == r["id"] % 3 for r in found)
+
+
 def test_pages_of_one_template_are_not_compared(spark, monkeypatch):
     # made-up pages: 165 words of a template and 35 of their own, so any two are 70% alike; every tenth has a near copy
     compared = []
